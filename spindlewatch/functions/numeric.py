@@ -1,0 +1,66 @@
+"""Small native expressions on numbers, flags and times."""
+
+import math
+import operator
+from collections.abc import Iterable
+from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spindlewatch.schemas import FEATURES
+from spindlewatch.settings import WindowSpec
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def is_finite(value: Column | str) -> Column:
+    """False for null, NaN and both infinities. Spark orders NaN above infinity."""
+    return F.coalesce(F.abs(value) < math.inf, F.lit(False))
+
+
+def finite_or_null(name: str) -> Column:
+    """The column under its own name, with NaN and infinities turned into null."""
+    return F.when(F.abs(name) < math.inf, F.col(name)).alias(name)
+
+
+def has_all_features() -> Column:
+    return ~any_of(F.isnull(name) for name in FEATURES)
+
+
+def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def percentage(part: Column, whole: Column, decimals: int = 1) -> Column:
+    """``100 * part / whole`` of two counts, in decimal arithmetic so that halves go up."""
+    exact = (part * 100).cast("decimal(19,0)") / whole.cast("decimal(19,0)")
+    return F.round(exact, decimals).cast("double")
+
+
+def whole_quotient(dividend: Column, divisor: int) -> Column:
+    """Integer division, exact beyond the 53 bits of a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def position_bit(position: Column) -> Column:
+    """The bit that stands for a position in the bitmap of its 64 neighbours."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+
+
+def windows_between(first: Column, last: Column, spec: WindowSpec) -> Column:
+    """How many windows lie wholly within sample positions ``first`` to ``last``."""
+    earliest_start = first + F.pmod(-first, F.lit(spec.stride))
+    room = last - earliest_start - (spec.size - 1)
+    return F.when(room >= 0, whole_quotient(room, spec.stride) + 1).otherwise(0)
+
+
+def time_literal(moment: datetime | None = None) -> Column:
+    """A zone-less timestamp that is the same in every task; by default the present in UTC."""
+    moment = moment or datetime.now(UTC)
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -1,6 +1,6 @@
 """Bridge between Spark rows and NumPy code that handles one file or one signal at a time."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -15,14 +15,18 @@ SCALAR_BYTES = 32
 
 
 def expand_rows(
-    rows: DataFrame, column: str, expand: Callable[[Any], Iterable[tuple]], fields: str
+    rows: DataFrame,
+    inputs: str | Sequence[str],
+    expand: Callable[..., Iterable[tuple]],
+    fields: str,
 ) -> DataFrame:
-    """Replace ``column`` by the tuples that ``expand`` makes of it, without any shuffle.
+    """Replace the ``inputs`` columns by the tuples that ``expand`` makes of each row's values.
 
     ``fields`` declares the tuples, and the other columns are repeated for each. Lists of numbers
     arrive as NumPy arrays, with NaN for null elements, and may be returned as such.
     """
-    carried = [name for name in rows.columns if name != column]
+    inputs = [inputs] if isinstance(inputs, str) else inputs
+    carried = [name for name in rows.columns if name not in inputs]
     added = StructType.fromDDL(fields)
     types = to_arrow_schema(added).types
     names = carried + added.names
@@ -36,8 +40,8 @@ def expand_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, made, size = [], [], 0
-            for owner, value in enumerate(_values(batch[column])):
-                for result in expand(value):
+            for owner, values in enumerate(zip(*(_values(batch[name]) for name in inputs))):
+                for result in expand(*values):
                     owners.append(owner)
                     made.append(result)
                     size += sum(map(_size, result))
@@ -52,7 +56,7 @@ def expand_rows(
 
 def _values(column: pa.Array) -> Iterable[Any]:
     if pa.types.is_list(column.type):
-        numbers = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+        numbers = column.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy())
         return np.split(numbers, ends)[:-1]
     return (value.as_py() for value in column)

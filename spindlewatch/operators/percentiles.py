@@ -52,15 +52,16 @@ def exact_percentiles(
 
     Null values are ignored; the ``by`` columns must not be null. ``position`` is an integer column
     that varies within a group, by which a huge group is spread when the brackets are too many to
-    broadcast. ``rows`` is scanned twice, and once more for every hundredfold by which the largest
-    group exceeds ``buffer_values``.
+    broadcast. After the groups are counted, there is one sketch pass for every hundredfold by which
+    the largest exceeds ``buffer_values``, so ``rows`` should be cheap to scan.
     """
     spread = F.col(position) if position else F.xxhash64(value)
     values = rows.select(*by, F.col(value).alias("value"), spread.alias("position"))
 
     def attach(per_group: DataFrame, how: str) -> DataFrame:
+        """The values beside their group's row, which is computed now so that its size is known."""
         if by:
-            return lookup(values, per_group, by, "position", how)
+            return lookup(values, materialize(per_group), by, "position", how)
         only = per_group.first().asDict()
         return values.withColumns({name: F.lit(number) for name, number in only.items()})
 
@@ -69,7 +70,7 @@ def exact_percentiles(
     large = sizes.where(F.col("n") > buffer_values)
     brackets: dict[str, Bracket] = {}
     while widest > buffer_values:
-        large = materialize(_narrow(attach(large, "inner"), by, fractions, brackets))
+        large = _narrow(attach(large, "inner"), by, fractions, brackets)
         brackets = {name: (F.col(f"{name}_low"), F.col(f"{name}_high")) for name in fractions}
         widest /= SHRINK
 

@@ -1,36 +1,46 @@
 """Operators over uploaded samples: ``filename``, ``sample_index`` and ``amplitude`` rows.
 
 Samples may be missing, repeated or in any order, and one recording may be far too long for a row
-or a task. Recordings are therefore cut into chunks of a fixed number of windows, each with the
-overlap that its last windows need, and no group is ever larger than a chunk.
+or a task. Rows are first folded into strips of neighbouring positions, which removes repeats and
+leaves about eight bytes per sample to shuffle. Strips are then gathered into chunks of a fixed
+number of windows, so no group is ever larger than a chunk.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import finite_or_null
+from spindlewatch.functions.numeric import finite_or_null, whole_quotient
 from spindlewatch.functions.spectral import CREST_EPSILON, feature_matrix
-from spindlewatch.schemas import FEATURE_FIELDS, FEATURES
+from spindlewatch.operators.expand import expand_rows
+from spindlewatch.operators.windows import PACKED_FEATURE_FIELDS, unpack_features
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 
+# Each position of a strip is one column of a hash aggregate, which slows down beyond this width.
+STRIP_SAMPLES = 32
+
 CHUNK_SAMPLES = 1 << 15
-WINDOW_FIELDS = f"filename string, window_index bigint, {FEATURE_FIELDS}"
+CHUNK_FIELDS = f"window_index array<bigint>, {PACKED_FEATURE_FIELDS}"
+
+
+def arrived_amplitude() -> Column:
+    """The amplitude, made infinite where it is unusable, to tell it from a missing sample."""
+    return F.coalesce(finite_or_null("amplitude"), F.lit(math.inf)).alias("amplitude")
 
 
 @dataclass(frozen=True)
-class ChunkGrid:
+class Chunks:
     """Chunk ``c`` has ``n_windows`` windows in the ``length`` samples from ``c * step``."""
 
     spec: WindowSpec
 
     @property
     def n_windows(self) -> int:
-        return -(-max(CHUNK_SAMPLES, 8 * self.spec.size) // self.spec.stride)
+        return math.ceil(max(CHUNK_SAMPLES, 8 * self.spec.size) / self.spec.stride)
 
     @property
     def step(self) -> int:
@@ -40,80 +50,54 @@ class ChunkGrid:
     def length(self) -> int:
         return self.step - self.spec.stride + self.spec.size
 
-
-class ChunkBuffer:
-    """The samples of one chunk that have arrived. Its size is fixed, however many copies come."""
-
-    def __init__(self, grid: ChunkGrid):
-        self.grid = grid
-        self.present = np.zeros(grid.length, dtype=bool)
-        self.amplitudes = np.zeros(grid.length)
-
-    def fill(self, steps: Iterable[bytes], amplitudes: Iterable[bytes]) -> None:
-        """Take in parcels, as ``pack_parcels`` makes them."""
-        for step_bytes, amplitude_bytes in zip(steps, amplitudes):
-            offsets = np.frombuffer(step_bytes, np.int32).cumsum()
-            self.present[offsets] = True
-            self.amplitudes[offsets] = np.frombuffer(amplitude_bytes)
-
-    def parcel(self, wanted: np.ndarray) -> tuple[bytes, bytes]:
-        """The present samples at the wanted positions, as one parcel."""
-        offsets = np.flatnonzero(self.present & wanted)
-        steps = np.diff(offsets, prepend=0).astype(np.int32)
-        return steps.tobytes(), self.amplitudes[offsets].tobytes()
-
-    def complete(self) -> np.ndarray:
-        """For each window of the chunk, whether all its positions are present."""
-        spec = self.grid.spec
-        before = np.concatenate([[0], self.present.cumsum()])
-        starts = np.arange(self.grid.n_windows) * spec.stride
-        return before[starts + spec.size] - before[starts] == spec.size
-
-    def describe(self, filename: str, chunk: int, chosen: np.ndarray) -> dict[str, np.ndarray]:
-        """The columns of ``WINDOW_FIELDS`` for the chosen windows."""
+    def reached_by(self, first: Column, last: Column) -> Column:
+        """The chunks that may need a sample from positions ``first`` to ``last``, as an array."""
+        overlap = max(0, self.length - self.step)
+        earliest = F.greatest(first - overlap, F.lit(0))
+        return F.sequence(whole_quotient(earliest, self.step), whole_quotient(last, self.step))
+
+    def blank_signal(self) -> np.ndarray:
+        """The samples of a chunk before any has arrived; NaN marks a missing one."""
+        return np.full(self.length, np.nan)
+
+    def fill(self, signal: np.ndarray, chunk: int, at: np.ndarray, values: np.ndarray) -> None:
+        """Copy the values whose positions in the recording, ``at``, fall within the chunk."""
+        offsets = at - chunk * self.step
+        inside = (offsets >= 0) & (offsets < self.length)
+        signal[offsets[inside]] = values[inside]
+
+    def complete(self, signal: np.ndarray) -> np.ndarray:
+        """For each window of a chunk, whether none of its samples is missing."""
+        missing_before = np.concatenate([[0], np.isnan(signal).cumsum()])
+        starts = np.arange(self.n_windows) * self.spec.stride
+        return missing_before[starts] == missing_before[starts + self.spec.size]
+
+    def describe(self, signal: np.ndarray, chunk: int, chosen: np.ndarray) -> tuple:
+        """The ``CHUNK_FIELDS`` for the chosen windows of a chunk."""
         numbers = np.flatnonzero(chosen)
-        features = feature_matrix(self.amplitudes, self.grid.spec, numbers)
-        return {
-            "filename": np.full(len(numbers), filename, dtype=object),
-            "window_index": chunk * self.grid.n_windows + numbers,
-            **dict(zip(FEATURES, features)),
-        }
-
-
-def pack_parcels(samples: DataFrame, grid: ChunkGrid) -> DataFrame:
-    """Gather neighbouring rows into parcels before the shuffle; this works on streams too.
-
-    A parcel holds the distinct samples that one Arrow batch has for one chunk: ``amplitudes`` as
-    raw doubles, and positions as ``steps`` from one to the next, which compress to almost nothing.
-    The shuffle thus moves about eight bytes per sample instead of a row.
-    """
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parcels_of(batch, grid) for batch in batches)
-
-    return samples.select("filename", "sample_index", F.col("amplitude").cast("double")).mapInArrow(
-        pack, "filename string, chunk bigint, steps binary, amplitudes binary"
-    )
+        return chunk * self.n_windows + numbers, *feature_matrix(signal, self.spec, numbers)
 
 
 def sample_window_features(samples: DataFrame, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
     """The eight features of every window that has a row for each of its positions."""
-    grid = ChunkGrid(spec)
-
-    def describe(key: tuple, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buffer = ChunkBuffer(grid)
-        for batch in parcels:
-            buffer.fill(batch["steps"].to_pylist(), batch["amplitudes"].to_pylist())
-        complete = buffer.complete()
-        if complete.any():
-            yield pa.record_batch(buffer.describe(key[0].as_py(), key[1].as_py(), complete))
-
-    return (
-        pack_parcels(samples, grid)
+    chunks = Chunks(spec)
+
+    def describe(chunk: int, firsts: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+        signal = chunks.blank_signal()
+        chunks.fill(signal, chunk, np.add.outer(firsts, np.arange(STRIP_SAMPLES)).ravel(), values)
+        yield chunks.describe(signal, chunk, chunks.complete(signal))
+
+    reached = chunks.reached_by(F.col("first"), F.col("first") + (STRIP_SAMPLES - 1))
+    gathered = (
+        _fold_into_strips(samples)
+        .withColumn("chunk", F.explode(reached))
+        .repartition("filename", "chunk")
         .groupBy("filename", "chunk")
-        .applyInArrow(describe, WINDOW_FIELDS)
-        .select("filename", "window_index", *map(finite_or_null, FEATURES))
+        .agg(F.collect_list(F.struct("first", "amplitudes")).alias("strips"))
+        .select("filename", "chunk", "strips.first", F.flatten("strips.amplitudes").alias("values"))
     )
+    inputs = ["chunk", "first", "values"]
+    return unpack_features(expand_rows(gathered, inputs, describe, CHUNK_FIELDS))
 
 
 def recording_statistics(samples: DataFrame) -> DataFrame:
@@ -123,8 +107,9 @@ def recording_statistics(samples: DataFrame) -> DataFrame:
     rms = F.sqrt(F.avg(amplitude * amplitude))
     peak = F.max(F.abs(amplitude))
     return (
-        samples.groupBy("filename", "sample_index")
-        .agg(F.max(finite_or_null("amplitude")).alias("amplitude"))
+        _fold_into_strips(samples)
+        .select("filename", F.explode("amplitudes").alias("amplitude"))
+        .select("filename", finite_or_null("amplitude"))
         .groupBy("filename")
         .agg(
             F.count(amplitude).alias("n_samples"),
@@ -138,40 +123,14 @@ def recording_statistics(samples: DataFrame) -> DataFrame:
     )
 
 
-def _parcels_of(batch: pa.RecordBatch, grid: ChunkGrid) -> pa.RecordBatch:
-    names = batch["filename"].dictionary_encode()
-    chunk, offset = np.divmod(batch["sample_index"].to_numpy().astype(np.int64), grid.step)
-
-    # A sample near the start of its chunk also ends the last windows of the chunk before.
-    own = np.flatnonzero(offset < grid.length)
-    shared = np.flatnonzero((offset + grid.step < grid.length) & (chunk > 0))
-    row = np.concatenate([own, shared])
-    keys = np.stack(
-        [
-            names.indices.to_numpy()[row],
-            np.concatenate([chunk[own], chunk[shared] - 1]),
-            np.concatenate([offset[own], offset[shared] + grid.step]),
-        ]
-    )
-    order = np.lexsort(keys[::-1])
-    order = order[np.diff(keys[:, order], prepend=-1).any(axis=0)]
-    name, chunk, offset = keys[:, order]
-
-    starts = np.flatnonzero(np.diff(name, prepend=-1) | np.diff(chunk, prepend=-1))
-    steps = np.diff(offset, prepend=0)
-    steps[starts] = offset[starts]
-    amplitudes = batch["amplitude"].to_numpy(zero_copy_only=False)[row[order]]
-    return pa.record_batch(
-        {
-            "filename": names.dictionary.take(name[starts]),
-            "chunk": chunk[starts],
-            "steps": _cut_into_bytes(steps.astype(np.int32), starts),
-            "amplitudes": _cut_into_bytes(amplitudes, starts),
-        }
+def _fold_into_strips(samples: DataFrame) -> DataFrame:
+    """``first`` and ``amplitudes`` of each strip with any sample; a missing sample is null."""
+    index = F.col("sample_index").cast("long")
+    slot = index.bitwiseAND(STRIP_SAMPLES - 1)
+    slots = ", ".join(f"max(amplitude) filter (where slot = {i})" for i in range(STRIP_SAMPLES))
+    first = (index - slot).alias("first")
+    return (
+        samples.select("filename", first, slot.alias("slot"), arrived_amplitude())
+        .groupBy("filename", "first")
+        .agg(F.expr(f"array({slots})").alias("amplitudes"))
     )
-
-
-def _cut_into_bytes(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    edges = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)

@@ -51,18 +51,21 @@ def features_by_setting(recordings: DataFrame, specs: Sequence[WindowSpec]) -> D
             yield spec.size, spec.stride, *feature_matrix(signal, spec)
 
     fields = f"window_size int, stride int, {PACKED_FEATURE_FIELDS}"
-    return unpack_features(expand_rows(recordings, "samples", describe, fields))
+    return unpack_features(expand_rows(_as_doubles(recordings), "samples", describe, fields))
 
 
 def unpack_features(packed: DataFrame) -> DataFrame:
-    """Turn per-signal feature arrays into one row per window, with null for undefined values."""
-    carried = packed.drop(*FEATURES).columns
-    windows = F.posexplode(F.arrays_zip(*FEATURES)).alias("window_index", "window")
-    return (
-        packed.select(*carried, windows)
-        .select(*carried, "window_index", "window.*")
-        .select(*carried, "window_index", *map(finite_or_null, FEATURES))
-    )
+    """Turn per-signal feature arrays into one row per window, with null for undefined values.
+
+    Windows are numbered from 0, unless a ``window_index`` array gives their numbers.
+    """
+    carried = packed.drop("window_index", *FEATURES).columns
+    if "window_index" in packed.columns:
+        windows = packed.select(*carried, F.inline(F.arrays_zip("window_index", *FEATURES)))
+    else:
+        numbered = F.posexplode(F.arrays_zip(*FEATURES)).alias("window_index", "window")
+        windows = packed.select(*carried, numbered).select("*", "window.*")
+    return windows.select(*carried, "window_index", *map(finite_or_null, FEATURES))
 
 
 def magnitude_spectra(recordings: DataFrame, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
@@ -72,7 +75,8 @@ def magnitude_spectra(recordings: DataFrame, spec: WindowSpec = DEFAULT_SPEC) ->
         for numbers, spectra in magnitudes(signal, spec):
             yield from zip(numbers.tolist(), spectra)
 
-    spectra = expand_rows(recordings, "samples", transform, "window_index int, bins array<double>")
+    fields = "window_index int, bins array<double>"
+    spectra = expand_rows(_as_doubles(recordings), "samples", transform, fields)
     keys = spectra.drop("bins").columns
     return spectra.select(*keys, F.posexplode("bins").alias("bin_index", "magnitude")).select(
         *keys,
@@ -84,3 +88,7 @@ def magnitude_spectra(recordings: DataFrame, spec: WindowSpec = DEFAULT_SPEC) ->
 
 def above_noise(magnitude: Column) -> Column:
     return F.when(magnitude < NOISE_FLOOR, 0.0).otherwise(magnitude)
+
+
+def _as_doubles(recordings: DataFrame) -> DataFrame:
+    return recordings.withColumn("samples", F.col("samples").cast("array<double>"))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +94,8 @@ def limited_data_curve(
             F.count_if(is_test & F.isnull("y_pred")).alias("n_unscored"),
         )
 
-    return reduce(DataFrame.unionByName, concurrently(windows.sparkSession, point, percentages))
+    points = concurrently(windows.sparkSession, *(partial(point, pct) for pct in percentages))
+    return reduce(DataFrame.unionByName, points)
 
 
 def fault_location_experiment(

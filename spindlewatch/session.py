@@ -1,13 +1,12 @@
 """A Spark session with the settings that suit these jobs, and a way to keep it busy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
@@ -34,10 +33,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs side by side, so that none waits for another's last tasks."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in started]

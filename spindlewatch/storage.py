@@ -39,9 +39,6 @@ class Location:
         finally:
             stream.close()
 
-    def create_folder(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def create_text(self, text: str) -> None:
         """Make a new file that appears whole or not at all."""
         draft = self._draft()
@@ -50,19 +47,18 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        draft._move_to(self)
 
     def create_table(self, rows: DataFrame) -> None:
         """Make a new Parquet folder that appears only once all its rows are written."""
         draft = self._draft()
         rows.write.parquet(draft.uri)
-        draft.move_to(self)
+        draft._move_to(self)
 
-    def move_to(self, target: "Location") -> None:
+    def _move_to(self, target: "Location") -> None:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():
             raise FileExistsError(target.uri)
-        self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 

@@ -15,6 +15,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,18 +26,25 @@ from spindlewatch.functions.numeric import finite_or_null, time_literal
 from spindlewatch.operators.joins import lookup
 from spindlewatch.operators.ledger import ENTRY, upserted, with_defaults
 from spindlewatch.operators.sequences import BLOCK_BITS, fresh_id
-from spindlewatch.operators.validation import check_deliveries, entry_violations, repeated_keys
+from spindlewatch.operators.validation import check_deliveries, is_valid_entry
 from spindlewatch.schemas import FEATURES, LEDGER, WINDOWS
+from spindlewatch.session import concurrently
 from spindlewatch.sources.tables import no_rows
 from spindlewatch.storage import Location, materialize, save, unique_token
 
 # When the ledger has this many parts, the next change writes it whole.
 MAX_LEDGER_PARTS = 16
 
+INCOMING_COLUMNS = ("filename", "window_index", *FEATURES, "label")
+
 
 class ConstraintError(ValueError):
     """A change breaks the store's constraints and was not applied."""
 
+    def __init__(self, what: str, offenders: DataFrame):
+        examples = [row.asDict() for row in offenders.take(5)]
+        super().__init__(f"invalid {what}, such as {examples}")
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -115,14 +123,21 @@ class Store:
             return self
         ledger = no_rows(self.spark, LEDGER) if ledger is None else ledger
         windows = no_rows(self.spark, WINDOWS) if windows is None else windows
-        ledger_part, ledger = self._write("source_files", 0, with_defaults(ledger))
-        windows = windows.to(StructType.fromDDL(WINDOWS))
-        windows_part, windows = self._write("signal_windows", 0, windows)
+
+        def copy(table: str, rows: DataFrame, id_column: str) -> tuple[str, int]:
+            part, written = self._write(table, 0, rows)
+            return part, _highest(written, id_column, 0)
+
+        (ledger_part, last_file_id), (windows_part, last_window_id) = concurrently(
+            self.spark,
+            partial(copy, "source_files", with_defaults(ledger), "file_id"),
+            partial(copy, "signal_windows", windows.to(StructType.fromDDL(WINDOWS)), "window_id"),
+        )
         manifest = Manifest(
             ledger=[ledger_part],
             windows=[windows_part],
-            last_file_id=_highest(ledger, "file_id", 0),
-            last_window_id=_highest(windows, "window_id", 0),
+            last_file_id=last_file_id,
+            last_window_id=last_window_id,
         )
         self._save(manifest, "json")
         return self
@@ -152,30 +167,22 @@ class Store:
     ) -> None:
         """Check a change and write its windows, leaving the ledger to ``publish``.
 
-        ``entries`` are merged into the ledger by filename. ``windows`` has ``filename``,
-        ``window_index``, the features and ``label``, and replaces all windows of those files. Their
-        names must be in ``entries`` or, if there are no entries, in the ledger.
+        ``entries`` are merged into the ledger by filename. ``windows``, with the
+        ``INCOMING_COLUMNS``, replace all windows of their files. Those files must be in
+        ``entries`` or, if there are no entries, in the ledger.
         """
         base = self.snapshot()
         now = time_literal(run_time)
         change = replace(base.manifest, version=base.manifest.version + 1, journal=None)
-        if entries is None:
-            entries = base.ledger()
-        else:
-            entries = upserted(entries, base.ledger(), change.last_file_id, now)
-            journal, entries = self._write("journal", change.version, entries)
-            _reject(entry_violations(entries, "filename"), "invalid ledger entries")
-            _reject(repeated_keys(entries, ["filename"]), "repeated ledger entries")
-            last_file_id = _highest(entries, "file_id", change.last_file_id)
+        ledger = base.ledger()
+        if entries is not None:
+            entries = upserted(entries, ledger, change.last_file_id, now)
+            journal, ledger = self._write("journal", change.version, entries)
+            last_file_id = max(change.last_file_id, _check_entries(ledger))
             change = replace(change, journal=journal, last_file_id=last_file_id)
         if windows is not None:
-            files = materialize(check_deliveries(windows, entries))
-            _reject(files.where(F.array_size("broken_rules") > 0), "invalid windows")
-            change = self._add_windows(change, windows.withColumn("created_at", now), files)
-            known = files.select("file_id").where(F.col("file_id") <= base.manifest.last_file_id)
-            if not known.isEmpty():
-                part, _ = self._write("replaced", change.version, known)
-                change = replace(change, replaced=[*change.replaced, part])
+            windows = windows.select(*INCOMING_COLUMNS, now.alias("created_at"))
+            change = self._add_windows(change, windows, ledger, base.manifest.last_file_id)
         self._save(change, "staged")
 
     def publish(self) -> Snapshot:
@@ -216,26 +223,38 @@ class Store:
         self._save(manifest, "json")
         return replace(current, manifest=manifest)
 
-    def _add_windows(self, change: Manifest, windows: DataFrame, files: DataFrame) -> Manifest:
+    def _add_windows(
+        self, change: Manifest, windows: DataFrame, ledger: DataFrame, last_known_id: int
+    ) -> Manifest:
+        """Check and write windows, and note the known files whose older windows they replace."""
+        files = materialize(check_deliveries(windows, ledger))
+        is_invalid, is_known = F.array_size("broken_rules") > 0, F.col("file_id") <= last_known_id
+        counts = files.agg(F.count("*"), F.count_if(is_invalid), F.count_if(is_known))
+        n_files, n_invalid, n_known = counts.first()
+        if n_invalid:
+            raise ConstraintError("windows", files.where(is_invalid))
+        if not n_files:
+            return change
+
         window_id = fresh_id(
             change.last_window_id,
             spread=["file_id", F.shiftright("window_index", BLOCK_BITS)],
             order=["file_id", "window_index"],
         )
-        rows = lookup(windows, files.select("filename", "file_id"), "filename", "window_index")
-        rows = rows.select(
-            window_id.alias("window_id"),
-            "file_id",
-            "window_index",
-            *map(finite_or_null, FEATURES),
-            "label",
-            "created_at",
-        ).to(StructType.fromDDL(WINDOWS))
-        part, rows = self._write("signal_windows", change.version, rows)
-        last_window_id = _highest(rows, "window_id", change.last_window_id)
-        if last_window_id == change.last_window_id:
-            return change
-        return replace(change, windows=[*change.windows, part], last_window_id=last_window_id)
+        rows = (
+            lookup(windows, files.select("filename", "file_id"), "filename", "window_index")
+            .withColumns({name: finite_or_null(name) for name in FEATURES})
+            .withColumn("window_id", window_id)
+            .to(StructType.fromDDL(WINDOWS))
+        )
+        part, written = self._write("signal_windows", change.version, rows)
+        last_window_id = _highest(written, "window_id", change.last_window_id)
+        change = replace(change, windows=[*change.windows, part], last_window_id=last_window_id)
+        if n_known:
+            known = files.where(is_known).select("file_id")
+            part, _ = self._write("replaced", change.version, known)
+            change = replace(change, replaced=[*change.replaced, part])
+        return change
 
     def _write(self, table: str, version: int, rows: DataFrame) -> tuple[str, DataFrame]:
         """Write a new part; return its name and its rows as written."""
@@ -257,7 +276,15 @@ def _highest(rows: DataFrame, column: str, at_least: int) -> int:
     return rows.agg(F.greatest(F.max(column), F.lit(at_least))).first()[0]
 
 
-def _reject(offenders: DataFrame, what: str) -> None:
-    examples = [row.asDict() for row in offenders.take(5)]
-    if examples:
-        raise ConstraintError(f"{what}, such as {examples}")
+def _check_entries(entries: DataFrame) -> int:
+    """Refuse invalid and repeated ledger entries; return the highest file id."""
+    names = entries.groupBy("filename").agg(
+        F.count("*").alias("n_entries"),
+        F.bool_and(is_valid_entry()).alias("values_allowed"),
+        F.max("file_id").alias("file_id"),
+    )
+    is_invalid = (F.col("n_entries") > 1) | ~F.col("values_allowed")
+    n_invalid, last_file_id = names.agg(F.count_if(is_invalid), F.max("file_id")).first()
+    if n_invalid:
+        raise ConstraintError("ledger entries", names.where(is_invalid))
+    return last_file_id or 0

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spindlewatch.sources.tables import stream_table
-from spindlewatch.storage import Location
 
 DELIVERIES = 3
 
@@ -30,13 +29,8 @@ def replay(
     Rows that agree in the ``together`` columns arrive together; otherwise the order is arbitrary.
     The job is started anew each time, knowing only its checkpoint.
     """
-    spark = rows.sparkSession
-    outbox, inbox = Location(spark, folder) / "outbox", Location(spark, folder) / "inbox"
+    inbox = f"{folder}/inbox"
     delivery = F.pmod(F.xxhash64(*together), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox.uri)
-    inbox.create_folder()
     for number in range(deliveries):
-        due = outbox / f"delivery={number}"
-        if due.exists():
-            due.move_to(inbox / f"delivery-{number}")
-        catch_up(job(stream_table(spark, inbox.uri, table)))
+        rows.where(delivery == number).write.parquet(f"{inbox}/delivery-{number}")
+        catch_up(job(stream_table(rows.sparkSession, inbox, table)))

@@ -1,19 +1,28 @@
 """Window features and alerts from samples that arrive late, twice or never."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from spindlewatch.functions.numeric import finite_or_null
 from spindlewatch.models.detector import Detector
-from spindlewatch.operators.samples import WINDOW_FIELDS, ChunkBuffer, ChunkGrid, pack_parcels
+from spindlewatch.operators.samples import CHUNK_FIELDS, Chunks, arrived_amplitude
+from spindlewatch.operators.windows import unpack_features
 from spindlewatch.schemas import FEATURES
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 
+# Consecutive samples are shuffled as parcels of raw doubles rather than row by row.
+PARCEL_SAMPLES = 1024
+PARCEL_FIELDS = "filename string, first bigint, last bigint, amplitudes binary"
+
+# Per chunk: a bit for each window that is out, and the samples that other windows still need.
+STATE_FIELDS = "done binary, offsets binary, amplitudes binary"
+
 
 def live_window_features(samples: DataFrame, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
     """The features of each window, once, in the batch that brings its last missing sample.
@@ -22,40 +31,44 @@ def live_window_features(samples: DataFrame, spec: WindowSpec = DEFAULT_SPEC) ->
     for being late; instead a sample is forgotten as soon as all its windows are out. A finished
     chunk keeps just one bit per window, by which later repeats are recognised.
     """
-    grid = ChunkGrid(spec)
+    chunks = Chunks(spec)
 
     def advance(
-        key: tuple, parcels: Iterator[pd.DataFrame], state: GroupState
+        key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        buffer = ChunkBuffer(grid)
-        done = np.zeros(grid.n_windows, dtype=bool)
+        filename, chunk = key
+        signal, done = chunks.blank_signal(), np.zeros(chunks.n_windows, dtype=bool)
         if state.exists:
-            done_bits, steps, amplitudes = state.get
+            done_bits, offsets, amplitudes = state.get
             done = np.unpackbits(np.frombuffer(done_bits, np.uint8), count=len(done)).view(bool)
-            buffer.fill([steps], [amplitudes])
-        for batch in parcels:
-            buffer.fill(batch["steps"], batch["amplitudes"])
+            signal[np.frombuffer(offsets, np.int32)] = np.frombuffer(amplitudes)
+        for parcels in arrivals:
+            for first, values in zip(parcels["first"], map(np.frombuffer, parcels["amplitudes"])):
+                chunks.fill(signal, chunk, first + np.arange(len(values)), values)
 
-        ready = buffer.complete() & ~done
+        ready = chunks.complete(signal) & ~done
         done |= ready
-        still_needed = np.zeros(grid.length, dtype=bool)
+        needed = np.zeros(chunks.length, dtype=bool)
         for start in np.flatnonzero(~done) * spec.stride:
-            still_needed[start : start + spec.size] = True
-        state.update((np.packbits(done).tobytes(), *buffer.parcel(still_needed)))
+            needed[start : start + spec.size] = True
+        kept = np.flatnonzero(needed & ~np.isnan(signal)).astype(np.int32)
+        state.update((np.packbits(done).tobytes(), kept.tobytes(), signal[kept].tobytes()))
         if ready.any():
-            yield pd.DataFrame(buffer.describe(*key, ready))
+            row = (filename, *chunks.describe(signal, chunk, ready))
+            yield pd.DataFrame([row], columns=["filename", "window_index", *FEATURES])
 
-    return (
-        pack_parcels(samples, grid)
+    return unpack_features(
+        samples.select("filename", F.col("sample_index").cast("long"), arrived_amplitude())
+        .mapInArrow(_pack_parcels, PARCEL_FIELDS)
+        .withColumn("chunk", F.explode(chunks.reached_by(F.col("first"), F.col("last"))))
         .groupBy("filename", "chunk")
         .applyInPandasWithState(
             advance,
-            WINDOW_FIELDS,
-            "done binary, steps binary, amplitudes binary",
+            f"filename string, {CHUNK_FIELDS}",
+            STATE_FIELDS,
             "append",
             GroupStateTimeout.NoTimeout,
         )
-        .select("filename", "window_index", *map(finite_or_null, FEATURES))
     )
 
 
@@ -67,3 +80,25 @@ def live_alerts(
     return judged.where(F.col("y_pred") == 1).select(
         "filename", "window_index", "score", "rms", "kurtosis"
     )
+
+
+def _pack_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack each batch's distinct samples. On a stream, an aggregate would keep state of its own."""
+    for batch in batches:
+        names = batch["filename"].dictionary_encode()
+        keys = np.stack([batch["sample_index"].to_numpy(), names.indices.to_numpy()])
+        order = np.lexsort(keys)
+        order = order[np.diff(keys[:, order], prepend=-1).any(axis=0)]
+        index, name = keys[:, order]
+        follows = (np.diff(name, prepend=-1) == 0) & (np.diff(index, prepend=-1) == 1)
+        starts = np.flatnonzero(~follows | (index % PARCEL_SAMPLES == 0))
+        edges = np.append(starts, len(order))
+        values = batch["amplitude"].to_numpy()[order]
+        yield pa.record_batch(
+            {
+                "filename": names.dictionary.take(name[starts]),
+                "first": index[starts],
+                "last": index[edges[1:] - 1],
+                "amplitudes": [values[start:end].tobytes() for start, end in pairwise(edges)],
+            }
+        )

@@ -1,4 +1,4 @@
-"""Small native expressions on numbers, flags and times."""
+"""Small native expressions that several operators share."""
 
 import math
 import operator
@@ -17,6 +17,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def computed_once(costly: Column) -> Column:
+    """The same value from a generator. A projection would be computed again for a later filter."""
+    return F.explode(F.array(costly))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and both infinities. Spark orders NaN above infinity."""
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import any_of
+from spindlewatch.functions.columns import any_of
 from spindlewatch.functions.paths import stem_of
 from spindlewatch.schemas import FAULT, NORMAL
 

@@ -15,6 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlewatch.functions.columns import computed_once
+
 MAX_ITERATIONS = 20
 WEIGHT_PENALTY = 0.0005
 MAX_CLASSES = 10_000
@@ -61,9 +63,8 @@ class Classifier:
             return pa.array(list(logits))
 
         names = F.lit(list(self.classes)).alias("class_name")
-        return examples.withColumn("scores", log_probabilities("features")).withColumn(
-            "scores", F.arrays_zip(names, F.col("scores").alias("score"))
-        )
+        scores = F.arrays_zip(names, log_probabilities("features").alias("score"))
+        return examples.withColumn("scores", computed_once(scores))
 
     def units(self, spark: SparkSession) -> DataFrame:
         """The model as a table with one row per unit; ``class_name`` is null in hidden layers."""

@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlewatch.functions.columns import computed_once
 from spindlewatch.models.forest import anomaly_score, fit_forest
 from spindlewatch.operators.percentiles import percentile_of
 from spindlewatch.operators.sampling import SEED
@@ -72,4 +73,5 @@ class Detector:
 
     def judge(self, windows: DataFrame) -> DataFrame:
         """Add ``score`` and ``y_pred`` to a table or stream of windows, without a shuffle."""
-        return flag(windows.withColumn("score", anomaly_score(self.nodes)), self.threshold)
+        scored = windows.withColumn("score", computed_once(anomaly_score(self.nodes)))
+        return flag(scored, self.threshold)

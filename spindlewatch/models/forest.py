@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spindlewatch.functions.numeric import has_all_features
+from spindlewatch.functions.columns import has_all_features
 from spindlewatch.operators.sampling import SEED
 from spindlewatch.schemas import FEATURES, FOREST_NODES
 
@@ -95,7 +95,7 @@ def expected_path_length(n_rows: np.ndarray) -> np.ndarray:
 
 
 class _Trees(NamedTuple):
-    """Arrays by tree and slot. Below a leaf every row goes left, so all walks are equally long."""
+    """Arrays by tree and slot. Slots below a leaf share its path length, so no walk stops early."""
 
     depth: int
     typical_length: float
@@ -143,9 +143,11 @@ def _complete_trees(table: pa.Table) -> _Trees:
     split_value[tree[splits], slot[splits]] = nodes["split_value"][splits]
 
     leaves = ~splits
-    path_length = np.zeros(shape)
-    bottom_slot = slot << (depth - level)
-    path_length[tree[leaves], bottom_slot[leaves]] = (level + expected_path_length(n_rows))[leaves]
+    path_length = np.full(shape, np.nan)
+    path_length[tree[leaves], slot[leaves]] = (level + expected_path_length(n_rows))[leaves]
+    for child in range(2, shape[1]):
+        inherited = path_length[:, child // 2]
+        np.copyto(path_length[:, child], inherited, where=~np.isnan(inherited))
     typical_length = float(expected_path_length(n_rows[slot == 1].max()))
     return _Trees(depth, typical_length, feature, split_value, path_length)
 

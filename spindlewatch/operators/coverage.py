@@ -7,7 +7,7 @@ its first shuffle; the bitmaps are then read as spans and merged into unbroken s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import is_finite, position_bit, windows_between
+from spindlewatch.functions.columns import is_finite, position_bit, windows_between
 from spindlewatch.operators.sequences import merge_runs
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 

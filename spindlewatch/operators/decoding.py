@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import finite_or_null, windows_between
+from spindlewatch.functions.columns import finite_or_null, windows_between
 from spindlewatch.functions.spectral import feature_matrix, magnitudes
 from spindlewatch.operators.expand import expand_rows
 from spindlewatch.operators.windows import PACKED_FEATURE_FIELDS, unpack_features

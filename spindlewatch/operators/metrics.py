@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import ratio_or_zero
+from spindlewatch.functions.columns import ratio_or_zero
 
 SCORES = ("precision_score", "recall_score", "f1_score")
 

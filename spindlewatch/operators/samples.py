@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import finite_or_null, whole_quotient
+from spindlewatch.functions.columns import finite_or_null, whole_quotient
 from spindlewatch.functions.spectral import CREST_EPSILON, feature_matrix
 from spindlewatch.operators.expand import expand_rows
 from spindlewatch.operators.windows import PACKED_FEATURE_FIELDS, unpack_features

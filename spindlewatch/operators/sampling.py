@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import any_of
+from spindlewatch.functions.columns import any_of
 from spindlewatch.operators.joins import lookup
 from spindlewatch.schemas import FAULT, TEST, TRAIN
 from spindlewatch.storage import materialize

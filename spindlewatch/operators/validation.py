@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import any_of, position_bit
+from spindlewatch.functions.columns import any_of, position_bit
 from spindlewatch.operators.joins import lookup, side_by_side
 from spindlewatch.schemas import CONDITIONS, STATUSES
 

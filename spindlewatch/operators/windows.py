@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import finite_or_null
+from spindlewatch.functions.columns import finite_or_null
 from spindlewatch.functions.spectral import feature_matrix, magnitudes
 from spindlewatch.operators.expand import expand_rows
 from spindlewatch.schemas import FEATURES

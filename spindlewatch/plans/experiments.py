@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import has_all_features
+from spindlewatch.functions.columns import has_all_features
 from spindlewatch.models.detector import CONTAMINATION, Detector, flag, is_healthy, score_threshold
 from spindlewatch.models.forest import fit_forest
 from spindlewatch.models.locator import fit_locator

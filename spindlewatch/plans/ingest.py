@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.labels import label_from_name
-from spindlewatch.functions.numeric import time_literal
+from spindlewatch.functions.columns import time_literal
 from spindlewatch.functions.paths import filename_of
 from spindlewatch.operators.decoding import describe_files, with_outcome
 from spindlewatch.operators.joins import side_by_side

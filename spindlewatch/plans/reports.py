@@ -7,7 +7,7 @@ a large share of all windows never reaches a join whole.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import percentage
+from spindlewatch.functions.columns import percentage
 from spindlewatch.operators.joins import side_by_side
 from spindlewatch.operators.percentiles import estimated_percentiles, exact_percentiles
 from spindlewatch.plans.energy import energy_change, high_energy_normal_windows

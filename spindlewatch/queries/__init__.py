@@ -3,3 +3,24 @@
 Each takes a session and the folder, ``sf_dir``, and returns a DataFrame. The tables are never
 changed: stores, models and reports go to new folders under ``spark.checkpoint.dir``.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+MODULES = ("recordings", "signals", "loads", "analysis", "detection", "pictures", "streams")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package under its function's name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "sf_dir" in inspect.signature(function).parameters
+    }

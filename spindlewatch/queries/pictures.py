@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import is_finite
+from spindlewatch.functions.columns import is_finite
 from spindlewatch.models.backbone import Backbone, patch_layer
 from spindlewatch.plans import pictures
 from spindlewatch.sources.files import TableFiles

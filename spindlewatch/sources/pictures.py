@@ -13,6 +13,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlewatch.functions.columns import computed_once
 from spindlewatch.functions.paths import is_picture
 from spindlewatch.schemas import TEST, TRAIN
 from spindlewatch.sources.files import FileSet
@@ -35,14 +36,13 @@ def read_pictures(files: FileSet, side: int = INPUT_SIDE) -> DataFrame:
     pieces = F.split("path", "/")
     well_placed = (F.array_size(pieces) == 4) & F.get(pieces, 1).isin(TRAIN, TEST)
     decoded = F.call_udf(DECODER_FUNCTION, F.when(well_placed, F.col("content")), F.lit(side))
-    status = F.when(F.isnull("split"), MISPLACED).when(F.isnull("width"), UNREADABLE).otherwise(OK)
-    # As a generator the decoder runs once per file; as a projection, again for each later filter.
+    status = F.when(F.isnull("split"), MISPLACED).when(F.isnull("image"), UNREADABLE).otherwise(OK)
     return pictures.select(
         "path",
         F.when(well_placed, F.get(pieces, 1)).alias("split"),
         F.when(well_placed, F.get(pieces, 2)).alias("class_name"),
-        F.inline(F.array(decoded)),
-    ).select("path", "split", "class_name", status.alias("status"), "width", "height", "pixels")
+        computed_once(decoded).alias("image"),
+    ).select("path", "split", "class_name", status.alias("status"), "image.*")
 
 
 def scan_pictures(files: FileSet) -> DataFrame:

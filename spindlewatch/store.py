@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spindlewatch.functions.numeric import finite_or_null, time_literal
+from spindlewatch.functions.columns import finite_or_null, time_literal
 from spindlewatch.operators.joins import lookup
 from spindlewatch.operators.ledger import ENTRY, upserted, with_defaults
 from spindlewatch.operators.sequences import BLOCK_BITS, fresh_id

@@ -1,12 +1,12 @@
 """Every query that has a DuckDB statement returns what that statement does."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import duckdb
 import pyarrow as pa
 import pytest
 
-from spindlewatch.queries import analysis, detection, loads, recordings, signals, streams
+from spindlewatch.queries import named_queries
 from spindlewatch.queries.sql import statements
 from spindlewatch.schemas import TABLES
 from spindlewatch.sources.tables import table_path
@@ -38,13 +38,8 @@ def database(tables) -> Iterator:
     connection.close()
 
 
-def query_named(name: str) -> Callable:
-    modules = (analysis, detection, loads, recordings, signals, streams)
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
-
-
 def compare(spark, tables, database, name):
-    actual = query_named(name)(spark, tables).toArrow()
+    actual = named_queries()[name](spark, tables).toArrow()
     expected = pa.table(database.sql(statements()[name]))
     assert actual.num_rows
     assert actual.column_names == expected.column_names

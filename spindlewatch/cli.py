@@ -13,6 +13,7 @@ from spindlewatch.operators.sampling import SAMPLE_FRACTION, SEED
 from spindlewatch.operators.validation import integrity_audit
 from spindlewatch.plans import experiments, pictures, reports, screening
 from spindlewatch.plans.ingest import LoadOptions, ingest, run_totals
+from spindlewatch.queries import named_queries
 from spindlewatch.session import build_session
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 from spindlewatch.sources.catalog import standard_catalog
@@ -20,8 +21,11 @@ from spindlewatch.sources.database import Database
 from spindlewatch.sources.files import FileSet, FolderFiles, TableFiles
 from spindlewatch.storage import save
 from spindlewatch.store import Store
+from spindlewatch.streaming.loads import load_continuously, watch_folder
+from spindlewatch.streaming.replay import catch_up
 
 Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -40,18 +44,31 @@ def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame:
 
 def ingest_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load recordings into a store and report the totals."""
-    catalog = None
-    if arguments.catalog == "standard":
-        catalog = standard_catalog(spark)
-    elif arguments.catalog:
-        catalog = spark.read.parquet(arguments.catalog)
+    options = LoadOptions(_spec(arguments), arguments.run_time, _catalog(spark, arguments))
     files = _files(spark, arguments)
     store = Store(spark, arguments.store).create()
     before = store.snapshot()
-    options = LoadOptions(_spec(arguments), arguments.run_time, catalog)
     return run_totals(files, before, ingest(files, store, options, arguments.full_reload))
 
 
+def watch_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Keep loading the recordings that appear in a folder."""
+    options = LoadOptions(_spec(arguments), catalog=_catalog(spark, arguments))
+    store, arrivals = Store(spark, arguments.store), watch_folder(spark, arguments.data_dir)
+    job = load_continuously(arrivals, store, arguments.checkpoint, options)
+    if arguments.every:
+        job.trigger(processingTime=arguments.every).start().awaitTermination()
+    else:
+        catch_up(job)
+    return reports.load_health(store.snapshot().ledger())
+
+
+def query_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run a ready-made query on a folder of Parquet tables."""
+    result = named_queries()[arguments.name](spark, arguments.tables)
+    return save(result, arguments.output) if arguments.output else result
+
+
 def report_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Write the five standard reports on a store."""
     state = Store(spark, arguments.store).snapshot()
@@ -87,6 +104,7 @@ def detect_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
         arguments.fraction,
         arguments.contamination,
         arguments.seed,
+        _catalog(spark, arguments),
     )
     return spark.read.parquet(f"{arguments.output}/report")
 
@@ -109,8 +127,8 @@ def classify_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return save(predictions, f"{arguments.output}/predictions")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    files, windows, store, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+def build_parser() -> Parser:
+    files, windows, store, output = (Parser(add_help=False) for _ in range(4))
     source = files.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder tree with the input files")
     source.add_argument("--data-table", help="Parquet table with path and content columns")
@@ -123,18 +141,21 @@ def build_parser() -> argparse.ArgumentParser:
     store.add_argument("--store", required=True, help="root folder of the store")
     output.add_argument("--output", required=True, help="new folder for the results")
 
-    parser = argparse.ArgumentParser(prog="spindlewatch")
+    parser = Parser(prog="spindlewatch")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable, *shared: argparse.ArgumentParser):
+    def add(name: str, command: Callable, *shared: Parser) -> Parser:
         added = commands.add_parser(name, parents=shared, help=command.__doc__)
         added.set_defaults(command=command)
         return added
 
     load = add("ingest", ingest_command, files, store, windows)
     load.add_argument("--full-reload", action="store_true", help="do not skip loaded files")
-    load.add_argument("--catalog", help="take labels from this Parquet catalogue, or 'standard'")
     load.add_argument("--run-time", type=datetime.fromisoformat, help="time to record; now in UTC")
+    watch = add("watch", watch_command, store, windows)
+    watch.add_argument("--data-dir", required=True, help="folder tree to watch")
+    watch.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    watch.add_argument("--every", help="interval such as '1 minute'; else stop when caught up")
     add("report", report_command, store, output)
     add("export", export_command, store).add_argument("--db-url", required=True, help="JDBC URL")
     add("audit", audit_command, store)
@@ -143,11 +164,17 @@ def build_parser() -> argparse.ArgumentParser:
     detect.add_argument("--fraction", type=share, default=SAMPLE_FRACTION, help="of all windows")
     detect.add_argument("--contamination", type=share, default=CONTAMINATION)
     detect.add_argument("--seed", type=int, default=SEED)
+    for labeller in (load, watch, detect):
+        labeller.add_argument("--catalog", help="label by this Parquet catalogue, or by 'standard'")
     screen = add("screen", screen_command, files, output, windows)
     screen.add_argument("--model", required=True, help="the model folder that detect wrote")
     classify = add("classify", classify_command, files, output)
     classify.add_argument("--backbone", required=True, help=".onnx file, or table of patch units")
     classify.add_argument("--fine-tune", action="store_true", help="train a hidden layer too")
+    query = add("query", query_command)
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    query.add_argument("--tables", required=True, help="folder with the tables")
+    query.add_argument("--output", help="new folder for the whole result")
     return parser
 
 
@@ -169,5 +196,11 @@ def _files(spark: SparkSession, arguments: Arguments) -> FileSet:
     return FolderFiles.scan(spark, arguments.data_dir)
 
 
+def _catalog(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    if arguments.catalog == "standard":
+        return standard_catalog(spark)
+    return spark.read.parquet(arguments.catalog) if arguments.catalog else None
+
+
 def _spec(arguments: Arguments) -> WindowSpec:
     return WindowSpec(arguments.window_size, arguments.stride, arguments.sampling_rate)

@@ -21,7 +21,9 @@ MAX_ITERATIONS = 20
 WEIGHT_PENALTY = 0.0005
 MAX_CLASSES = 10_000
 
-UNIT_FIELDS = "layer int, unit_index int, class_name string, weights array<double>, intercept double"
+UNIT_FIELDS = (
+    "layer int, unit_index int, class_name string, weights array<double>, intercept double"
+)
 
 
 class Layer(NamedTuple):

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.columns import computed_once
-from spindlewatch.models.forest import anomaly_score, fit_forest
+from spindlewatch.models.forest import fit_forest
+from spindlewatch.models.scoring import anomaly_score
 from spindlewatch.operators.percentiles import percentile_of
 from spindlewatch.operators.sampling import SEED
 from spindlewatch.schemas import FOREST_NODES, NORMAL
-from spindlewatch.storage import materialize
+from spindlewatch.storage import materialize, save_all
 
 CONTAMINATION = 0.05
 
@@ -66,12 +67,11 @@ class Detector:
         return cls(spark.read.schema(FOREST_NODES).parquet(f"{folder}/nodes"), threshold)
 
     def save(self, folder: str) -> None:
-        self.nodes.write.parquet(f"{folder}/nodes")
         threshold = F.lit(self.threshold).cast("double").alias("threshold")
         one_row = self.nodes.sparkSession.range(1, numPartitions=1)
-        one_row.select(threshold).write.parquet(f"{folder}/threshold")
+        save_all({"nodes": self.nodes, "threshold": one_row.select(threshold)}, folder)
 
-    def judge(self, windows: DataFrame) -> DataFrame:
+    def predict(self, windows: DataFrame) -> DataFrame:
         """Add ``score`` and ``y_pred`` to a table or stream of windows, without a shuffle."""
         scored = windows.withColumn("score", computed_once(anomaly_score(self.nodes)))
         return flag(scored, self.threshold)

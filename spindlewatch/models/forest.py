@@ -1,4 +1,4 @@
-"""Isolation forests (Liu, Ting and Zhou, "Isolation Forest", ICDM 2008) over the eight features.
+"""Fit isolation forests (Liu, Ting and Zhou, "Isolation Forest", 2008) on the eight features.
 
 A forest is a table of nodes. In each tree the root has slot 1; a row whose feature is at most the
 split value goes from slot ``s`` to ``2s``, any other to ``2s + 1``. Unusual rows reach a leaf
@@ -7,7 +7,6 @@ early.
 
 import math
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +21,6 @@ from spindlewatch.schemas import FEATURES, FOREST_NODES
 
 N_TREES = 100
 ROWS_PER_TREE = 256
-EULER_GAMMA = 0.5772156649
-
-# The largest forest that is sent to the executors, counted in slots of complete trees.
-MAX_SLOTS = 1 << 21
 
 
 def fit_forest(
@@ -37,7 +32,7 @@ def fit_forest(
 ) -> DataFrame:
     """The nodes of a forest fitted on the rows that have all features; none for under two rows.
 
-    Each tree grows in a task of its own, on a uniform draw without replacement. The draws come from
+    Each tree grows as a group of its own, on a uniform draw without replacement. Draws come from
     one random pool whose size depends on the forest alone, so the table is only counted and
     filtered. They follow from the seed and the unique ``keys``, not from the order of the rows.
     """
@@ -68,42 +63,6 @@ def fit_forest(
     )
 
 
-def anomaly_score(nodes: DataFrame) -> Column:
-    """The forest's score for the feature columns of a row: near 1 is unusual, below 0.5 ordinary.
-
-    The score is null if a feature is null or the forest is empty. It works on streams too.
-    """
-    table = nodes.limit(MAX_SLOTS + 1).toArrow()
-    if not table.num_rows:
-        return F.lit(None).cast("double")
-    trees = _complete_trees(table)
-    shared = nodes.sparkSession.sparkContext.broadcast(tuple(trees))
-
-    @F.arrow_udf("double")
-    def mean_path_length(*features: pa.Array) -> pa.Array:
-        points = np.stack([feature.to_numpy(zero_copy_only=False) for feature in features], axis=1)
-        return pa.array(_walk(_Trees(*shared.value), points))
-
-    score = F.pow(2.0, -mean_path_length(*FEATURES) / trees.typical_length)
-    return F.when(has_all_features(), score)
-
-
-def expected_path_length(n_rows: np.ndarray) -> np.ndarray:
-    """The mean number of further splits that would isolate one of ``n_rows`` rows."""
-    harmonic = np.log(np.maximum(n_rows - 1, 1)) + EULER_GAMMA
-    return np.where(n_rows <= 2, n_rows - 1, 2 * harmonic - 2 * (n_rows - 1) / n_rows)
-
-
-class _Trees(NamedTuple):
-    """Arrays by tree and slot. Slots below a leaf share its path length, so no walk stops early."""
-
-    depth: int
-    typical_length: float
-    feature: np.ndarray
-    split_value: np.ndarray
-    path_length: np.ndarray
-
-
 def _wins(lot: Column, wanted: int, among: int) -> Column:
     """True with probability ``wanted / among`` for a uniform 64-bit hash."""
     return F.lit(True) if wanted >= among else lot < (wanted << 64) // among - (1 << 63)
@@ -125,41 +84,3 @@ def _grow_tree(points: np.ndarray, random: np.random.Generator) -> Iterator[tupl
         goes_left = here[:, feature] <= split_value
         pending += [(2 * slot, here[goes_left]), (2 * slot + 1, here[~goes_left])]
         yield slot, FEATURES[feature], split_value, len(here)
-
-
-def _complete_trees(table: pa.Table) -> _Trees:
-    nodes = table.to_pandas()
-    tree_indexes, tree = np.unique(nodes["tree_index"], return_inverse=True)
-    slot, n_rows = nodes["slot"].to_numpy(), nodes["n_rows"].to_numpy()
-    level = np.frexp(slot)[1] - 1
-    depth = int(level.max())
-    shape = (len(tree_indexes), 2 << depth)
-    if max(len(nodes), math.prod(shape)) > MAX_SLOTS:
-        raise ValueError(f"the forest is too large to broadcast: over {MAX_SLOTS} slots")
-
-    splits = (nodes["feature"].notna() & nodes["split_value"].notna()).to_numpy()
-    feature, split_value = np.zeros(shape, np.intp), np.full(shape, np.inf)
-    feature[tree[splits], slot[splits]] = nodes["feature"][splits].map(FEATURES.index)
-    split_value[tree[splits], slot[splits]] = nodes["split_value"][splits]
-
-    leaves = ~splits
-    path_length = np.full(shape, np.nan)
-    path_length[tree[leaves], slot[leaves]] = (level + expected_path_length(n_rows))[leaves]
-    for child in range(2, shape[1]):
-        inherited = path_length[:, child // 2]
-        np.copyto(path_length[:, child], inherited, where=~np.isnan(inherited))
-    typical_length = float(expected_path_length(n_rows[slot == 1].max()))
-    return _Trees(depth, typical_length, feature, split_value, path_length)
-
-
-def _walk(trees: _Trees, points: np.ndarray) -> np.ndarray:
-    """Send all points down one tree after another, a level at a time."""
-    values = points.ravel()
-    row_starts = np.arange(len(points)) * points.shape[1]
-    total = np.zeros(len(points))
-    for feature, split_value, length in zip(trees.feature, trees.split_value, trees.path_length):
-        slot = np.ones(len(points), np.intp)
-        for _ in range(trees.depth):
-            slot += slot + (values[row_starts + feature[slot]] > split_value[slot])
-        total += length[slot]
-    return total / len(trees.feature)

@@ -97,16 +97,16 @@ def reported_entries(updates: DataFrame, stored_entries: DataFrame) -> DataFrame
     )
 
 
-def with_entries(paths: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each ``path`` with its ``filename`` and the columns that ``entries`` has for that name."""
+def match_by_filename(paths: DataFrame, table: DataFrame) -> DataFrame:
+    """Each ``path`` with its ``filename`` and the columns that ``table`` has for that name."""
     named = paths.select("path", filename_of("path").alias("filename"))
-    return lookup(named, entries, "filename", F.xxhash64("path"), "left")
+    return lookup(named, table, "filename", F.xxhash64("path"), "left")
 
 
 def work_list(paths: DataFrame, ledger: DataFrame) -> DataFrame:
     """What an incremental load does with each path: ``new``, ``retry`` or ``skip``."""
     status = F.col("load_status")
     action = F.when(status.isNull(), "new").when(status == LOADED, "skip").otherwise("retry")
-    return with_entries(paths, ledger.select("filename", "file_id", status)).select(
+    return match_by_filename(paths, ledger.select("filename", "file_id", status)).select(
         "path", "filename", action.alias("action"), "file_id"
     )

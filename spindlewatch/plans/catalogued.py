@@ -68,10 +68,12 @@ def fault_type_profile(windows: DataFrame, ledger: DataFrame, catalog: DataFrame
     )
 
 
-def detection_by_fault_type(judged: DataFrame, ledger: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per fault location and size, the share of the judged windows that a detector flags."""
+def detection_by_fault_type(
+    verdicts: DataFrame, ledger: DataFrame, catalog: DataFrame
+) -> DataFrame:
+    """Per fault location and size, the share of the scored windows that a detector flags."""
     per_file = (
-        judged.where(F.isnotnull("y_pred"))
+        verdicts.where(F.isnotnull("y_pred"))
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n"), F.sum("y_pred").alias("flagged"), F.sum("score").alias("total")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from spindlewatch.functions.labels import DATASET_MARKERS, label_from_name
 from spindlewatch.functions.paths import filename_of
 from spindlewatch.operators import decoding
-from spindlewatch.operators.ledger import with_entries
+from spindlewatch.operators.ledger import match_by_filename
 from spindlewatch.operators.windows import above_noise, features_by_setting, unpack_features
 from spindlewatch.plans.inventory import recordings_in
-from spindlewatch.schemas import CONDITIONS, FAULT, FEATURES, NORMAL
+from spindlewatch.schemas import FAULT, FEATURES, NORMAL, UNKNOWN
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 from spindlewatch.sources.files import FileSet
 from spindlewatch.storage import materialize, save
@@ -25,18 +25,30 @@ class Dataset:
     windows: DataFrame
     skipped: DataFrame
 
+    def labelled(self) -> DataFrame:
+        """The windows whose condition is known, on which a model can be trained and verdicts."""
+        return self.windows.where(F.col("label") != UNKNOWN)
 
-def build_dataset(files: FileSet, spec: WindowSpec = DEFAULT_SPEC) -> Dataset:
-    """Decode every recording once. Files with equal names or equal contents are all kept."""
+    def unlabelled(self) -> DataFrame:
+        """The other windows. The filename rule leaves none, but another source of labels may."""
+        return self.windows.where(F.col("label") == UNKNOWN)
+
+
+def build_dataset(
+    files: FileSet, spec: WindowSpec = DEFAULT_SPEC, catalog: DataFrame | None = None
+) -> Dataset:
+    """Decode every recording once. Files with equal names or equal contents are all kept.
+
+    Where ``catalog`` lists a file, its condition overrides the label that the filename suggests.
+    """
     described = materialize(decoding.describe_files(recordings_in(files).contents(), spec))
-    filename = filename_of("path")
-    labelled = described.select(
-        "path",
-        filename.alias("filename"),
-        label_from_name(filename, DATASET_MARKERS).alias("label"),
-        *FEATURES,
-    )
     skipped = decoding.with_outcome(described, spec).where(F.col("n_windows") == 0)
+    filename = filename_of("path")
+    label = label_from_name(filename, DATASET_MARKERS)
+    if catalog is not None:
+        listed = match_by_filename(described, catalog.select("filename", "machine_condition"))
+        described, label = described.join(listed, "path"), F.coalesce("machine_condition", label)
+    labelled = described.select("path", filename.alias("filename"), label.alias("label"), *FEATURES)
     return Dataset(
         unpack_features(labelled).select("path", "window_index", "filename", *FEATURES, "label"),
         skipped.select("path", "outcome", F.col("load_error").alias("reason")),
@@ -45,14 +57,15 @@ def build_dataset(files: FileSet, spec: WindowSpec = DEFAULT_SPEC) -> Dataset:
 
 def dataset_summary(files: FileSet, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
     """One row of counts about ``build_dataset``. It needs signal lengths only, not features."""
-    outcomes = decoding.with_outcome(decoding.choose_channels(recordings_in(files).contents()), spec)
+    choices = decoding.choose_channels(recordings_in(files).contents())
+    outcomes = decoding.with_outcome(choices, spec)
     label = F.col("label")
     window_counts = {
         "n_windows": F.lit(True),
         "normal_windows": label == NORMAL,
         "fault_windows": label == FAULT,
-        "labelled_windows": label.isin(*CONDITIONS),
-        "unlabelled_windows": ~label.isin(*CONDITIONS),
+        "labelled_windows": label != UNKNOWN,
+        "unlabelled_windows": label == UNKNOWN,
     }
     return outcomes.withColumn("label", label_from_name(filename_of("path"), DATASET_MARKERS)).agg(
         F.count("*").alias("files_found"),
@@ -88,7 +101,8 @@ def mean_spectrum_by_fault(
         .when(F.col("machine_condition") == NORMAL, NORMAL)
         .otherwise(F.coalesce("fault_location", F.lit("unspecified")))
     )
-    types = with_entries(recordings.listing(), listed).select("path", fault_type.alias("fault_type"))
+    paths = match_by_filename(recordings.listing(), listed)
+    types = materialize(paths.select("path", fault_type.alias("fault_type")))
     return (
         decoding.spectrum_totals(recordings.contents(), spec)
         .join(types, "path", "left")

@@ -1,4 +1,4 @@
-"""Train models on one part of the windows and judge them on the rest."""
+"""Train models on one part of the windows and test them on the rest."""
 
 import logging
 from collections.abc import Sequence
@@ -27,15 +27,15 @@ from spindlewatch.schemas import FAULT, FEATURES, NORMAL, TEST, TRAIN
 from spindlewatch.session import concurrently
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 from spindlewatch.sources.files import FileSet
-from spindlewatch.storage import materialize, save
+from spindlewatch.storage import materialize, save_all
 
 log = logging.getLogger(__name__)
 
 
-def fit_and_judge(
+def fit_and_predict(
     windows: DataFrame, keys: Sequence[str], contamination: float = CONTAMINATION, seed: int = SEED
 ) -> tuple[Detector, DataFrame]:
-    """Fit a detector on the normal windows whose ``split`` is train, and judge all the windows.
+    """Fit a detector on the normal windows whose ``split`` is train, and score all the windows.
 
     In the result, ``score`` and ``y_pred`` take the place of the features.
     """
@@ -53,17 +53,18 @@ def detection_experiment(
     fraction: float = SAMPLE_FRACTION,
     contamination: float = CONTAMINATION,
     seed: int = SEED,
+    catalog: DataFrame | None = None,
 ) -> DataFrame:
-    """Sample the windows of raw recordings, split them by label, fit and judge a detector.
+    """Sample the windows of raw recordings, split them by label, fit and test a detector.
 
     The detector, the sizes of the splits and the test report are written under ``output``.
     Overlapping windows can fall on both sides; ``detection_by_file`` is the stricter test.
     """
     keys = ["path", "window_index"]
-    windows = build_dataset(files, spec).windows.drop("filename")
+    windows = build_dataset(files, spec, catalog).labelled().drop("filename")
     sample = materialize(exact_sample(windows, keys, fraction, seed))
     split = train_test_split(sample, keys, stratify="label", seed=seed)
-    return _publish(*fit_and_judge(split, keys, contamination, seed), output)
+    return _publish(*fit_and_predict(split, keys, contamination, seed), output)
 
 
 def detection_by_file(
@@ -72,7 +73,7 @@ def detection_by_file(
     """Like ``detection_experiment``, on all stored windows and with whole files held out."""
     split = split_by_file(windows, seed=seed)
     split = split.select("window_id", "file_id", "label", "split", *FEATURES)
-    return _publish(*fit_and_judge(split, ["window_id"], contamination, seed), output)
+    return _publish(*fit_and_predict(split, ["window_id"], contamination, seed), output)
 
 
 def limited_data_curve(
@@ -85,8 +86,8 @@ def limited_data_curve(
     def point(pct: int) -> DataFrame:
         sample = exact_sample(windows.select(*keys, "label", *FEATURES), keys, pct / 100, seed)
         split = train_test_split(sample, keys, stratify="label", seed=seed)
-        _, judged = fit_and_judge(split, keys, seed=seed)
-        return judged.agg(
+        _, verdicts = fit_and_predict(split, keys, seed=seed)
+        return verdicts.agg(
             F.lit(pct).alias("sample_pct"),
             F.count("*").alias("n_sampled"),
             F.count_if(is_test).alias("n_test"),
@@ -120,21 +121,24 @@ def fault_location_experiment(
     located = materialize(
         located.select("window_id", "file_id", "true_class", "split", "predicted_class")
     )
-    _write_report(located, "fault_locator", F.col("true_class"), F.col("predicted_class"), output)
+    report = _test_report(located, "fault_locator", F.col("true_class"), F.col("predicted_class"))
+    report.write.parquet(f"{output}/report")
     return located
 
 
-def _publish(detector: Detector, judged: DataFrame, output: str) -> DataFrame:
+def _publish(detector: Detector, verdicts: DataFrame, output: str) -> DataFrame:
     detector.save(f"{output}/model")
-    sizes = save(judged.groupBy("split").count(), f"{output}/split_sizes")
-    log.info("Windows per split: %s", dict(sizes.collect()))
     guess = F.when(F.col("y_pred") == 1, FAULT).when(F.col("y_pred") == 0, NORMAL)
-    _write_report(judged, "isolation_forest", F.col("label"), guess, output)
-    return judged
+    results = {
+        "split_sizes": verdicts.groupBy("split").count(),
+        "report": _test_report(verdicts, "isolation_forest", F.col("label"), guess),
+    }
+    log.info("Windows per split: %s", dict(save_all(results, output)["split_sizes"].collect()))
+    return verdicts
 
 
-def _write_report(rows: DataFrame, model: str, truth: Column, guess: Column, output: str) -> None:
+def _test_report(rows: DataFrame, model: str, truth: Column, guess: Column) -> DataFrame:
     items = rows.where(F.col("split") == TEST).select(
         F.lit(model).alias("model_name"), truth.alias("true_class"), guess.alias("guessed_class")
     )
-    classification_report(items).write.parquet(f"{output}/report")
+    return classification_report(items)

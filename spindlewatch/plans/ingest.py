@@ -10,18 +10,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.labels import label_from_name
 from spindlewatch.functions.columns import time_literal
+from spindlewatch.functions.labels import label_from_name
 from spindlewatch.functions.paths import filename_of
 from spindlewatch.operators.decoding import describe_files, with_outcome
 from spindlewatch.operators.joins import side_by_side
-from spindlewatch.operators.ledger import with_entries, work_list
+from spindlewatch.operators.ledger import match_by_filename, work_list
 from spindlewatch.operators.windows import unpack_features
 from spindlewatch.plans.inventory import recordings_in
 from spindlewatch.schemas import FAILED, FEATURES, LOADED
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 from spindlewatch.sources.files import FileSet
-from spindlewatch.storage import materialize
+from spindlewatch.storage import materialize, working_scope
 from spindlewatch.store import Snapshot, Store
 
 
@@ -49,6 +49,7 @@ def ingest(
     return store.publish()
 
 
+@working_scope()
 def stage_load(
     files: FileSet, store: Store, options: LoadOptions = DEFAULT_OPTIONS, full_reload: bool = False
 ) -> None:
@@ -64,6 +65,7 @@ def stage_load(
     _stage(store, described, _verdicts(described, last_wins=full_reload), options)
 
 
+@working_scope()
 def ingest_arrivals(
     files: FileSet, store: Store, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Snapshot:
@@ -80,7 +82,7 @@ def ingest_arrivals(
     )
     is_open = ~F.col("settled").eqNullSafe(True)
     todo = recordings_in(files)
-    contenders = with_entries(todo.listing(), holders)
+    contenders = match_by_filename(todo.listing(), holders)
     todo = todo.among(contenders.where(is_open | (F.col("path") < F.col("holder"))))
 
     described = _describe(todo, options.spec)

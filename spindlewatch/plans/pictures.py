@@ -27,7 +27,7 @@ from spindlewatch.sources.pictures import (
     scan_pictures,
 )
 from spindlewatch.sources.tables import no_rows
-from spindlewatch.storage import materialize, save
+from spindlewatch.storage import materialize, save, save_all
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ PREDICTION_FIELDS = (
 
 
 def class_counts(files: FileSet, min_train: int = 20, min_test: int = 10) -> DataFrame:
-    """Per class: its usable pictures in each split, its unreadable ones, and whether they suffice."""
+    """Per class: usable pictures in each split, unreadable ones, and whether they suffice."""
     status, split = F.col("status"), F.col("split")
     return (
         scan_pictures(files)
@@ -120,7 +120,6 @@ def _validate(model: Classifier | None, test: DataFrame, output: str) -> DataFra
     if model is None:
         log.warning("There is no usable train picture, so nothing was trained")
         return no_rows(spark, PREDICTION_FIELDS)
-    model.save(spark, f"{output}/model")
     items = model.score(test).select(
         F.lit("picture_classifier").alias("model_name"),
         "path",
@@ -129,9 +128,12 @@ def _validate(model: Classifier | None, test: DataFrame, output: str) -> DataFra
         likeliest_classes(TOP_CLASSES).alias("top_classes"),
     )
     items = materialize(rank_of_truth(items.withColumn("guessed_class", F.col("top_classes")[0])))
-    confusion_matrix(items).write.parquet(f"{output}/confusion_matrix")
-    accuracy = save(top_k_accuracy(items, (1, TOP_CLASSES)), f"{output}/accuracy")
-    log.info("Accuracy on the test pictures: %s", accuracy.first())
+    results = {
+        "model": model.units(spark),
+        "accuracy": top_k_accuracy(items, (1, TOP_CLASSES)),
+        "confusion_matrix": confusion_matrix(items),
+    }
+    log.info("Accuracy on the test pictures: %s", save_all(results, output)["accuracy"].first())
     return items.select(
         "path",
         F.col("true_class").alias("class_name"),

@@ -12,7 +12,7 @@ from spindlewatch.operators.joins import side_by_side
 from spindlewatch.operators.percentiles import estimated_percentiles, exact_percentiles
 from spindlewatch.plans.energy import energy_change, high_energy_normal_windows
 from spindlewatch.schemas import EMPTY_ERROR, FAILED, FAULT, FEATURES, LOADED, TOO_SHORT_ERROR
-from spindlewatch.storage import save
+from spindlewatch.storage import save_all
 
 BASELINE_FRACTIONS = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -28,7 +28,7 @@ def write_standard_reports(
         "energy_change": energy_change(windows),
         "load_health": load_health(ledger),
     }
-    return {name: save(report, f"{output}/{name}") for name, report in reports.items()}
+    return save_all(reports, output)
 
 
 def condition_profile(windows: DataFrame) -> DataFrame:
@@ -45,6 +45,12 @@ def condition_profile(windows: DataFrame) -> DataFrame:
     )
 
 
+def class_distribution(windows: DataFrame) -> DataFrame:
+    """The number of windows per label, largest first."""
+    counts = windows.groupBy("label").agg(F.count("*").alias("n_windows"))
+    return counts.orderBy(F.desc("n_windows"), "label")
+
+
 def fault_share_by_file(windows: DataFrame, ledger: DataFrame) -> DataFrame:
     """The files that have fault windows, by their share of such windows."""
     faults, total = F.col("fault_windows"), F.col("total_windows")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.models.detector import CONTAMINATION, Detector, flag, is_healthy, score_threshold
-from spindlewatch.models.forest import anomaly_score
+from spindlewatch.models.scoring import anomaly_score
 from spindlewatch.operators.decoding import describe_files
 from spindlewatch.operators.percentiles import exact_percentiles
 from spindlewatch.operators.windows import unpack_features
@@ -36,7 +36,7 @@ def outcome_counts(flagged: Column) -> list[Column]:
     ]
 
 
-def judge_stored_windows(
+def flag_stored_windows(
     windows: DataFrame, nodes: DataFrame, contamination: float = CONTAMINATION
 ) -> DataFrame:
     """Score every window and flag it by the threshold that the normal windows among them set."""
@@ -84,7 +84,7 @@ def screen_files(files: FileSet, detector: Detector, spec: WindowSpec = DEFAULT_
     windows = unpack_features(describe_files(recordings.contents(), spec).select("path", *FEATURES))
     flagged = F.col("y_pred") == 1
     findings = (
-        detector.judge(windows)
+        detector.predict(windows)
         .groupBy("path")
         .agg(
             F.count("*").alias("n_windows"),

@@ -11,6 +11,11 @@ def condition_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.condition_profile(windows(spark, sf_dir))
 
 
+def class_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the stored windows divide into classes, to be checked before training on them."""
+    return reports.class_distribution(windows(spark, sf_dir))
+
+
 def fault_share_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files with fault windows, worst first."""
     return reports.fault_share_by_file(windows(spark, sf_dir), ledger(spark, sf_dir))

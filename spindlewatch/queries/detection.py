@@ -44,7 +44,7 @@ def forest_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forest_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored window's score and verdict under the deployed forest."""
-    return screening.judge_stored_windows(windows(spark, sf_dir), forest(spark, sf_dir))
+    return screening.flag_stored_windows(windows(spark, sf_dir), forest(spark, sf_dir))
 
 
 def forest_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def score_raw_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fault_detection_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From raw recordings to verdicts: sample, split, fit on healthy windows and judge."""
+    """From raw recordings to verdicts: sample, split, fit on healthy windows and test."""
     output = new_folder(spark, "experiment")
     return experiments.detection_experiment(raw_files(spark, sf_dir), output)
 

@@ -58,6 +58,13 @@ def ingest_full_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ledger_with_totals(state)
 
 
+def store_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All windows after a full reload and the rewrite that leaves the superseded ones behind."""
+    store = copied_store(spark, sf_dir)
+    ingest(raw_files(spark, sf_dir), store, OPTIONS, full_reload=True)
+    return named_windows(store.compact())
+
+
 def ingest_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All windows after a load that stopped before writing the ledger and was started again."""
     stopped = copied_store(spark, sf_dir)

@@ -25,7 +25,7 @@ def missing_recordings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def incremental_work_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which files the next load would take, retry or skip, judged by their names alone."""
+    """Which files the next load would take, retry or skip, going by their names alone."""
     listing = inventory.recordings_in(raw_files(spark, sf_dir)).listing()
     return work_list(listing, ledger(spark, sf_dir))
 

@@ -14,6 +14,8 @@ FEATURE_FIELDS = ", ".join(f"{name} double" for name in FEATURES)
 
 NORMAL, FAULT = "normal", "fault"
 CONDITIONS = (NORMAL, FAULT)
+# A modelling dataset may hold this label; the store does not accept it.
+UNKNOWN = "unknown"
 
 PENDING, LOADED, FAILED = "pending", "loaded", "failed"
 STATUSES = (PENDING, LOADED, FAILED)

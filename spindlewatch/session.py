@@ -11,6 +11,14 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# A load is many short jobs, so the time to build and compile plans matters. Fixed at start-up.
+STARTUP_SETTINGS = {
+    "spark.app.name": "spindlewatch",
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # None of these changes a result. Values given to spark-submit take precedence.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,8 +32,7 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session; master, memory and partitions come from ``settings`` or submit."""
-    builder = SparkSession.builder.appName("spindlewatch").config("spark.ui.enabled", "false")
-    spark = builder.config(map=settings or {}).getOrCreate()
+    spark = SparkSession.builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     given = spark.conf.getAll
     for key, value in RECOMMENDED_SETTINGS.items():
         if key not in given:

@@ -79,6 +79,9 @@ class FolderFiles(FileSet):
     def scan(cls, spark: SparkSession, root: str) -> Self:
         """List the tree one level at a time, with the folders of a level spread over tasks."""
         root = root if "://" in root else os.path.abspath(root.removeprefix("file:"))
+        system, prefix = _connect(root)
+        if system.get_file_info(prefix).type != FileType.Directory:
+            raise FileNotFoundError(f"there is no folder at {root}")
         fields = "path string, n_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
         folders = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
         found = None

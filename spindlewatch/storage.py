@@ -6,11 +6,19 @@ write to. Nothing here overwrites existing data.
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spindlewatch.session import concurrently
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list["Location"] | None] = ContextVar("working_scope", default=None)
+
 
 class Location:
     """A file or folder on a file system that Spark knows."""
@@ -94,13 +102,37 @@ def save(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def save_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``save`` each table under its name in ``folder``, all at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    jobs = (partial(save, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, concurrently(spark, *jobs)))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a working table, which is removed when the application ends.
+    """Compute ``rows`` once into a new working table.
 
     Unlike a cache, the table outlives any executor, lets each reader prune columns, and tells the
-    optimizer its true size.
+    optimizer its true size. It lasts as long as the application or the enclosing ``working_scope``.
     """
     folder = Location(rows.sparkSession, new_folder(rows.sparkSession, "working"))
     written = save(rows, folder.uri)
-    folder._fs.deleteOnExit(folder._path)
+    made_in_scope = _SCOPE.get()
+    if made_in_scope is None:
+        folder._fs.deleteOnExit(folder._path)
+    else:
+        made_in_scope.append(folder)
     return written
+
+
+@contextmanager
+def working_scope() -> Iterator[None]:
+    """Remove the working tables made inside the block, so a long-running job piles none up."""
+    made_here: list[Location] = []
+    token = _SCOPE.set(made_here)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made_here:
+            folder._fs.delete(folder._path, True)

@@ -30,7 +30,7 @@ from spindlewatch.operators.validation import check_deliveries, is_valid_entry
 from spindlewatch.schemas import FEATURES, LEDGER, WINDOWS
 from spindlewatch.session import concurrently
 from spindlewatch.sources.tables import no_rows
-from spindlewatch.storage import Location, materialize, save, unique_token
+from spindlewatch.storage import Location, materialize, save, unique_token, working_scope
 
 # When the ledger has this many parts, the next change writes it whole.
 MAX_LEDGER_PARTS = 16
@@ -223,6 +223,7 @@ class Store:
         self._save(manifest, "json")
         return replace(current, manifest=manifest)
 
+    @working_scope()
     def _add_windows(
         self, change: Manifest, windows: DataFrame, ledger: DataFrame, last_known_id: int
     ) -> Manifest:

@@ -76,8 +76,8 @@ def live_alerts(
     samples: DataFrame, detector: Detector, spec: WindowSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """One alert for each completed window that the detector flags."""
-    judged = detector.judge(live_window_features(samples, spec))
-    return judged.where(F.col("y_pred") == 1).select(
+    verdicts = detector.predict(live_window_features(samples, spec))
+    return verdicts.where(F.col("y_pred") == 1).select(
         "filename", "window_index", "score", "rms", "kurtosis"
     )
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindlewatch.models.detector import Detector
-from spindlewatch.models.forest import anomaly_score, fit_forest
+from spindlewatch.models.forest import fit_forest
 from spindlewatch.models.locator import fit_locator
+from spindlewatch.models.scoring import anomaly_score
 from spindlewatch.queries import analysis, detection, streams
 from spindlewatch.schemas import FEATURES
 from tests.support import naive
@@ -32,8 +33,8 @@ def cloud(n, seed=0):
 
 def assert_flags_follow_the_fitting_rows(rows):
     scored = [row for row in rows if row["score"] is not None]
-    fitting = [row["score"] for row in scored if (row["split"], row["label"]) == ("train", "normal")]
-    threshold = np.quantile(fitting, 0.95)
+    fitting = [row for row in scored if (row["split"], row["label"]) == ("train", "normal")]
+    threshold = np.quantile([row["score"] for row in fitting], 0.95)
     assert all(row["y_pred"] == (row["score"] > threshold) for row in scored)
     assert all(row["y_pred"] is None for row in rows if row["score"] is None)
 
@@ -71,7 +72,8 @@ def test_equal_rows_and_constant_features_are_never_split(spark):
     points = np.ones((40, len(FEATURES)))
     points[:20, FEATURES.index("peak")] = np.nextafter(1, 2)
     nodes = fit_forest(windows_at(spark, points), KEYS).drop("tree_index").distinct()
-    assert sorted(nodes.collect()) == [(1, "peak", 1.0, 40), (2, None, None, 20), (3, None, None, 20)]
+    leaves = [(slot, None, None, 20) for slot in (2, 3)]
+    assert sorted(nodes.collect()) == [(1, "peak", 1.0, 40), *leaves]
 
 
 def test_a_forest_depends_on_the_seed_but_not_on_the_layout(spark):
@@ -83,16 +85,16 @@ def test_a_forest_depends_on_the_seed_but_not_on_the_layout(spark):
 
 def test_under_two_complete_rows_give_no_scores(spark):
     rows = windows_at(spark, [[1.0] * 8, [None] + [2.0] * 7])
-    judged = Detector.fit(rows, KEYS).judge(rows)
-    assert judged.select("score", "y_pred").collect() == [(None, None)] * 2
+    verdicts = Detector.fit(rows, KEYS).predict(rows)
+    assert verdicts.select("score", "y_pred").collect() == [(None, None)] * 2
 
 
 def test_a_saved_detector_flags_the_set_share_and_all_outliers(spark, tmp_path):
     healthy = windows_at(spark, cloud(2000))
     Detector.fit(healthy, KEYS).save(str(tmp_path))
     detector = Detector.load(spark, str(tmp_path))
-    assert detector.judge(healthy).where("y_pred = 1").count() == 100
-    alarms = detector.judge(windows_at(spark, cloud(50, seed=1) + 8)).where("y_pred = 1")
+    assert detector.predict(healthy).where("y_pred = 1").count() == 100
+    alarms = detector.predict(windows_at(spark, cloud(50, seed=1) + 8)).where("y_pred = 1")
     assert alarms.count() == 50
     assert plan_of(alarms).count("ArrowEvalPython") == 1
 
@@ -215,8 +217,8 @@ def test_estimates_are_within_their_rank_error(spark, large_tables):
     above = normal.window_id[normal.spectral_energy > high[0].threshold]
     assert sorted(row.window_id for row in high) == sorted(above)
 
-    judged = detection.forest_scores(spark, large_tables).where("y_true = 0").dropna()
-    scores = np.array([row.score for row in judged.collect()])
+    verdicts = detection.forest_scores(spark, large_tables).where("y_true = 0").dropna()
+    scores = np.array([row.score for row in verdicts.collect()])
     n_scored, threshold, n_flagged = detection.forest_threshold_approx(spark, large_tables).first()
     assert_near_rank(threshold, scores, 0.95)
     assert (n_scored, n_flagged) == (len(scores), (scores > threshold).sum())

@@ -190,6 +190,7 @@ class TestOnSampleTables:
     def test_full_reload(self, spark, tables, contents, earlier, without_broadcasts):
         earlier.load(contents, RUN_TIME, full_reload=True)
         self.assert_ledger(loads.ingest_full_reload(spark, tables), earlier)
+        self.assert_windows(loads.store_compaction(spark, tables), earlier)
 
     def test_reports_describe_the_updated_store(self, spark, tables, contents, earlier):
         stored = earlier.load(contents, RUN_TIME).window_rows()

@@ -25,8 +25,8 @@ def report_of(items):
 
 
 def test_report_of_a_two_class_detector(spark):
-    counts = {("ok", "ok"): 8, ("ok", "bad"): 2, ("bad", "ok"): 1, ("bad", "bad"): 9, (None, "x"): 5}
-    report = report_of(guesses(spark, counts))
+    counts = {("ok", "ok"): 8, ("ok", "bad"): 2, ("bad", "ok"): 1, ("bad", "bad"): 9}
+    report = report_of(guesses(spark, {**counts, (None, "ignored"): 5}))
     assert report.keys() == {"ok", "bad", "macro_avg", "weighted_avg", "accuracy"}
     assert report["bad"] == pytest.approx((9 / 11, 0.9, 6 / 7, 10))
     assert report["accuracy"] == pytest.approx((0.85, 0.85, 0.85, 20))

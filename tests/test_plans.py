@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from spindlewatch.queries import analysis, recordings, signals
-from spindlewatch.storage import materialize, shared_root
+from spindlewatch.storage import Location, materialize, shared_root, working_scope
 from tests.support.frames import plan_of
 
 
@@ -53,6 +53,15 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_its_own_working_tables_only(spark):
+    outer = materialize(spark.range(3))
+    with working_scope():
+        inner_file = Location(spark, materialize(outer).inputFiles()[0])
+        assert inner_file.exists()
+    assert not inner_file.exists()
+    assert outer.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

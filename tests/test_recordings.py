@@ -55,7 +55,7 @@ def contents(tables):
 @pytest.fixture(scope="module")
 def dataset_rows(contents):
     return [
-        {**row, "path": path, "filename": path.split("/")[-1], "label": naive.label(path, "IR|OR|B")}
+        dict(row, path=path, filename=path.split("/")[-1], label=naive.label(path, "IR|OR|B"))
         for path, content in contents.items()
         for row in naive.outcome(path, content)[1]
     ]
@@ -120,7 +120,8 @@ def test_a_folder_tree_is_listed_whole(spark, tmp_path, prefix):
     assert {row.path: row.n_bytes for row in found} == {
         path: len(content) for path, content in TREE.items() if path.endswith(".mat")
     }
-    assert {(row.folder, row.stem) for row in found} >= {("", "top"), ("a b/50%25 {x}", "軸受:1.v2")}
+    places = {(row.folder, row.stem) for row in found}
+    assert places >= {("", "top"), ("a b/50%25 {x}", "軸受:1.v2")}
     assert all(isinstance(row.modified_at, datetime) for row in found)
 
 
@@ -129,7 +130,7 @@ def test_a_folder_tree_gives_the_same_dataset_as_a_table(spark, tmp_path):
     (tmp_path / "gone.mat").symlink_to(tmp_path / "nowhere")
     from_folder = dataset.build_dataset(FolderFiles.scan(spark, root))
     from_table = dataset.build_dataset(file_table(spark, TREE))
-    assert from_folder.windows.count() == 10
+    assert (from_folder.labelled().count(), from_folder.unlabelled().count()) == (10, 0)
     assert_same_rows(from_folder.windows, rows_of(from_table.windows))
     assert from_folder.skipped.collect() == [("zero.mat", "unreadable", "file is empty")]
 
@@ -144,6 +145,18 @@ def test_the_standard_catalogue_tells_what_is_missing(spark):
     assert 98 in missing and not missing & {97, 237}
 
 
+def test_a_catalogue_labels_the_files_it_lists(spark):
+    files = file_table(spark, dict.fromkeys(["a/97.mat", "a/105.mat", "B_1.mat"], recording(1)))
+    windows = dataset.build_dataset(files, catalog=standard_catalog(spark)).windows
+    labels = dict(windows.select("filename", "label").collect())
+    assert labels == {"97.mat": "normal", "105.mat": "fault", "B_1.mat": "fault"}
+
+
+def test_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        FolderFiles.scan(spark, str(tmp_path / "nowhere"))
+
+
 def test_file_outcomes(spark, tables, contents):
     found = rows_of(queries.file_outcomes(spark, tables).drop("outcome", "filename"))
     statuses = [{"path": path, **naive.outcome(path, contents[path])[0]} for path in contents]

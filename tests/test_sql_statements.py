@@ -13,6 +13,7 @@ from spindlewatch.sources.tables import table_path
 from tests.support.frames import assert_same_rows
 
 SORTED_BY = {
+    "class_distribution": ["label"],
     "condition_profile": ["label"],
     "energy_change": ["file_id", "window_index"],
     "fault_share_by_file": ["fault_pct"],

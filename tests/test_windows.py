@@ -11,7 +11,6 @@ from spindlewatch.functions.spectral import feature_matrix
 from spindlewatch.operators import expand
 from spindlewatch.operators.windows import magnitude_spectra, segment, window_features
 from spindlewatch.queries import signals
-from spindlewatch.schemas import FEATURES
 from spindlewatch.settings import WindowSpec
 from tests.support import naive
 from tests.support.encoders import noise

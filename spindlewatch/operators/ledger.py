@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spindlewatch.functions.paths import filename_of
-from spindlewatch.operators.joins import lookup
+from spindlewatch.operators.joins import match_by_filename
 from spindlewatch.operators.sequences import fresh_id
 from spindlewatch.operators.validation import is_valid_entry
 from spindlewatch.schemas import LEDGER, LEDGER_DEFAULTS, LOADED, STATUS_COLUMNS
@@ -97,12 +96,6 @@ def reported_entries(updates: DataFrame, stored_entries: DataFrame) -> DataFrame
     )
 
 
-def match_by_filename(paths: DataFrame, table: DataFrame) -> DataFrame:
-    """Each ``path`` with its ``filename`` and the columns that ``table`` has for that name."""
-    named = paths.select("path", filename_of("path").alias("filename"))
-    return lookup(named, table, "filename", F.xxhash64("path"), "left")
-
-
 def work_list(paths: DataFrame, ledger: DataFrame) -> DataFrame:
     """What an incremental load does with each path: ``new``, ``retry`` or ``skip``."""
     status = F.col("load_status")

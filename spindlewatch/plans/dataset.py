@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spindlewatch.functions.labels import DATASET_MARKERS, label_from_name
 from spindlewatch.functions.paths import filename_of
 from spindlewatch.operators import decoding
-from spindlewatch.operators.ledger import match_by_filename
+from spindlewatch.operators.joins import match_by_filename
 from spindlewatch.operators.windows import above_noise, features_by_setting, unpack_features
 from spindlewatch.plans.inventory import recordings_in
 from spindlewatch.schemas import FAULT, FEATURES, NORMAL, UNKNOWN

@@ -15,7 +15,7 @@ from spindlewatch.functions.labels import label_from_name
 from spindlewatch.functions.paths import filename_of
 from spindlewatch.operators.decoding import describe_files, with_outcome
 from spindlewatch.operators.joins import side_by_side
-from spindlewatch.operators.ledger import match_by_filename, work_list
+from spindlewatch.operators.ledger import work_list
 from spindlewatch.operators.windows import unpack_features
 from spindlewatch.plans.inventory import recordings_in
 from spindlewatch.schemas import FAILED, FEATURES, LOADED
@@ -80,19 +80,13 @@ def ingest_arrivals(
         (F.col("load_status") == LOADED).alias("settled"),
         F.col("source_path").alias("holder"),
     )
-    is_open = ~F.col("settled").eqNullSafe(True)
-    todo = recordings_in(files)
-    contenders = match_by_filename(todo.listing(), holders)
-    todo = todo.among(contenders.where(is_open | (F.col("path") < F.col("holder"))))
-
-    described = _describe(todo, options.spec)
-    comes_later = F.isnull("holder") | (F.col("source_path") > F.col("holder"))
-    verdicts = (
-        _verdicts(described, last_wins=False)
-        .join(holders, "filename", "left")
-        .where((F.col("load_status") == LOADED) | (is_open & comes_later))
+    path, holder, loads = F.col("source_path"), F.col("holder"), F.col("load_status") == LOADED
+    takes_over = F.when(F.col("settled"), loads & (path < holder)).otherwise(
+        loads | holder.isNull() | (path > holder)
     )
-    _stage(store, described, verdicts, options)
+    described = _describe(recordings_in(files), options.spec)
+    verdicts = _verdicts(described, last_wins=False).join(holders, "filename", "left")
+    _stage(store, described, verdicts.where(takes_over), options)
     return store.publish()
 
 

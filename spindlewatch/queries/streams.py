@@ -10,14 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from spindlewatch.plans.ingest import LoadOptions
-from spindlewatch.plans.reports import condition_profile
-from spindlewatch.queries.inputs import (
-    RUN_TIME,
-    copied_store,
-    deployed_detector,
-    empty_store,
-    windows,
-)
+from spindlewatch.queries.inputs import RUN_TIME, copied_store, deployed_detector, empty_store
 from spindlewatch.queries.loads import ledger_with_totals, named_ledger
 from spindlewatch.sources.tables import read_table
 from spindlewatch.storage import new_folder
@@ -68,8 +61,7 @@ def stream_condition_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
         return publish_condition_profile(arrivals, profiles, checkpoint)
 
     _replay_table(spark, sf_dir, "signal_windows", job)
-    latest = latest_batch(spark, profiles)
-    return condition_profile(windows(spark, sf_dir).limit(0)) if latest is None else latest
+    return latest_batch(spark, profiles).orderBy("label")
 
 
 def stream_window_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,4 +97,4 @@ def _appended(
         return append_to(transform(arrivals), output, checkpoint)
 
     _replay_table(spark, sf_dir, table, job)
-    return spark.read.schema(transform(read_table(spark, sf_dir, table)).schema).parquet(output)
+    return spark.read.parquet(output)

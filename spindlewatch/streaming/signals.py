@@ -43,8 +43,7 @@ def live_window_features(samples: DataFrame, spec: WindowSpec = DEFAULT_SPEC) ->
             done = np.unpackbits(np.frombuffer(done_bits, np.uint8), count=len(done)).view(bool)
             signal[np.frombuffer(offsets, np.int32)] = np.frombuffer(amplitudes)
         for parcels in arrivals:
-            for first, values in zip(parcels["first"], map(np.frombuffer, parcels["amplitudes"])):
-                chunks.fill(signal, chunk, first + np.arange(len(values)), values)
+            chunks.fill(signal, chunk, *_unpack_parcels(parcels))
 
         ready = chunks.complete(signal) & ~done
         done |= ready
@@ -102,3 +101,11 @@ def _pack_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "amplitudes": [values[start:end].tobytes() for start, end in pairwise(edges)],
             }
         )
+
+
+def _unpack_parcels(parcels: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and amplitudes of all samples in some parcels."""
+    first, last = parcels["first"].to_numpy(), parcels["last"].to_numpy()
+    lengths = last - first + 1
+    values = np.frombuffer(b"".join(parcels["amplitudes"]))
+    return np.arange(len(values)) + np.repeat(first - (lengths.cumsum() - lengths), lengths), values

@@ -30,7 +30,9 @@ def publish_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
         target.create_table(rows)
 
 
-def latest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
+def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The newest table that ``publish_batch`` has written to ``folder``."""
     newest = Location(spark, folder).last_match("batch=*")
-    return spark.read.parquet(newest.uri) if newest else None
+    if newest is None:
+        raise FileNotFoundError(f"no batch has been published to {folder}")
+    return spark.read.parquet(newest.uri)

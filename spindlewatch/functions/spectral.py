@@ -14,7 +14,7 @@ CREST_EPSILON = 1e-10
 TIE_TOLERANCE = 1e-12
 
 # Overlapping windows are copied out this many samples at a time, to stay in the CPU cache.
-SLAB_SAMPLES = 1 << 16
+SLAB_SAMPLES = 1 << 15
 
 
 def window_numbers(n_samples: int, spec: WindowSpec) -> np.ndarray:

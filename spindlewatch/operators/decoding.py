@@ -1,4 +1,4 @@
-"""Operators over recording files: rows whose ``content`` column holds a MAT file.
+"""Operators over sets of MAT files. Every output row has its file's ``path``.
 
 Each file is decoded and reduced in the task that reads it, so raw samples are never shuffled. A
 bad file becomes a row that says what is wrong with it; it never stops the job.
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from spindlewatch.functions.columns import finite_or_null, windows_between
 from spindlewatch.functions.spectral import feature_matrix, magnitudes
-from spindlewatch.operators.expand import expand_rows
 from spindlewatch.operators.windows import PACKED_FEATURE_FIELDS, unpack_features
 from spindlewatch.schemas import EMPTY_ERROR, FAILED, LOADED, TOO_SHORT_ERROR
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
+from spindlewatch.sources.files import FileSet
 from spindlewatch.sources.matfile import MatFileError, read_variables
 
 # Naming conventions for variables: the drive-end channel, any channel, and metadata.
@@ -40,7 +40,7 @@ class Choice(NamedTuple):
     error: str | None = None
 
 
-def scan_variables(files: DataFrame) -> DataFrame:
+def scan_variables(files: FileSet) -> DataFrame:
     """One row per variable, counted from 1; a file without any gives one row with index 0."""
 
     def variables_of(content: bytes | None) -> Iterator[tuple]:
@@ -57,26 +57,26 @@ def scan_variables(files: DataFrame) -> DataFrame:
         "var_index int, readable boolean, variable_name string, shape array<int>, "
         "numbers array<double>, error string"
     )
-    return expand_rows(files, "content", variables_of, fields)
+    return files.read_with(variables_of, fields)
 
 
-def choose_channels(files: DataFrame) -> DataFrame:
+def choose_channels(files: FileSet) -> DataFrame:
     """One row per file, saying which variable is its signal and why.
 
     The first drive-end variable is taken even if it is empty. Without one, the first variable that
     has elements and is not metadata stands in.
     """
-    return expand_rows(files, "content", lambda content: [_choose(content)[0]], CHOICE_FIELDS)
+    return files.read_with(lambda content: [_choose(content)[0]], CHOICE_FIELDS)
 
 
-def describe_files(files: DataFrame, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
+def describe_files(files: FileSet, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
     """``choose_channels`` with the signal's features, packed as ``unpack_features`` expects."""
 
     def describe(content: bytes | None) -> Iterator[tuple]:
         choice, signal = _choose(content)
         yield *choice, *feature_matrix(signal, spec)
 
-    return expand_rows(files, "content", describe, f"{CHOICE_FIELDS}, {PACKED_FEATURE_FIELDS}")
+    return files.read_with(describe, f"{CHOICE_FIELDS}, {PACKED_FEATURE_FIELDS}")
 
 
 def with_outcome(choices: DataFrame, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
@@ -102,7 +102,7 @@ def with_outcome(choices: DataFrame, spec: WindowSpec = DEFAULT_SPEC) -> DataFra
     )
 
 
-def channel_features(files: DataFrame, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
+def channel_features(files: FileSet, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
     """Window features of every real numeric channel, under its ``variable_name``."""
 
     def describe(content: bytes | None) -> Iterator[tuple]:
@@ -115,10 +115,10 @@ def channel_features(files: DataFrame, spec: WindowSpec = DEFAULT_SPEC) -> DataF
                 yield variable.name, *feature_matrix(variable.numbers(), spec)
 
     fields = f"variable_name string, {PACKED_FEATURE_FIELDS}"
-    return unpack_features(expand_rows(files, "content", describe, fields))
+    return unpack_features(files.read_with(describe, fields))
 
 
-def spectrum_totals(files: DataFrame, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
+def spectrum_totals(files: FileSet, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
     """Per file with all-finite windows: their count and the bin-wise sum of their magnitudes."""
 
     def add_up(content: bytes | None) -> Iterator[tuple]:
@@ -128,10 +128,10 @@ def spectrum_totals(files: DataFrame, spec: WindowSpec = DEFAULT_SPEC) -> DataFr
         if count:
             yield count, totals
 
-    return expand_rows(files, "content", add_up, "n_windows bigint, totals array<double>")
+    return files.read_with(add_up, "n_windows bigint, totals array<double>")
 
 
-def sample_rows(files: DataFrame) -> DataFrame:
+def sample_rows(files: FileSet) -> DataFrame:
     """One row per sample of each file's signal; an amplitude that is not finite is null."""
 
     def pieces(content: bytes | None) -> Iterator[tuple]:
@@ -139,12 +139,11 @@ def sample_rows(files: DataFrame) -> DataFrame:
         for first in range(0, len(signal), PIECE_SAMPLES):
             yield first, signal[first : first + PIECE_SAMPLES]
 
-    carried = files.drop("content").columns
     return (
-        expand_rows(files, "content", pieces, "first bigint, piece array<double>")
-        .select(*carried, "first", F.posexplode("piece").alias("offset", "amplitude"))
+        files.read_with(pieces, "first bigint, piece array<double>")
+        .select("path", "first", F.posexplode("piece").alias("offset", "amplitude"))
         .select(
-            *carried,
+            "path",
             (F.col("first") + F.col("offset")).alias("sample_index"),
             finite_or_null("amplitude"),
         )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from spindlewatch.functions.paths import filename_of
 
-# A key's rows are split into runs of 2**RUN_BITS positions, dealt over at most MAX_SALTS salts.
+# A key's rows are split into runs of 2**RUN_BITS positions, which are dealt over the salts.
 RUN_BITS = 10
-MAX_SALTS = 1 << 16
+SALTS_PER_PARTITION = 8
 
 
 def lookup(
@@ -31,8 +31,9 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if _fits_broadcast(table):
         return rows.join(table, keys, how)
+    n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     run = F.coalesce(F.shiftright(position, RUN_BITS), F.lit(0))
-    salted = rows.withColumn("_salt", F.pmod(run, F.lit(MAX_SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(run, F.lit(n_salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table, keys)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -41,7 +41,7 @@ def build_dataset(
 
     Where ``catalog`` lists a file, its condition overrides the label that the filename suggests.
     """
-    described = materialize(decoding.describe_files(recordings_in(files).contents(), spec))
+    described = materialize(decoding.describe_files(recordings_in(files), spec))
     skipped = decoding.with_outcome(described, spec).where(F.col("n_windows") == 0)
     filename = filename_of("path")
     label = label_from_name(filename, DATASET_MARKERS)
@@ -57,7 +57,7 @@ def build_dataset(
 
 def dataset_summary(files: FileSet, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
     """One row of counts about ``build_dataset``. It needs signal lengths only, not features."""
-    choices = decoding.choose_channels(recordings_in(files).contents())
+    choices = decoding.choose_channels(recordings_in(files))
     outcomes = decoding.with_outcome(choices, spec)
     label = F.col("label")
     window_counts = {
@@ -80,7 +80,7 @@ def dataset_summary(files: FileSet, spec: WindowSpec = DEFAULT_SPEC) -> DataFram
 def export_samples(files: FileSet, output: str) -> DataFrame:
     """Write ``<output>/samples`` and ``<output>/without_samples``; return the former as written."""
     recordings = recordings_in(files)
-    samples = save(decoding.sample_rows(recordings.contents()), f"{output}/samples")
+    samples = save(decoding.sample_rows(recordings), f"{output}/samples")
     first_samples = samples.where(F.col("sample_index") == 0)
     barren = recordings.listing().select("path").join(first_samples, "path", "left_anti")
     barren.write.parquet(f"{output}/without_samples")
@@ -104,7 +104,7 @@ def mean_spectrum_by_fault(
     paths = match_by_filename(recordings.listing(), listed)
     types = materialize(paths.select("path", fault_type.alias("fault_type")))
     return (
-        decoding.spectrum_totals(recordings.contents(), spec)
+        decoding.spectrum_totals(recordings, spec)
         .join(types, "path", "left")
         .select("fault_type", "n_windows", F.posexplode("totals").alias("bin_index", "total"))
         .groupBy("fault_type", "bin_index")

@@ -111,7 +111,7 @@ def run_totals(files: FileSet, before: Snapshot, after: Snapshot) -> DataFrame:
 
 def _describe(recordings: FileSet, spec: WindowSpec) -> DataFrame:
     """Decode each file exactly once, into a row with its outcome and its packed features."""
-    return materialize(with_outcome(describe_files(recordings.contents(), spec), spec))
+    return materialize(with_outcome(describe_files(recordings, spec), spec))
 
 
 def _verdicts(described: DataFrame, last_wins: bool) -> DataFrame:

@@ -34,7 +34,7 @@ def discover(files: FileSet) -> DataFrame:
 def file_outcomes(files: FileSet, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
     """A dry run of the load: each recording's status, reason for failing, windows and label."""
     filename = filename_of("path")
-    return with_outcome(choose_channels(recordings_in(files).contents()), spec).select(
+    return with_outcome(choose_channels(recordings_in(files)), spec).select(
         "path",
         filename.alias("filename"),
         "outcome",

@@ -81,7 +81,7 @@ def contamination_sweep(
 def screen_files(files: FileSet, detector: Detector, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
     """Per recording, bad ones included: how many of its windows look anomalous, and from where."""
     recordings = recordings_in(files)
-    windows = unpack_features(describe_files(recordings.contents(), spec).select("path", *FEATURES))
+    windows = unpack_features(describe_files(recordings, spec).select("path", *FEATURES))
     flagged = F.col("y_pred") == 1
     findings = (
         detector.predict(windows)

@@ -6,6 +6,7 @@ from spindlewatch.operators import decoding
 from spindlewatch.operators.ledger import work_list
 from spindlewatch.plans import dataset, inventory
 from spindlewatch.queries.inputs import catalog, ledger, raw_files
+from spindlewatch.sources.files import FileSet
 from spindlewatch.storage import new_folder
 
 
@@ -26,18 +27,17 @@ def missing_recordings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def incremental_work_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which files the next load would take, retry or skip, going by their names alone."""
-    listing = inventory.recordings_in(raw_files(spark, sf_dir)).listing()
-    return work_list(listing, ledger(spark, sf_dir))
+    return work_list(_recordings(spark, sf_dir).listing(), ledger(spark, sf_dir))
 
 
 def mat_variable_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every variable of every recording, with its shape and values."""
-    return decoding.scan_variables(_contents(spark, sf_dir))
+    return decoding.scan_variables(_recordings(spark, sf_dir))
 
 
 def channel_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The variable that serves as each recording's signal, and how it was found."""
-    return decoding.choose_channels(_contents(spark, sf_dir)).drop("error")
+    return decoding.choose_channels(_recordings(spark, sf_dir)).drop("error")
 
 
 def file_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def dataset_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def all_channel_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Window features of the fan-end and base channels too, not only the drive end."""
-    return decoding.channel_features(_contents(spark, sf_dir))
+    return decoding.channel_features(_recordings(spark, sf_dir))
 
 
 def mean_spectrum_by_fault(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,5 +72,5 @@ def mean_spectrum_by_fault(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dataset.mean_spectrum_by_fault(raw_files(spark, sf_dir), catalog(spark, sf_dir))
 
 
-def _contents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return inventory.recordings_in(raw_files(spark, sf_dir)).contents()
+def _recordings(spark: SparkSession, sf_dir: str) -> FileSet:
+    return inventory.recordings_in(raw_files(spark, sf_dir))

@@ -8,9 +8,10 @@ import math
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import UTC
+from functools import cached_property
 from typing import Self
 
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -21,9 +22,12 @@ from spindlewatch.operators.expand import expand_rows
 from spindlewatch.storage import materialize
 
 # Files are dealt to tasks by size; opening one counts like reading this many more bytes.
-BYTES_PER_TASK = 128 << 20
+BYTES_PER_TASK = 512 << 20
 OPEN_COST_BYTES = 256 << 10
 
+# Turns a file's bytes, or None if it could not be opened, into any number of rows.
+FileReader = Callable[[bytes | None], Iterable[tuple]]
+
 
 @dataclass(frozen=True)
 class FileSet(ABC):
@@ -52,6 +56,10 @@ class FileSet(ABC):
     def contents(self) -> DataFrame:
         """``path`` and ``content``, which is null for a file that could not be opened."""
 
+    @abstractmethod
+    def read_with(self, reader: FileReader, fields: str) -> DataFrame:
+        """``path`` and the ``fields`` of the rows that ``reader`` makes of each file."""
+
 
 @dataclass(frozen=True)
 class TableFiles(FileSet):
@@ -63,6 +71,9 @@ class TableFiles(FileSet):
     def contents(self) -> DataFrame:
         return self.rows.select("path", "content")
 
+    def read_with(self, reader: FileReader, fields: str) -> DataFrame:
+        return expand_rows(self.contents(), "content", reader, fields)
+
 
 @dataclass(frozen=True)
 class FolderFiles(FileSet):
@@ -79,72 +90,70 @@ class FolderFiles(FileSet):
     def scan(cls, spark: SparkSession, root: str) -> Self:
         """List the tree one level at a time, with the folders of a level spread over tasks."""
         root = root if "://" in root else os.path.abspath(root.removeprefix("file:"))
-        system, prefix = _connect(root)
-        if system.get_file_info(prefix).type != FileType.Directory:
+        if not _Tree(root).exists():
             raise FileNotFoundError(f"there is no folder at {root}")
         fields = "path string, n_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
         folders = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
-        found = None
-        while True:
-            level = materialize(
-                expand_rows(folders, "folder", lambda folder: _children(root, folder), fields)
-            )
+        found, n_folders = None, 1
+        while n_folders:
+            tasks = min(n_folders, spark.sparkContext.defaultParallelism)
+            folders = folders.repartition(tasks, "folder")
+            level = materialize(expand_rows(folders, "folder", _Tree(root).children, fields))
             found = level if found is None else found.unionByName(level)
             folders = level.where("is_folder").select(F.col("path").alias("folder"))
             n_folders = folders.count()
-            if not n_folders:
-                return cls(found.where("not is_folder").drop("is_folder"), root)
-            folders = folders.repartition(
-                min(n_folders, spark.sparkContext.defaultParallelism), "folder"
-            )
+        return cls(found.where("not is_folder").drop("is_folder"), root)
 
     def listing(self) -> DataFrame:
         return self.rows
 
     def contents(self) -> DataFrame:
-        root = self.root
+        return self.read_with(lambda content: [(content,)], "content binary")
+
+    def read_with(self, reader: FileReader, fields: str) -> DataFrame:
+        """The bytes go from storage straight to ``reader``, without passing through the JVM."""
+        tree = _Tree(self.root)
         cost = self.rows.agg(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)).first()[0] or 0
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        paths = self.rows.repartition(max(cores, math.ceil(cost / BYTES_PER_TASK)), "path")
-        return expand_rows(
-            paths.select("path", F.col("path").alias("wanted")),
-            "wanted",
-            lambda path: [(_read(root, path),)],
-            "content binary",
-        )
-
-
-_CONNECTIONS: dict[str, tuple[FileSystem, str]] = {}
-
-
-def _connect(root: str) -> tuple[FileSystem, str]:
-    """The root's file system, opened once per task, and the prefix of its paths."""
-    if root not in _CONNECTIONS:
-        if "://" in root:
-            system, base = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
-        else:
-            system, base = LocalFileSystem(), root
-        _CONNECTIONS[root] = system, base.rstrip("/") + "/"
-    return _CONNECTIONS[root]
-
-
-def _children(root: str, folder: str) -> Iterator[tuple]:
-    system, prefix = _connect(root)
-    for entry in system.get_file_info(FileSelector(prefix + folder)):
-        is_folder = entry.type == FileType.Directory
-        # A link to a folder may lead back up the tree.
-        if is_folder and system.type_name == "local" and os.path.islink(entry.path):
-            continue
-        modified_at = entry.mtime and entry.mtime.astimezone(UTC).replace(tzinfo=None)
-        path = f"{folder}/{entry.base_name}" if folder else entry.base_name
-        yield path, entry.size, modified_at, is_folder
-
-
-def _read(root: str, path: str) -> bytes | None:
-    """Other errors are the storage's fault, not the file's, and leave the task to be retried."""
-    system, prefix = _connect(root)
-    try:
-        with system.open_input_file(prefix + path) as file:
-            return file.read()
-    except (FileNotFoundError, PermissionError):
-        return None
+        waves = max(1, math.ceil(cost / BYTES_PER_TASK / cores))
+        paths = self.rows.select("path", F.col("path").alias("wanted"))
+        paths = paths.repartition(waves * cores, "path")
+        return expand_rows(paths, "wanted", lambda path: reader(tree.read(path)), fields)
+
+
+@dataclass
+class _Tree:
+    """Access to a folder tree from inside a task, which connects when it first needs to."""
+
+    root: str
+
+    @cached_property
+    def _connection(self) -> tuple[FileSystem, str]:
+        system, base = LocalFileSystem(), self.root
+        if "://" in self.root:
+            system, base = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.root))
+        return system, base.rstrip("/") + "/"
+
+    def exists(self) -> bool:
+        system, prefix = self._connection
+        return system.get_file_info(prefix).type == FileType.Directory
+
+    def children(self, folder: str) -> Iterator[tuple]:
+        system, prefix = self._connection
+        for entry in system.get_file_info(FileSelector(prefix + folder)):
+            is_folder = entry.type == FileType.Directory
+            # A link to a folder may lead back up the tree.
+            if is_folder and system.type_name == "local" and os.path.islink(entry.path):
+                continue
+            modified_at = entry.mtime and entry.mtime.astimezone(UTC).replace(tzinfo=None)
+            path = f"{folder}/{entry.base_name}" if folder else entry.base_name
+            yield path, entry.size, modified_at, is_folder
+
+    def read(self, path: str) -> bytes | None:
+        """None for a vanished or forbidden file. Other errors fail the task, so it is retried."""
+        system, prefix = self._connection
+        try:
+            with system.open_input_file(prefix + path) as file:
+                return file.read()
+        except (FileNotFoundError, PermissionError):
+            return None

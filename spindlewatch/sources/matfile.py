@@ -40,7 +40,7 @@ class MatFileError(ValueError):
 
 
 class Variable(NamedTuple):
-    """A named array. ``stored`` is in the file's own type and order; None unless real numeric."""
+    """A named array. ``stored`` has the file's own number type; None unless real numeric."""
 
     name: str
     shape: tuple[int, ...]
@@ -50,7 +50,7 @@ class Variable(NamedTuple):
         """The values as unscaled doubles, row by row."""
         if self.stored is None:
             return None
-        return self.stored.reshape(self.shape, order="F").astype(np.float64).ravel()
+        return self.stored.ravel().astype(np.float64)
 
 
 def read_variables(content: bytes | memoryview | None) -> list[Variable]:
@@ -115,7 +115,7 @@ def _variable(body: memoryview, order: str) -> Variable:
         if len(parts) != (2 if flags & COMPLEX_FLAG else 1):
             raise ValueError("a numeric variable has the wrong number of parts")
         if not flags & (COMPLEX_FLAG | LOGICAL_FLAG):
-            stored = parts[0]
+            stored = parts[0].reshape(shape, order="F")
     else:
         _check_nested(payload, order)
     return Variable(bytes(name).decode("latin-1"), shape, stored)

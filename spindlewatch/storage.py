@@ -4,6 +4,7 @@ Everything goes through Hadoop's file system layer, so a location may be any URI
 write to. Nothing here overwrites existing data.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindlewatch.session import concurrently
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SCOPE: ContextVar[list["Location"] | None] = ContextVar("working_scope", default=None)
@@ -92,8 +95,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder under the shared root."""
-    return f"{shared_root(spark).rstrip('/')}/spindlewatch/{purpose}-{unique_token()}"
+    """Name an unused folder under the shared root, for results that are to be kept."""
+    folder = _unused_folder(spark, purpose)
+    log.info("New %s folder: %s", purpose, folder)
+    return folder
 
 
 def save(rows: DataFrame, folder: str) -> DataFrame:
@@ -115,7 +120,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives any executor, lets each reader prune columns, and tells the
     optimizer its true size. It lasts as long as the application or the enclosing ``working_scope``.
     """
-    folder = Location(rows.sparkSession, new_folder(rows.sparkSession, "working"))
+    folder = Location(rows.sparkSession, _unused_folder(rows.sparkSession, "working"))
     written = save(rows, folder.uri)
     made_in_scope = _SCOPE.get()
     if made_in_scope is None:
@@ -136,3 +141,7 @@ def working_scope() -> Iterator[None]:
         _SCOPE.reset(token)
         for folder in made_here:
             folder._fs.delete(folder._path, True)
+
+
+def _unused_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_root(spark).rstrip('/')}/spindlewatch/{purpose}-{unique_token()}"

@@ -66,7 +66,7 @@ def decoded_paths(monkeypatch):
     seen, describe_files = [], ingest_module.describe_files
 
     def recorded(files, spec):
-        seen.extend(row.path for row in files.select("path").collect())
+        seen.extend(row.path for row in files.listing().collect())
         return describe_files(files, spec)
 
     monkeypatch.setattr(ingest_module, "describe_files", recorded)

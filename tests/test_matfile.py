@@ -64,6 +64,12 @@ def test_unreadable_files_are_named_as_such(content):
         read_variables(content)
 
 
+def test_an_empty_array_of_absurd_shape_counts_as_damage():
+    modest, absurd = (struct.pack("<4i", 0, side, side, side) for side in (3, 2**31 - 1))
+    with pytest.raises(MatFileError):
+        read_variables(mat_file({"x": np.empty((0, 3, 3, 3))}).replace(modest, absurd))
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_a_cut_anywhere_inside_a_variable_is_noticed(compress):
     content = mat_file({"rig": {"a": np.arange(3.0), "b": "text"}}, compress=compress)

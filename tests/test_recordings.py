@@ -81,7 +81,7 @@ def test_label_rules(spark):
 def test_channel_choices_and_outcomes(spark):
     made = {name: mat_file(variables) for name, (variables, _) in CHOICES.items()}
     made["cut later"] = mat_file({"DE_time": GOOD, "rpm": 1.0})[:-4]
-    found = decoding.with_outcome(decoding.choose_channels(file_table(spark, made).contents()))
+    found = decoding.with_outcome(decoding.choose_channels(file_table(spark, made)))
     rows = found.select("path", "chosen_by", "variable_name", "n_samples", "outcome").collect()
     assert {row[0]: row[1:] for row in rows} == {
         **{name: expected for name, (_, expected) in CHOICES.items()},
@@ -92,7 +92,7 @@ def test_channel_choices_and_outcomes(spark):
 def test_variable_scan_gives_every_file_a_row(spark):
     variables = {"m": np.array([[1.0, np.nan], [3.0, 4.0]]), "e": NOTHING, "t": "abc"}
     files = file_table(spark, {"a": mat_file(variables), "b": mat_file({}), "c": None})
-    found = decoding.scan_variables(files.contents())
+    found = decoding.scan_variables(files)
     expected = [
         ("a", 1, True, "m", [2, 2], [1.0, np.nan, 3.0, 4.0], None),
         ("a", 2, True, "e", [0, 0], [], None),

@@ -29,7 +29,7 @@ def is_finite(value: Column | str) -> Column:
 
 def finite_or_null(name: str) -> Column:
     """The column under its own name, with NaN and infinities turned into null."""
-    return F.when(F.abs(name) < math.inf, F.col(name)).alias(name)
+    return F.expr(f"if(abs(`{name}`) < double('inf'), `{name}`, null)").alias(name)
 
 
 def has_all_features() -> Column:

@@ -6,12 +6,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindlewatch.functions.columns import position_bit
 from spindlewatch.functions.paths import filename_of
 
 # A key's rows are split into runs of 2**RUN_BITS positions, which are dealt over the salts.
 RUN_BITS = 10
 SALTS_PER_PARTITION = 8
 
+# A sieve has at most this many rows of two integers, however many keys it stands for.
+SIEVE_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame,
@@ -38,6 +42,21 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique ``key`` is listed, for rows that are costly to shuffle.
+
+    A list beyond the broadcast limit is first condensed into a bitmap of fixed size. That sieve
+    discards most unlisted rows where they are read, and only the rest meet the list itself.
+    """
+    if not _fits_broadcast(listed):
+        slot = F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS * 64))
+        word, bit = F.shiftright(slot, 6), position_bit(slot)
+        sieve = listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        rows = rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(listed, key, "left_semi")
+
+
 def match_by_filename(paths: DataFrame, table: DataFrame) -> DataFrame:
     """Each ``path`` with its ``filename`` and the columns that ``table`` has for that name."""
     named = paths.select("path", filename_of("path").alias("filename"))

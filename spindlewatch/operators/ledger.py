@@ -20,15 +20,9 @@ ENTRY = f"{LEDGER}, {ORIGIN}"
 
 def with_defaults(entries: DataFrame) -> DataFrame:
     """All columns of a stored entry. Defaults fill omitted columns, but do not replace nulls."""
-    given = set(entries.columns)
-    return entries.select(
-        *(
-            (F.col(field.name) if field.name in given else F.lit(LEDGER_DEFAULTS.get(field.name)))
-            .cast(field.dataType.simpleString())
-            .alias(field.name)
-            for field in StructType.fromDDL(ENTRY)
-        )
-    )
+    omitted = LEDGER_DEFAULTS.keys() - set(entries.columns)
+    filled = entries.withColumns({name: F.lit(LEDGER_DEFAULTS[name]) for name in omitted})
+    return filled.to(StructType.fromDDL(ENTRY))
 
 
 def upserted(entries: DataFrame, ledger: DataFrame, last_file_id: int, now: Column) -> DataFrame:

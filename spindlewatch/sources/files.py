@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.operators.expand import expand_rows
+from spindlewatch.operators.joins import keep_listed
 from spindlewatch.storage import materialize
 
 # Files are dealt to tasks by size; opening one counts like reading this many more bytes.
@@ -40,13 +41,9 @@ class FileSet(ABC):
         return replace(self, rows=self.rows.where(condition))
 
     def among(self, paths: DataFrame) -> Self:
-        """The files whose ``path`` is listed.
-
-        The list is written out first. Spark then knows its size and, when it is small enough to
-        broadcast, leaves a table's contents where they are.
-        """
+        """The files whose ``path`` is listed. The list is written first, so its size is known."""
         wanted = materialize(paths.select("path"))
-        return replace(self, rows=self.rows.join(wanted, "path", "left_semi"))
+        return replace(self, rows=keep_listed(self.rows, wanted, "path"))
 
     @abstractmethod
     def listing(self) -> DataFrame:

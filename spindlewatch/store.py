@@ -174,6 +174,8 @@ class Store:
         base = self.snapshot()
         now = time_literal(run_time)
         change = replace(base.manifest, version=base.manifest.version + 1, journal=None)
+        if self._version_file(change.version, "staged").exists():
+            raise FileExistsError(f"{self.root} has a staged change; publish that first")
         ledger = base.ledger()
         if entries is not None:
             entries = upserted(entries, ledger, change.last_file_id, now)

@@ -56,3 +56,13 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, tmp_path, mon
     assert latest_batch(spark, output).collect() == [("fault", 3, 1.5, None, None)]
     history = spark.read.parquet(output).select("batch", "n_windows")
     assert sorted(history.collect()) == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_a_backlog_can_be_worked_off_in_small_batches(spark, tmp_path):
+    for label in ("fault", "normal"):
+        arrive(spark, tmp_path, [{"label": label}] * 16)
+    live = stream_table(spark, str(tmp_path / "inbox"), "signal_windows", max_bytes_per_batch=1)
+    output = str(tmp_path / "output")
+    catch_up(reports.publish_condition_profile(live, output, str(tmp_path / "checkpoint")))
+    assert len(list((tmp_path / "output").glob("batch=*"))) > 1
+    assert [row.n_windows for row in latest_batch(spark, output).collect()] == [16, 16]

@@ -43,9 +43,10 @@ def patch_layer(units: DataFrame) -> Backbone:
 
 
 def onnx_network(spark: SparkSession, model_path: str) -> Backbone:
-    """A pretrained ONNX network that takes a batch of channels-first pictures as 32-bit floats.
+    """A pretrained ONNX network that takes channels-first pictures as 32-bit floats from 0 to 1.
 
-    Its first output, flattened, is the feature vector. Executors need ``onnxruntime``.
+    Its batch size must be free or 1. Its first output, flattened, is the feature vector. Executors
+    need ``onnxruntime``.
     """
     model_file = spark.read.format("binaryFile").load(model_path)
     model = model_file.where(F.col("length") <= MAX_MODEL_BYTES).select("content").first()
@@ -59,11 +60,14 @@ def onnx_network(spark: SparkSession, model_path: str) -> Backbone:
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(shared.value, options)
+        inlet = session.get_inputs()[0]
+        one_at_a_time = inlet.shape[:1] == [1]
 
         def respond(pictures: np.ndarray) -> np.ndarray:
-            batch = pictures.transpose(0, 3, 1, 2).astype(np.float32)
-            outputs = session.run(None, {session.get_inputs()[0].name: batch})
-            return outputs[0].reshape(len(pictures), -1)
+            values = pictures.transpose(0, 3, 1, 2).astype(np.float32)
+            batches = values[:, None] if one_at_a_time else [values]
+            outputs = [session.run(None, {inlet.name: batch})[0] for batch in batches]
+            return np.concatenate(outputs).reshape(len(pictures), -1)
 
         return respond
 

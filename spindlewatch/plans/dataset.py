@@ -26,7 +26,7 @@ class Dataset:
     skipped: DataFrame
 
     def labelled(self) -> DataFrame:
-        """The windows whose condition is known, on which a model can be trained and verdicts."""
+        """The windows whose condition is known, on which a model can be trained and tested."""
         return self.windows.where(F.col("label") != UNKNOWN)
 
     def unlabelled(self) -> DataFrame:

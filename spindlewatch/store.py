@@ -222,8 +222,8 @@ class Store:
         manifest = replace(
             current.manifest, version=version, ledger=[ledger], windows=[windows], replaced=[]
         )
-        self._save(manifest, "json")
-        return replace(current, manifest=manifest)
+        self._save(manifest, "staged")
+        return self.publish()
 
     @working_scope()
     def _add_windows(

@@ -2,7 +2,7 @@
 
 import struct
 import zlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -64,17 +64,23 @@ def jpeg(spark: SparkSession, pixels: np.ndarray) -> bytes:
     return bytes(output.toByteArray())
 
 
-def mean_colour_network() -> bytes:
+def mean_colour_network(input_shape: Sequence[int] = ()) -> bytes:
     """An ONNX model with a single GlobalAveragePool node, as protocol buffer bytes."""
 
+    def varint(value: int) -> bytes:
+        return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
+
     def field(number: int, value: int | bytes) -> bytes:
         if isinstance(value, int):
-            return bytes([number << 3, value])
-        return bytes([number << 3 | 2, len(value)]) + value
+            return varint(number << 3) + varint(value)
+        return varint(number << 3 | 2) + varint(len(value)) + value
+
+    def floats(name: bytes, shape: Sequence[int] = ()) -> bytes:
+        sides = b"".join(field(1, field(1, side)) for side in shape)
+        return field(1, name) + field(2, field(1, field(1, 1) + (sides and field(2, sides))))
 
-    float_tensor = field(2, field(1, field(1, 1)))
     node = field(1, b"x") + field(2, b"y") + field(4, b"GlobalAveragePool")
-    ends = field(11, field(1, b"x") + float_tensor) + field(12, field(1, b"y") + float_tensor)
+    ends = field(11, floats(b"x", input_shape)) + field(12, floats(b"y"))
     return field(1, 7) + field(7, field(1, node) + field(2, b"g") + ends) + field(8, field(2, 13))
 
 

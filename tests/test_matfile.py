@@ -64,6 +64,21 @@ def test_unreadable_files_are_named_as_such(content):
         read_variables(content)
 
 
+def test_logical_arrays_and_objects_do_not_spoil_a_file():
+    as_bytes = mat_file({"ok": np.ones(3, np.uint8)})
+    logical = as_bytes.replace(struct.pack("<II", 9, 0), struct.pack("<II", 0x209, 0))
+    date_object = bytes.fromhex(
+        "0e000000 30000000"
+        "06000000 08000000 11000000 00000000"
+        "01000400 7768656e"
+        "01000400 4d434f53"
+        "01000000 08000000 64617465 74696d65"
+    )
+    read = read_variables(logical + date_object + mat_file({"x": 2.0})[len(HEADER) :])
+    assert [variable.name for variable in read] == ["ok", "when", "x"]
+    assert [variable.numbers() for variable in read] == [None, None, 2.0]
+
+
 def test_an_empty_array_of_absurd_shape_counts_as_damage():
     modest, absurd = (struct.pack("<4i", 0, side, side, side) for side in (3, 2**31 - 1))
     with pytest.raises(MatFileError):

@@ -111,6 +111,17 @@ def test_the_frozen_layer_averages_its_patches(spark, tables):
         assert vectors[row.path] == pytest.approx(np.mean(responses, axis=0))
 
 
+@pytest.mark.parametrize("input_shape", [(), (1, 3, 128, 128)])
+def test_an_onnx_backbone_with_a_free_or_fixed_batch(spark, tmp_path, input_shape):
+    (tmp_path / "mean.onnx").write_bytes(mean_colour_network(input_shape))
+    backbone = onnx_network(spark, str(tmp_path / "mean.onnx"))
+    colours = {f"d/train/c/{i}.png": np.array([i, 255 - i, 7], np.uint8) for i in range(150)}
+    files = file_table(spark, {path: png(rgb.reshape(1, 1, 3)) for path, rgb in colours.items()})
+    vectors = dict(pictures.frozen_features(files, backbone).select("path", "features").collect())
+    for path, rgb in colours.items():
+        assert vectors[path] == pytest.approx(rgb / 255, abs=1e-3)
+
+
 def test_training_from_a_folder_writes_all_results(spark, tmp_path, mean_colour):
     odd = {"set/test/unseen/1.png": png(RGBA), "set/train/red/bad.png": b"", "stray.png": png(RGBA)}
     files = FolderFiles.scan(spark, write_tree(tmp_path / "photos", colour_patches() | odd))

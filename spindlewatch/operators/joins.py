@@ -42,21 +42,40 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, listed: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, where they are read, into those that may be listed and those that are not.
+
+    The list is condensed into a bitmap of fixed size, which is broadcast. The longer the list, the
+    more unlisted rows slip into the first part.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_WORDS * 64))
+    word, bit = F.shiftright(slot, 6), position_bit(slot)
+    sieve = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose unique ``key`` is listed, for rows that are costly to shuffle.
 
-    A list beyond the broadcast limit is first condensed into a bitmap of fixed size. That sieve
-    discards most unlisted rows where they are read, and only the rest meet the list itself.
+    Beyond the broadcast limit the rows are sifted first, and only the rest meet the list itself.
     """
     if not _fits_broadcast(listed):
-        slot = F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS * 64))
-        word, bit = F.shiftright(slot, 6), position_bit(slot)
-        sieve = listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        rows = rows.join(F.broadcast(sieve), passes, "left_semi")
+        rows, _ = sift(rows, listed, key)
     return rows.join(listed, key, "left_semi")
 
 
+def attach(rows: DataFrame, notes: DataFrame, *keys: str) -> DataFrame:
+    """Left-join ``notes``, one per key, to rows that are cheap to scan but costly to shuffle.
+
+    Beyond the broadcast limit the rows are sifted first, so most without a note stay in place.
+    """
+    if _fits_broadcast(notes):
+        return rows.join(notes, list(keys), "left")
+    noted, plain = sift(rows, notes, *keys)
+    return noted.join(notes, list(keys), "left").unionByName(plain, allowMissingColumns=True)
+
+
 def match_by_filename(paths: DataFrame, table: DataFrame) -> DataFrame:
     """Each ``path`` with its ``filename`` and the columns that ``table`` has for that name."""
     named = paths.select("path", filename_of("path").alias("filename"))

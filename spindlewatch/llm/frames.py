@@ -34,6 +34,11 @@ def with_row_key(docs: DataFrame, *columns: str, identity: Sequence[str] = ("tex
     )
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even if ``body`` uses it for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a shared working table and release the shuffle files that led to it."""
     settings = rows.sparkSession.conf
@@ -65,6 +70,20 @@ def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> B
                 yield batch.slice(start, stop - start)
 
 
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Re-cut batches that are sorted by an integer ``key``, so that no key is divided."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        last_group = np.searchsorted(keys, keys[-1])
+        if last_group or (pending and pending[0][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*pending, batch.slice(0, last_group)])
+            pending = []
+        pending.append(batch.slice(last_group))
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: StructType | str
 ) -> DataFrame:

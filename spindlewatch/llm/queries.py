@@ -4,29 +4,125 @@ The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic),
 (item_id, text) and ``embeddings`` (vec_id, embedding). Long outputs are reported as SHA-256 digests.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.decontamination import find_contamination
 from spindlewatch.llm.line_dedup import LineIndex
+from spindlewatch.llm.lm_scoring import Vocabulary, fit_language_model, score_texts
 from spindlewatch.llm.mixing import Mix, mix_sources, repeating_weights
+from spindlewatch.llm.near_dedup import CirculantMinHash, near_duplicate_groups
+from spindlewatch.llm.secret_scan import SHAPES, attacker_words, scan_secrets
+from spindlewatch.llm.suffix_dedup import remove_repeats
+from spindlewatch.llm.surrogates import replace_personal_data
+from spindlewatch.llm.top_k import quantized, top_k_search
+from spindlewatch.llm.toxicity import TOXIC_FROM, ToxicityModel
 from spindlewatch.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
+SURROGATE_KEY_SETTING = "spark.spindlewatch.surrogates.secret"
+
 
 def read(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, table))
 
 
+def held_out(folds: int) -> Column:
+    """Marks one of ``folds`` parts of the documents, from which no model learns."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0).alias("held_out")
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """150% of the corpus's words, with sources weighted 3, 1, 2 in turn and read at most twice."""
     return mix_sources(docs, repeating_weights(3, 1, 2), volume=1.5, max_epochs=2)
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has not seen the labels of a fifth of the documents."""
+    return ToxicityModel.fit(docs, labels.where(~held_out(5)))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's target."""
     return standard_mix(read(spark, sf_dir)).usage()
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under models trained on nine tenths of the corpus."""
+    keep = ("doc_id", "held_out")
+    docs = read(spark, sf_dir).select("doc_id", "text", held_out(10))
+    vocabulary = Vocabulary.count(docs.where("not held_out"))
+    encoded = vocabulary.encode(docs, keep)
+    model = fit_language_model(encoded.where("not held_out"), vocabulary)
+    train_tokens = F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens")
+    scored = score_texts(encoded, vocabulary, model, keep)
+    return scored.select(*keep, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds secrets: those with a known shape, and all ``spans``."""
+    docs = read(spark, sf_dir)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(docs, attacker_words(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
+        _sha256(listed(of_kind(*SHAPES)), "base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        F.array_max("findings.log10_guesses").alias("max_log10_guesses"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out of training."""
+    docs = read(spark, sf_dir)
+    scored = toxicity_model(docs, read(spark, sf_dir, "labels")).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(5), "score", predicted)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    table = read(spark, sf_dir, "embeddings")
+    vectors = table.select("vec_id", quantized("embedding").alias("vector"))
+    return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity on three-word shingles."""
+    minhash = CirculantMinHash(shingle_words=3, threshold=0.85)
+    return near_duplicate_groups(read(spark, sf_dir), minhash)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice."""
+    return remove_repeats(read(spark, sf_dir), min_length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256(F.col("kept"), "kept_sha256"),
+    )
+
+
+def personal_data_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data, keyed by ``SURROGATE_KEY_SETTING``."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "")
+    if not key:
+        log.warning("%s is not set, so anyone can recompute the surrogates", SURROGATE_KEY_SETTING)
+    replaced = replace_personal_data(read(spark, sf_dir), key.encode())
+    return replaced.withColumn("n_surrogates", F.size("surrogates").cast("long"))
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document when shared lines stay only in their first document."""
     docs = read(spark, sf_dir)

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spindlewatch.llm.frames import annotate
 from spindlewatch.llm.guessing import cheapest_guess
@@ -75,9 +76,14 @@ class Finding(NamedTuple):
     patterns: list[str]
 
 
-def attacker_words(docs: DataFrame, n_words: int = 50_000) -> list[str]:
-    """Common passwords, followed by the ``n_words`` most frequent words of all ``docs``."""
-    frequent = most_frequent(word_counts(docs, LETTER_OR_DIGIT), n_words)["word"].to_pylist()
+def attacker_words(docs: DataFrame, n_words: int = 50_000, min_count: int = 3) -> list[str]:
+    """Common passwords, followed by the ``n_words`` most frequent words of all ``docs``.
+
+    Rare words and those with digits are left out, since they may be the secrets themselves.
+    """
+    plain = (F.col("n") >= min_count) & ~F.col("word").cast("string").rlike("[0-9]")
+    counts = word_counts(docs, LETTER_OR_DIGIT).where(plain)
+    frequent = most_frequent(counts, n_words)["word"].to_pylist()
     return [*COMMON_PASSWORDS, *(word.decode(errors="replace").lower() for word in frequent)]
 
 

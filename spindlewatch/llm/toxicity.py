@@ -50,6 +50,7 @@ class Training:
     toxic_per_step: int = 4
     rate: float = 0.02
     embedding_rate: float = 0.1
+    label_noise: float = 0.02
     seed: int = 0
 
     def __post_init__(self):
@@ -225,7 +226,7 @@ def _train(texts: _Texts, labels: np.ndarray, counts: _PartCounts, plan: Trainin
         offsets = offsets_of([*map(len, tokens)])
         windows, row = _windows(numbered, offsets, len(evidence), plan.window, plan.stride)
         worst = np.lexsort((_logits(reading, windows), row))[np.cumsum(np.bincount(row)) - 1]
-        errors = sigmoid(reading.logits(windows[:, worst])) - labels[batch].astype(np.float32)
+        errors = _loss_slopes(sigmoid(reading.logits(windows[:, worst])), labels[batch], plan)
         gradients, d_inputs = reading.gradients(errors / len(batch))
         pace = 1 - step / plan.n_steps
         optimizer.step(gradients, plan.rate * pace)
@@ -233,6 +234,15 @@ def _train(texts: _Texts, labels: np.ndarray, counts: _PartCounts, plan: Trainin
     return weights
 
 
+def _loss_slopes(scores: np.ndarray, labels: np.ndarray, plan: Training) -> np.ndarray:
+    """The log loss's slope by logit if a share of the labels is wrong.
+
+    Without that allowance, a few harmless texts labelled toxic teach the network to chase noise.
+    """
+    agreement = np.where(labels, 1 - plan.label_noise, plan.label_noise).astype(np.float32)
+    return scores - scores * agreement / (scores * agreement + (1 - scores) * (1 - agreement))
+
+
 def _training_sample(docs: DataFrame, labels: DataFrame, plan: Training) -> pa.Table:
     """``text`` and ``toxic`` of the labelled documents that come first by a hash of their id."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))

@@ -29,7 +29,8 @@ NUMBER_TYPES = {
     13: "u8",
 }
 MATRIX, COMPRESSED = 14, 15
-TEXT_TYPES = (16, 17, 18)
+UTF8, UTF16, UTF32 = 16, 17, 18
+CELL_CLASS, STRUCT_CLASS, OBJECT_CLASS, TEXT_CLASS = 1, 2, 3, 4
 NUMERIC_CLASSES = range(6, 16)
 OPAQUE_CLASS = 17
 LOGICAL_FLAG, COMPLEX_FLAG = 0x200, 0x800
@@ -66,7 +67,7 @@ def read_variables(content: bytes | memoryview | None) -> list[Variable]:
         raise MatFileError(f"unsupported MAT version {version:#06x}; save the file with -v7")
     try:
         return [_variable(body, order) for body in _arrays(data[HEADER_BYTES:], order)]
-    except (ValueError, struct.error, zlib.error) as error:
+    except (ValueError, RecursionError, struct.error, zlib.error) as error:
         raise MatFileError(f"damaged MAT file: {error}") from error
 
 
@@ -92,11 +93,22 @@ def _arrays(data: memoryview, order: str, inflated: bool = False) -> Iterator[me
         if kind == MATRIX:
             yield body
         elif kind == COMPRESSED and not inflated:
-            yield from _arrays(memoryview(zlib.decompress(body)), order, inflated=True)
+            yield from _arrays(_inflate(body, order), order, inflated=True)
         else:
             raise ValueError(f"expected a variable, found element type {kind}")
 
 
+def _inflate(packed: memoryview, order: str) -> memoryview:
+    """Inflate a variable's tag first, and then no more than the size that the tag declares."""
+    _, size = struct.unpack(order + "II", zlib.decompressobj().decompress(packed, 8))
+    declared = 8 + size + -size % 8
+    stream = zlib.decompressobj()
+    data = stream.decompress(packed, declared + 1)
+    if len(data) > declared or not stream.eof:
+        raise ValueError("a compressed variable does not have its declared size")
+    return memoryview(data)
+
+
 def _variable(body: memoryview, order: str) -> Variable:
     (_, flag_bytes), (_, dimensions), (_, name), *payload = _elements(body, order)
     flags, _ = struct.unpack(order + "II", flag_bytes)
@@ -117,7 +129,7 @@ def _variable(body: memoryview, order: str) -> Variable:
         if not flags & (COMPLEX_FLAG | LOGICAL_FLAG):
             stored = parts[0].reshape(shape, order="F")
     else:
-        _check_nested(payload, order)
+        _check_contents(array_class, math.prod(shape), payload, order)
     return Variable(bytes(name).decode("latin-1"), shape, stored)
 
 
@@ -130,10 +142,30 @@ def _numbers(kind: int, body: memoryview, order: str, count: int) -> np.ndarray:
     return values
 
 
-def _check_nested(pending: list[tuple[int, memoryview]], order: str) -> None:
-    while pending:
-        kind, body = pending.pop()
-        if kind == MATRIX:
-            pending.extend(_elements(body, order))
-        elif kind not in NUMBER_TYPES and kind not in TEXT_TYPES:
-            raise ValueError(f"unknown element type {kind}")
+def _check_contents(
+    array_class: int, count: int, payload: list[tuple[int, memoryview]], order: str
+) -> None:
+    """Check that an array which is not decoded has ``count`` values, all whole."""
+    # An empty array may be stored as a bare tag.
+    nested = [body and _variable(body, order) for kind, body in payload if kind == MATRIX]
+    lengths = [_lengths(kind, body) for kind, body in payload if kind != MATRIX]
+    if array_class == TEXT_CLASS:
+        whole = count in (lengths[0] if lengths else {0})
+    elif array_class in (STRUCT_CLASS, OBJECT_CLASS):
+        *_, name_size, names = (body for kind, body in payload if kind != MATRIX)
+        whole = len(nested) * struct.unpack(order + "i", name_size)[0] == count * len(names)
+    else:
+        whole = array_class != CELL_CLASS or len(nested) == count
+    if not whole:
+        raise ValueError("a variable's values do not match its shape")
+
+
+def _lengths(kind: int, body: memoryview) -> set[float]:
+    """How many values an element holds. Writers count text in characters, code units or bytes."""
+    if kind == UTF8:
+        text = str(body, "utf-8", "replace")
+        return {len(text), len(text.encode("utf-16-le")) / 2, len(body)}
+    unit = (NUMBER_TYPES | {UTF16: "u2", UTF32: "u4"}).get(kind)
+    if unit is None:
+        raise ValueError(f"unknown element type {kind}")
+    return {len(body) / np.dtype(unit).itemsize}

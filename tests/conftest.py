@@ -25,13 +25,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def tables() -> str:
     """The folder of the medium-sized sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
     """Tables with enough rows for statements about accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture
@@ -41,3 +41,9 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(setting, "-1")
     yield
     spark.conf.unset(setting)
+
+
+def _sample_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

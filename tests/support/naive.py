@@ -10,7 +10,7 @@ import numpy as np
 
 from spindlewatch.schemas import FEATURES, STATUS_COLUMNS
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
-from spindlewatch.sources.matfile import MatFileError, read_variables
+from tests.support.plain_mat import DAMAGE, read_plainly
 
 # Stands for the error text of an unreadable file, whose wording is free.
 ANY_ERROR = "unreadable"
@@ -51,11 +51,12 @@ def uploaded_windows(samples: Iterable[dict], spec: WindowSpec = DEFAULT_SPEC) -
 def signal_of(content: bytes | None) -> Sequence | None:
     """A file's signal; None if the file or the chosen variable cannot be read as numbers."""
     try:
-        variables = read_variables(content)
-    except MatFileError:
+        variables = read_plainly(content)
+    except DAMAGE:
         return None
-    usable = [v for v in variables if "DE_time" in v.name or (all(v.shape) and v.name[:2] != "__")]
-    return min(usable, key=lambda v: "DE_time" not in v.name).numbers() if usable else []
+    named = [values for name, _, values in variables if "DE_time" in name]
+    others = [values for name, shape, values in variables if all(shape) and name[:2] != "__"]
+    return [*named, *others, []][0]
 
 
 def recordings(raw_files: Iterable[dict]) -> dict[str, bytes | None]:

@@ -1,6 +1,8 @@
 """Decoding single MAT files. All files, damaged ones included, are made up for these tests."""
 
 import struct
+import tracemalloc
+import zlib
 
 import numpy as np
 import pytest
@@ -105,3 +107,23 @@ def test_damage_never_raises_another_error(changes):
         return
     for variable in variables:
         variable.numbers()
+
+
+@pytest.mark.parametrize(
+    ("value", "shape"), [("abc", (1, 3)), ({"a": np.ones((1, 3))}, (1, 3)), ({"a": "abc"}, (1, 1))]
+)
+def test_a_wrong_shape_of_text_or_in_a_struct_is_damage(value, shape):
+    content = mat_file({"x": value})
+    assert read_variables(content)
+    with pytest.raises(MatFileError, match="shape"):
+        read_variables(content.replace(struct.pack("<ii", *shape), struct.pack("<ii", 1, 50)))
+
+
+def test_no_more_is_inflated_than_a_variable_declares():
+    bomb = zlib.compress(mat_file({"x": 1.0})[len(HEADER) :] + bytes(50 << 20))
+    tracemalloc.start()
+    with pytest.raises(MatFileError, match="declared size"):
+        read_variables(HEADER + struct.pack("<II", 15, len(bomb)) + bomb)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1 << 20

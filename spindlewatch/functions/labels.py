@@ -15,11 +15,16 @@ DATASET_MARKERS = ("IR", "OR", "B")
 
 
 def label_from_name(filename: Column | str, markers: Sequence[str] = STORE_MARKERS) -> Column:
-    """``fault`` if the upper-cased stem holds a marker and does not start with ``NORMAL``.
+    """``label_from_text`` for a filename without its suffix."""
+    return label_from_text(stem_of(filename), markers)
+
+
+def label_from_text(name: Column | str, markers: Sequence[str] = STORE_MARKERS) -> Column:
+    """``fault`` if the upper-cased name holds a marker and does not start with ``NORMAL``.
 
     Markers match inside words, and a purely numeric name is always ``normal``. Where a catalogue
     exists, it is the better source of labels.
     """
-    stem = F.upper(stem_of(filename))
-    marked = any_of(stem.contains(marker) for marker in markers)
-    return F.when(marked & ~stem.startswith("NORMAL"), FAULT).otherwise(NORMAL)
+    text = F.upper(name)
+    marked = any_of(text.contains(marker) for marker in markers)
+    return F.when(marked & ~text.startswith("NORMAL"), FAULT).otherwise(NORMAL)

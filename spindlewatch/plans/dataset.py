@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.labels import DATASET_MARKERS, label_from_name
+from spindlewatch.functions.labels import DATASET_MARKERS, label_from_name, label_from_text
 from spindlewatch.functions.paths import filename_of
 from spindlewatch.operators import decoding
 from spindlewatch.operators.joins import match_by_filename
@@ -118,7 +118,7 @@ def mean_spectrum_by_fault(
 
 def compare_window_settings(recordings: DataFrame, specs: Sequence[WindowSpec]) -> DataFrame:
     """Per setting and label: how many windows decoded recordings give, and their mean features."""
-    labelled = recordings.select(label_from_name("filename").alias("label"), "samples")
+    labelled = recordings.select(label_from_text("filename").alias("label"), "samples")
     return (
         features_by_setting(labelled, specs)
         .groupBy("window_size", "stride", "label")

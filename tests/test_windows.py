@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from spindlewatch.functions.spectral import feature_matrix
 from spindlewatch.operators import expand
 from spindlewatch.operators.windows import magnitude_spectra, segment, window_features
+from spindlewatch.plans.dataset import compare_window_settings
 from spindlewatch.queries import signals
 from spindlewatch.settings import WindowSpec
 from tests.support import naive
@@ -130,3 +131,8 @@ def test_window_setting_sweep(spark, tables):
                     summary[f"avg_{name}"] = sum(known) / len(known) if known else None
                 expected.append(summary)
     assert_same_rows(signals.window_setting_sweep(spark, tables), expected)
+
+
+def test_the_sweep_labels_by_the_whole_filename(spark):
+    table = recordings(spark, **{"pump_0.007_INNER": np.zeros(2048)})
+    assert compare_window_settings(table, [WindowSpec()]).first().label == "fault"

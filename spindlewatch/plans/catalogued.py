@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spindlewatch.functions.labels import DATASET_MARKERS, STORE_MARKERS, label_from_name
 from spindlewatch.operators.joins import lookup
+from spindlewatch.storage import materialize
 
 FAULT_TYPE = ("machine_condition", "fault_location", "fault_diameter_in")
 
@@ -34,7 +35,8 @@ def compare_label_rules(catalog: DataFrame) -> DataFrame:
 
 def relabel_windows(windows: DataFrame, ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every window with the catalogue's label, or its own where the file is not listed."""
-    listed = catalog_by_file(ledger, catalog)
+    # The optimizer overrates an uncomputed join; written out, the list is joined by its true size.
+    listed = materialize(catalog_by_file(ledger, catalog))
     return lookup(windows, listed, "file_id", "window_index", "left").select(
         "window_id",
         "file_id",

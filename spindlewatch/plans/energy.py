@@ -48,9 +48,22 @@ def high_energy_windows(
 def high_energy_normal_windows(
     windows: DataFrame, ledger: DataFrame, fraction: float = HIGH_FRACTION, limit: int = 20
 ) -> DataFrame:
-    """The most energetic of ``high_energy_windows``: candidates for faults labelled normal."""
-    high = high_energy_windows(windows, ledger, fraction).drop("threshold")
-    return high.orderBy(F.desc(ENERGY), "window_id").limit(limit)
+    """The most energetic of ``high_energy_windows``: candidates for faults labelled normal.
+
+    The percentile itself is not needed. An energy exceeds it if the energies below it reach past
+    the percentile's rank, and one pass counts those for the few highest.
+    """
+    energy = F.col(ENERGY)
+    normal = windows.where((F.col("label") == NORMAL) & energy.isNotNull())
+    top = [row[0] for row in normal.select(energy).orderBy(energy.desc()).take(limit)] or [0.0]
+    n, below_top = normal.agg(F.count("*"), F.count_if(energy < top[-1])).first()
+    below = {value: n - place for place, value in enumerate(top, start=1)} | {top[-1]: below_top}
+    least = min((value for value in top if below[value] > fraction * (n - 1)), default=None)
+    ranking = [energy.desc(), "window_id"]
+    high = normal.where(energy >= F.lit(least)).orderBy(ranking).limit(limit)
+    named = ledger.select("file_id", "filename").join(F.broadcast(high), "file_id")
+    ranked = named.orderBy(ranking).limit(limit)
+    return ranked.select("window_id", "filename", "window_index", energy)
 
 
 def high_energy_runs(windows: DataFrame, fraction: float = HIGH_FRACTION) -> DataFrame:

@@ -39,6 +39,12 @@ def test_the_threshold_reaches_the_scan_and_top_windows_need_no_sort(spark, tabl
     assert "NestedLoop" not in plan
 
 
+def test_relabelling_scans_the_windows_once_and_leaves_them_in_place(spark, large_tables):
+    plan = plan_of(analysis.catalog_relabel_windows(spark, large_tables))
+    assert len(re.findall("ReadSchema: .*label", plan)) == 1 and plan.count("FileScan") == 2
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_one_range_shuffle_serves_lag_and_order(spark, tables):
     assert plan_of(analysis.energy_change(spark, tables)).count("rangepartitioning") == 1
 

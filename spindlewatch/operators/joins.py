@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spindlewatch.functions.columns import position_bit
 from spindlewatch.functions.paths import filename_of
+from spindlewatch.storage import estimated_bytes
 
 # A key's rows are split into runs of 2**RUN_BITS positions, which are dealt over the salts.
 RUN_BITS = 10
@@ -90,5 +91,4 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
 
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -78,12 +78,15 @@ def merge_runs(
     return spans
 
 
-def fresh_id(above: int, spread: Sequence[Column | str], order: Sequence[str]) -> Column:
+def fresh_id(
+    above: int, spread: Sequence[Column | str], order: Sequence[str], count: Column | int = 1
+) -> Column:
     """Unique ids greater than ``above``, without a global sort. The ids have gaps.
 
     Rows are hashed to a lane by ``spread`` and numbered there by ``order``, which must be unique.
-    An id depends on the set of rows alone, so a retried task gives the same ones.
+    A row owns ``count`` ids, ``ID_LANES`` apart, and gets the first. An id depends on the set of
+    rows alone, so a retried task gives the same ones.
     """
     lane = F.pmod(F.xxhash64(*spread), F.lit(ID_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*order)).cast("long") - 1
-    return place * ID_LANES + lane + (above + 1)
+    so_far = Window.partitionBy(lane).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (F.sum(F.lit(count)).over(so_far) - count) * ID_LANES + lane + (above + 1)

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from spindlewatch.functions.columns import any_of, position_bit
 from spindlewatch.operators.joins import lookup, side_by_side
-from spindlewatch.schemas import CONDITIONS, STATUSES
+from spindlewatch.schemas import ALLOWED_VALUES, CONDITIONS, REQUIRED_COLUMNS, UNIQUE_KEYS
 
-# Ledger columns that need a value, each with the values it is limited to, if any.
+# What an entry has to bring along, each with the values it is limited to, if any.
 LEDGER_RULES = {
-    "filename": None,
-    "machine_condition": CONDITIONS,
-    "sampling_rate_hz": None,
-    "n_windows": None,
-    "n_skipped": None,
-    "load_status": STATUSES,
+    name: ALLOWED_VALUES.get(name)
+    for name in REQUIRED_COLUMNS["source_files"]
+    if name not in ("file_id", "created_at")
 }
 
 
@@ -70,6 +67,7 @@ def staged_violations(staged: DataFrame, ledger: DataFrame) -> DataFrame:
 def check_deliveries(windows: DataFrame, ledger: DataFrame, batch: str | None = None) -> DataFrame:
     """Per file, or per file and ``batch``: its ``file_id``, ``n_rows`` and ``broken_rules``.
 
+    Indexes run from ``first_index`` to ``last_index``.
     The rules are those of ``staged_violations``. Repeated indexes are found with bitmaps, so the
     check takes one scan and shuffles one row per 64 windows.
     """
@@ -81,9 +79,19 @@ def check_deliveries(windows: DataFrame, ledger: DataFrame, batch: str | None =
     )
     deliveries = (
         windows.groupBy(*keys, F.shiftright(index, 6))
-        .agg(F.count("*").alias("n_rows"), *(test.alias(rule) for rule, test in faults.items()))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min(index).alias("first_index"),
+            F.max(index).alias("last_index"),
+            *(test.alias(rule) for rule, test in faults.items()),
+        )
         .groupBy(*keys)
-        .agg(F.sum("n_rows").alias("n_rows"), *(F.bool_or(rule).alias(rule) for rule in faults))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.min("first_index").alias("first_index"),
+            F.max("last_index").alias("last_index"),
+            *(F.bool_or(rule).alias(rule) for rule in faults),
+        )
     )
     ids = ledger.select("filename", "file_id")
     if batch:
@@ -92,30 +100,37 @@ def check_deliveries(windows: DataFrame, ledger: DataFrame, batch: str | None =
         deliveries = deliveries.join(ids, "filename", "left")
     broken = {rule: F.col(rule) for rule in faults}
     broken["unknown_file"] = F.isnotnull("filename") & F.isnull("file_id")
-    return deliveries.select(*keys, "file_id", "n_rows", _names_where(broken).alias("broken_rules"))
+    return deliveries.withColumn("broken_rules", _names_where(broken)).drop(*faults)
 
 
 def integrity_audit(ledger: DataFrame, windows: DataFrame) -> DataFrame:
-    """One row per constraint of the two tables, with the number of its violations."""
-
-    def count(name: str, offenders: DataFrame) -> DataFrame:
-        return offenders.agg(F.count("*").alias(name))
-
-    def lacks(*names: str) -> Column:
-        return any_of(F.isnull(name) for name in names)
-
-    incomplete = lacks("window_id", "file_id", "window_index", "label", "created_at")
-    orphans = windows.select("file_id").distinct().join(ledger, "file_id", "left_anti")
-    counts = side_by_side(
-        count("ledger_values", ledger.where(~is_valid_entry() | lacks("file_id", "created_at"))),
-        count("unique_file_id", repeated_keys(ledger, ["file_id"])),
-        count("unique_filename", repeated_keys(ledger, ["filename"])),
-        count("window_values", windows.where(incomplete | ~F.col("label").isin(*CONDITIONS))),
-        count("unique_window_id", repeated_keys(windows, ["window_id"])),
-        count("unique_window_index", repeated_keys(windows, ["file_id", "window_index"])),
-        count("file_in_ledger", orphans),
-    )
-    return counts.unpivot([], counts.columns, "constraint_name", "n_violations")
+    """One row per ``table_name`` and ``constraint_name``, with the number of rows that break it.
+
+    All rows that share a key count. As in SQL, a null breaks only its column's ``required`` rule.
+    """
+    n = F.col("count")
+
+    def total(name: str, groups: DataFrame) -> DataFrame:
+        return groups.agg(F.coalesce(F.sum(n), F.lit(0)).alias(name))
+
+    def audit(table: str, rows: DataFrame, *more: DataFrame) -> DataFrame:
+        required = REQUIRED_COLUMNS[table]
+        tests = {f"{name}_required": F.isnull(name) for name in required} | {
+            f"{name}_allowed": ~F.col(name).isin(*ALLOWED_VALUES[name])
+            for name in required
+            if name in ALLOWED_VALUES
+        }
+        repeats = (
+            total(f"{'_'.join(key)}_unique", rows[key].dropna().groupBy(*key).count().where(n > 1))
+            for key in UNIQUE_KEYS[table]
+        )
+        values = rows.agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
+        counts = side_by_side(values, *repeats, *more).withColumn("table_name", F.lit(table))
+        return counts.unpivot("table_name", None, "constraint_name", "n_violations")
+
+    per_file = windows.groupBy("file_id").count().dropna()
+    orphans = total("file_id_in_ledger", per_file.join(ledger, "file_id", "left_anti"))
+    return audit("source_files", ledger).union(audit("signal_windows", windows, orphans))
 
 
 def _breaks_ledger_rule(name: str) -> Column:

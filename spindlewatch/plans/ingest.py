@@ -1,4 +1,4 @@
-"""Load recordings into the store.
+"""Load recordings into the store, or into a relational database with the same two tables.
 
 The store knows a file by its filename alone. Where several paths share one, a load gives the result
 of handling them one by one in path order, though all are decoded in parallel.
@@ -16,14 +16,17 @@ from spindlewatch.functions.paths import filename_of
 from spindlewatch.operators.decoding import describe_files, with_outcome
 from spindlewatch.operators.joins import side_by_side
 from spindlewatch.operators.ledger import work_list
-from spindlewatch.operators.windows import unpack_features
 from spindlewatch.plans.inventory import recordings_in
 from spindlewatch.schemas import FAILED, FEATURES, LOADED
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
+from spindlewatch.sources.database import Database
 from spindlewatch.sources.files import FileSet
 from spindlewatch.storage import materialize, working_scope
 from spindlewatch.store import Snapshot, Store
 
+Target = Store | Database
+State = Snapshot | Database
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -38,8 +41,8 @@ DEFAULT_OPTIONS = LoadOptions()
 
 
 def ingest(
-    files: FileSet, store: Store, options: LoadOptions = DEFAULT_OPTIONS, full_reload: bool = False
-) -> Snapshot:
+    files: FileSet, store: Target, options: LoadOptions = DEFAULT_OPTIONS, full_reload: bool = False
+) -> State:
     """Load new, pending and failed recordings, or all of them, and return the resulting state.
 
     A bad file is recorded as failed and keeps the windows of its last good load. Ledger entries
@@ -51,7 +54,7 @@ def ingest(
 
 @working_scope()
 def stage_load(
-    files: FileSet, store: Store, options: LoadOptions = DEFAULT_OPTIONS, full_reload: bool = False
+    files: FileSet, store: Target, options: LoadOptions = DEFAULT_OPTIONS, full_reload: bool = False
 ) -> None:
     """The first half of ``ingest``: everything up to writing the windows, but not the ledger.
 
@@ -90,10 +93,10 @@ def ingest_arrivals(
     return store.publish()
 
 
-def run_totals(files: FileSet, before: Snapshot, after: Snapshot) -> DataFrame:
+def run_totals(files: FileSet, last_id_before: int, after: State) -> DataFrame:
     """One row: the recordings found, the state of the store, and the windows that a run added."""
     status = F.col("load_status")
-    is_new = F.col("window_id") > before.manifest.last_window_id
+    is_new = F.col("window_id") > last_id_before
     return side_by_side(
         recordings_in(files).listing().agg(F.count("*").alias("files_found")),
         after.ledger().agg(
@@ -127,7 +130,7 @@ def _verdicts(described: DataFrame, last_wins: bool) -> DataFrame:
     )
 
 
-def _stage(store: Store, described: DataFrame, verdicts: DataFrame, options: LoadOptions) -> None:
+def _stage(store: Target, described: DataFrame, verdicts: DataFrame, options: LoadOptions) -> None:
     run_time = options.run_time or datetime.now(UTC)
     condition = label_from_name("filename")
     if options.catalog is not None:
@@ -146,5 +149,5 @@ def _stage(store: Store, described: DataFrame, verdicts: DataFrame, options: Loa
     suppliers = entries.select(
         F.col("supplier").alias("path"), "filename", F.col("machine_condition").alias("label")
     )
-    windows = unpack_features(described.select("path", *FEATURES).join(suppliers, "path"))
+    windows = described.select("path", *FEATURES).join(suppliers, "path").drop("path")
     store.stage(entries, windows, run_time)

@@ -1,12 +1,14 @@
 """Queries that create, load, change, check or export a store."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlewatch import cli
 from spindlewatch.operators import validation
 from spindlewatch.operators.joins import lookup
 from spindlewatch.plans import upkeep
-from spindlewatch.plans.ingest import LoadOptions, ingest, stage_load
+from spindlewatch.plans.ingest import LoadOptions, State, ingest, stage_load
 from spindlewatch.plans.reports import write_standard_reports
 from spindlewatch.queries.inputs import (
     RUN_TIME,
@@ -21,7 +23,9 @@ from spindlewatch.schemas import FEATURES
 from spindlewatch.sources.database import Database, embedded_database_url
 from spindlewatch.sources.tables import read_table, table_path
 from spindlewatch.storage import new_folder
-from spindlewatch.store import Snapshot, Store
+from spindlewatch.store import Store
+
+log = logging.getLogger(__name__)
 
 OPTIONS = LoadOptions(run_time=RUN_TIME)
 DATABASE_SETTING = "spark.spindlewatch.database.url"
@@ -59,7 +63,7 @@ def ingest_full_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def store_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All windows after a full reload and the rewrite that leaves the superseded ones behind."""
+    """All windows after a full reload and the rewrite that clusters them by file."""
     store = copied_store(spark, sf_dir)
     ingest(raw_files(spark, sf_dir), store, OPTIONS, full_reload=True)
     return named_windows(store.compact())
@@ -122,8 +126,18 @@ def ledger_window_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def store_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Violations per constraint, to be checked before tables are adopted as a store."""
-    return validation.integrity_audit(ledger(spark, sf_dir), windows(spark, sf_dir))
+    """Offending rows per constraint in a restored copy, before it is adopted as a store."""
+    restored = (read_table(spark, sf_dir, name) for name in ("restored_files", "restored_windows"))
+    return validation.integrity_audit(*restored)
+
+
+def ingest_to_database(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
+    """The ledger of a relational database after ``database_export`` and an incremental load."""
+    database = _filled_database(spark, sf_dir, url)
+    locations = ["--data-table", table_path(sf_dir, "raw_files"), "--db-url", database.url]
+    totals = cli.run(spark, ["ingest", *locations, "--run-time", RUN_TIME.isoformat()])
+    log.info("Totals of the load: %s", totals.first())
+    return ledger_with_totals(database)
 
 
 def database_export(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
@@ -132,29 +146,33 @@ def database_export(spark: SparkSession, sf_dir: str, url: str | None = None) ->
     The database is that at ``url`` or ``spark.spindlewatch.database.url``. Without either it is an
     embedded one, which works in local mode only.
     """
-    url = url or spark.conf.get(DATABASE_SETTING, None) or embedded_database_url(spark)
-    database = Database(spark, url)
-    database.export_store(ledger(spark, sf_dir), windows(spark, sf_dir))
-    names = database.read("source_files", "file_id").select("file_id", "filename")
-    exported = database.read("signal_windows", "window_id")
+    database = _filled_database(spark, sf_dir, url)
+    names, exported = database.ledger().select("file_id", "filename"), database.windows()
     return lookup(exported, names, "file_id", "window_index", "left").select(
         "window_id", "file_id", "filename", "window_index", *FEATURES, "label", "created_at"
     )
 
 
-def named_ledger(state: Snapshot) -> DataFrame:
+def named_ledger(state: State) -> DataFrame:
     """The ledger with the filename first."""
     entries = state.ledger()
     return entries.select("filename", *entries.drop("filename").columns)
 
 
-def ledger_with_totals(state: Snapshot) -> DataFrame:
+def ledger_with_totals(state: State) -> DataFrame:
     return upkeep.with_stored_totals(named_ledger(state), state.windows())
 
 
-def named_windows(state: Snapshot) -> DataFrame:
+def named_windows(state: State) -> DataFrame:
     """The windows with their file's name and load status."""
     names = state.ledger().select("file_id", "filename", "load_status")
     return lookup(state.windows(), names, "file_id", "window_index", "left").select(
         "filename", "window_index", "window_id", "file_id", "load_status", *FEATURES, "label"
     )
+
+
+def _filled_database(spark: SparkSession, sf_dir: str, url: str | None) -> Database:
+    url = url or spark.conf.get(DATABASE_SETTING, None) or embedded_database_url(spark)
+    database = Database(spark, url)
+    database.export_store(ledger(spark, sf_dir), windows(spark, sf_dir))
+    return database

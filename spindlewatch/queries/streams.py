@@ -1,7 +1,6 @@
 """Queries that replay a table through a streaming job and return the job's final output.
 
-The table arrives in several deliveries, in no particular order. The job is stopped after each and
-resumes from its checkpoint.
+The table arrives in several batches, in no particular order; see ``streaming.replay``.
 """
 
 from collections.abc import Callable
@@ -12,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from spindlewatch.plans.ingest import LoadOptions
 from spindlewatch.queries.inputs import RUN_TIME, copied_store, deployed_detector, empty_store
 from spindlewatch.queries.loads import ledger_with_totals, named_ledger
-from spindlewatch.sources.tables import read_table
 from spindlewatch.storage import new_folder
 from spindlewatch.streaming.loads import follow_reports, load_continuously
 from spindlewatch.streaming.replay import replay
@@ -84,8 +82,8 @@ def _replay_table(
     spark: SparkSession, sf_dir: str, table: str, job: Callable[[DataFrame, str], DataStreamWriter]
 ) -> None:
     folder = new_folder(spark, "stream")
-    rows, checkpoint = read_table(spark, sf_dir, table), f"{folder}/checkpoint"
-    replay(rows, table, DELIVERY_UNITS[table], lambda live: job(live, checkpoint), folder)
+    checkpoint = f"{folder}/checkpoint"
+    replay(spark, sf_dir, table, DELIVERY_UNITS[table], lambda live: job(live, checkpoint), folder)
 
 
 def _appended(

@@ -57,6 +57,17 @@ WINDOWS = (
     "label string, created_at timestamp_ntz"
 )
 
+# The constraints of the two tables. Besides, each window's file_id must be in the ledger.
+REQUIRED_COLUMNS = {
+    "source_files": ("file_id", "filename", *STATUS_COLUMNS[:-1], "created_at"),
+    "signal_windows": ("window_id", "file_id", "window_index", "label", "created_at"),
+}
+UNIQUE_KEYS = {
+    "source_files": (("file_id",), ("filename",)),
+    "signal_windows": (("window_id",), ("file_id", "window_index")),
+}
+ALLOWED_VALUES = {"machine_condition": CONDITIONS, "load_status": STATUSES, "label": CONDITIONS}
+
 FOREST_NODES = "tree_index int, slot int, feature string, split_value double, n_rows int"
 
 TABLES = {
@@ -67,6 +78,8 @@ TABLES = {
     ),
     "source_files": LEDGER,
     "signal_windows": WINDOWS,
+    "restored_files": f"row_id bigint, {LEDGER}",
+    "restored_windows": f"row_id bigint, {WINDOWS}",
     "ledger_updates": (
         f"update_id bigint, filename string, {STATUS_FIELDS}, reported_at timestamp_ntz"
     ),

@@ -6,6 +6,7 @@ before it touches their bytes.
 
 import math
 import os
+import posixpath
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
@@ -14,18 +15,20 @@ from datetime import UTC
 from functools import cached_property
 from typing import Self
 
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.operators.expand import expand_rows
 from spindlewatch.operators.joins import keep_listed
-from spindlewatch.storage import materialize
+from spindlewatch.storage import Location, materialize
 
 # Files are dealt to tasks by size; opening one counts like reading this many more bytes.
 BYTES_PER_TASK = 512 << 20
 OPEN_COST_BYTES = 256 << 10
 
+ENTRY = "path string, n_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
+
 # Turns a file's bytes, or None if it could not be opened, into any number of rows.
 FileReader = Callable[[bytes | None], Iterable[tuple]]
 
@@ -41,9 +44,8 @@ class FileSet(ABC):
         return replace(self, rows=self.rows.where(condition))
 
     def among(self, paths: DataFrame) -> Self:
-        """The files whose ``path`` is listed. The list is written first, so its size is known."""
-        wanted = materialize(paths.select("path"))
-        return replace(self, rows=keep_listed(self.rows, wanted, "path"))
+        """The files whose ``path`` is listed."""
+        return replace(self, rows=materialize(self.rows.join(paths, "path", "left_semi")))
 
     @abstractmethod
     def listing(self) -> DataFrame:
@@ -62,6 +64,21 @@ class FileSet(ABC):
 class TableFiles(FileSet):
     """Files held in a table with ``path`` and ``content`` columns."""
 
+    def among(self, paths: DataFrame) -> Self:
+        """A scan of the paths alone tells which Parquet files have to be opened for content."""
+        wanted, rows = materialize(paths.select("path")), self.rows
+        if len(rows.inputFiles()) > 1:
+            holder = F.col("_metadata.file_path")
+            found = rows.select("path", holder).join(wanted, "path", "left_semi").drop("path")
+            rows = rows.where(holder.isin([uri for (uri,) in found.distinct().collect()]))
+        return replace(self, rows=keep_listed(rows, wanted, "path"))
+
+    def under(self, folder: str) -> Self:
+        """The files in one top-level folder, with paths relative to it."""
+        inside = self.rows.where(F.col("path").startswith(f"{folder}/"))
+        relative = F.substr("path", F.lit(len(folder) + 2))
+        return replace(self, rows=inside.withColumn("path", relative))
+
     def listing(self) -> DataFrame:
         return self.rows.withColumn("n_bytes", F.length("content").cast("long")).drop("content")
 
@@ -85,21 +102,27 @@ class FolderFiles(FileSet):
 
     @classmethod
     def scan(cls, spark: SparkSession, root: str) -> Self:
-        """List the tree one level at a time, with the folders of a level spread over tasks."""
-        root = root if "://" in root else os.path.abspath(root.removeprefix("file:"))
-        if not _Tree(root).exists():
-            raise FileNotFoundError(f"there is no folder at {root}")
-        fields = "path string, n_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
+        """List the tree one level at a time, with the folders of a level spread over tasks.
+
+        A mounted folder's names are streamed, and all tasks share in fetching sizes and times.
+        """
+        tree = _Tree(re.sub("^file:/+", "/", Location(spark, root).qualified()))
+        tree.check_root()
+        cores = spark.sparkContext.defaultParallelism
         folders = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
         found, n_folders = None, 1
         while n_folders:
-            tasks = min(n_folders, spark.sparkContext.defaultParallelism)
-            folders = folders.repartition(tasks, "folder")
-            level = materialize(expand_rows(folders, "folder", _Tree(root).children, fields))
+            folders = folders.repartition(min(n_folders, cores), "folder")
+            if tree.is_mounted:
+                names = expand_rows(folders, "folder", tree.names, "name string")
+                level = expand_rows(names.repartition(cores, "name"), "name", tree.describe, ENTRY)
+            else:
+                level = expand_rows(folders, "folder", tree.children, ENTRY)
+            level = materialize(level)
             found = level if found is None else found.unionByName(level)
             folders = level.where("is_folder").select(F.col("path").alias("folder"))
             n_folders = folders.count()
-        return cls(found.where("not is_folder").drop("is_folder"), root)
+        return cls(found.where("not is_folder").drop("is_folder"), tree.root)
 
     def listing(self) -> DataFrame:
         return self.rows
@@ -124,33 +147,53 @@ class _Tree:
 
     root: str
 
+    @property
+    def is_mounted(self) -> bool:
+        return "://" not in self.root
+
     @cached_property
     def _connection(self) -> tuple[FileSystem, str]:
         system, base = LocalFileSystem(), self.root
-        if "://" in self.root:
+        if not self.is_mounted:
             system, base = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.root))
         return system, base.rstrip("/") + "/"
 
-    def exists(self) -> bool:
+    def check_root(self) -> None:
         system, prefix = self._connection
-        return system.get_file_info(prefix).type == FileType.Directory
+        if system.get_file_info(prefix).type != FileType.Directory:
+            raise FileNotFoundError(f"there is no folder at {self.root}")
+
+    def names(self, folder: str) -> Iterator[tuple[str]]:
+        with os.scandir(os.path.join(self.root, folder)) as entries:
+            for entry in entries:
+                # A link to a folder may lead back up the tree.
+                if not (entry.is_symlink() and entry.is_dir()):
+                    yield (posixpath.join(folder, entry.name),)
+
+    def describe(self, path: str) -> list[tuple]:
+        system, prefix = self._connection
+        info = system.get_file_info(prefix + path)
+        if info.type == FileType.NotFound:
+            self.check_root()
+        return [_entry(path, info)]
 
     def children(self, folder: str) -> Iterator[tuple]:
+        """Remote stores give sizes and times along with the names."""
         system, prefix = self._connection
-        for entry in system.get_file_info(FileSelector(prefix + folder)):
-            is_folder = entry.type == FileType.Directory
-            # A link to a folder may lead back up the tree.
-            if is_folder and system.type_name == "local" and os.path.islink(entry.path):
-                continue
-            modified_at = entry.mtime and entry.mtime.astimezone(UTC).replace(tzinfo=None)
-            path = f"{folder}/{entry.base_name}" if folder else entry.base_name
-            yield path, entry.size, modified_at, is_folder
+        for info in system.get_file_info(FileSelector(prefix + folder)):
+            yield _entry(posixpath.join(folder, info.base_name), info)
 
     def read(self, path: str) -> bytes | None:
-        """None for a vanished or forbidden file. Other errors fail the task, so it is retried."""
+        """None for a vanished or forbidden file. A lost root or any other error fails the task."""
         system, prefix = self._connection
         try:
             with system.open_input_file(prefix + path) as file:
                 return file.read()
         except (FileNotFoundError, PermissionError):
+            self.check_root()
             return None
+
+
+def _entry(path: str, info: FileInfo) -> tuple:
+    modified_at = info.mtime and info.mtime.astimezone(UTC).replace(tzinfo=None)
+    return path, info.size, modified_at, info.type == FileType.Directory

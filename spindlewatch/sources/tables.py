@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from spindlewatch.schemas import TABLES
 
+MAX_BATCH_BYTES = 16 << 30
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -21,10 +23,8 @@ def no_rows(spark: SparkSession, fields: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, inbox: str, name: str, max_bytes_per_batch: int | None = None
+    spark: SparkSession, inbox: str, name: str, max_bytes_per_batch: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Read the Parquet files that arrive under ``inbox`` as a stream of that table's rows."""
     reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(inbox)
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)

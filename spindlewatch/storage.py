@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from spindlewatch.session import concurrently
 
@@ -38,6 +38,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute URI; a plain path lies on Spark's default file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def last_match(self, pattern: str) -> "Location | None":
         """The child with the highest name that fits a glob pattern."""
         matches = self._fs.globStatus((self / pattern)._path)
@@ -58,15 +62,15 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft._move_to(self)
+        draft.move_to(self)
 
     def create_table(self, rows: DataFrame) -> None:
         """Make a new Parquet folder that appears only once all its rows are written."""
         draft = self._draft()
         rows.write.parquet(draft.uri)
-        draft._move_to(self)
+        draft.move_to(self)
 
-    def _move_to(self, target: "Location") -> None:
+    def move_to(self, target: "Location") -> None:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():
             raise FileExistsError(target.uri)
@@ -101,6 +105,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size; for a plain scan, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as written."""
     rows.write.parquet(folder)
@@ -130,6 +139,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
+def materialize_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """``materialize`` the rows, and take aggregates of them on the way instead of in another job.
+
+    A retried task may be seen twice, so extremes and tests for zero are exact, but sums are not.
+    """
+    seen, names = Observation(), [f"total_{index}" for index in range(len(totals))]
+    written = materialize(rows.observe(seen, *(t.alias(name) for t, name in zip(totals, names))))
+    return written, [seen.get[name] for name in names]
+
+
 @contextmanager
 def working_scope() -> Iterator[None]:
     """Remove the working tables made inside the block, so a long-running job piles none up."""

@@ -2,12 +2,12 @@
 
     <root>/source_files/<part>/     ledger entries; a filename's newest entry counts
     <root>/signal_windows/<part>/   windows
-    <root>/replaced/<part>/         files whose older windows no longer count
     <root>/journal/<part>/          ledger entries of a change, written ahead of its windows
     <root>/versions/<n>.json        the parts that make up version n
 
-A change adds parts in proportion to its own size and takes effect when its version file appears.
-Readers therefore see both tables before the change or both after it, wherever a writer stops.
+A change adds parts and takes effect when its version file appears. Readers therefore see both
+tables before the change or both after it, wherever a writer stops. Parquet files with replaced
+windows are copied without them and no longer listed, so reading the windows is a plain scan.
 Nothing is overwritten or deleted. There is one writer at a time; a second one fails.
 """
 
@@ -22,29 +22,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spindlewatch.functions.columns import finite_or_null, time_literal
+from spindlewatch.functions.columns import time_literal
+from spindlewatch.operators.admission import Admitted, admit_windows, check_entries
 from spindlewatch.operators.joins import lookup
 from spindlewatch.operators.ledger import ENTRY, upserted, with_defaults
-from spindlewatch.operators.sequences import BLOCK_BITS, fresh_id
-from spindlewatch.operators.validation import check_deliveries, is_valid_entry
-from spindlewatch.schemas import FEATURES, LEDGER, WINDOWS
+from spindlewatch.schemas import LEDGER, WINDOWS
 from spindlewatch.session import concurrently
 from spindlewatch.sources.tables import no_rows
-from spindlewatch.storage import Location, materialize, save, unique_token, working_scope
+from spindlewatch.storage import Location, save, unique_token, working_scope
 
 # When the ledger has this many parts, the next change writes it whole.
 MAX_LEDGER_PARTS = 16
 
-INCOMING_COLUMNS = ("filename", "window_index", *FEATURES, "label")
-
-
-class ConstraintError(ValueError):
-    """A change breaks the store's constraints and was not applied."""
-
-    def __init__(self, what: str, offenders: DataFrame):
-        examples = [row.asDict() for row in offenders.take(5)]
-        super().__init__(f"invalid {what}, such as {examples}")
-
 
 @dataclass(frozen=True)
 class Manifest:
@@ -53,7 +42,6 @@ class Manifest:
     version: int = 0
     ledger: Sequence[str] = ()
     windows: Sequence[str] = ()
-    replaced: Sequence[str] = ()
     journal: str | None = None
     last_file_id: int = 0
     last_window_id: int = 0
@@ -86,17 +74,10 @@ class Snapshot:
 
     def windows(self) -> DataFrame:
         """Every file's newest windows."""
-        windows = self.read(self.manifest.windows, WINDOWS)
-        if self.manifest.replaced:
-            cutoffs = (
-                self.read(self.manifest.replaced, "file_id bigint")
-                .groupBy("file_id")
-                .agg(F.max("version").alias("cutoff"))
-            )
-            windows = lookup(windows, cutoffs, "file_id", "window_index", "left").where(
-                "cutoff is null or version >= cutoff"
-            )
-        return windows.select(*StructType.fromDDL(WINDOWS).names)
+        return self.read(self.manifest.windows, WINDOWS).drop("version")
+
+    def last_window_id(self) -> int:
+        return self.manifest.last_window_id
 
     def register_views(self) -> None:
         """Offer the tables to ``spark.sql`` as ``source_files`` and ``signal_windows``."""
@@ -119,7 +100,7 @@ class Store:
 
     def create(self, ledger: DataFrame | None = None, windows: DataFrame | None = None) -> Self:
         """Create both tables, empty or as copies of existing ones, unless the store exists."""
-        if self._versions.last_match("*.json"):
+        if self._version_file(0, "json").exists():
             return self
         ledger = no_rows(self.spark, LEDGER) if ledger is None else ledger
         windows = no_rows(self.spark, WINDOWS) if windows is None else windows
@@ -143,11 +124,16 @@ class Store:
         return self
 
     def snapshot(self) -> Snapshot:
-        """The newest published version."""
-        newest = self._versions.last_match("*.json")
-        if newest is None:
+        """The newest published version. Versions have no gaps, so it is found without listing."""
+        newest, step = -1, 1
+        while step:
+            if self._version_file(newest + step, "json").exists():
+                newest, step = newest + step, 2 * step
+            else:
+                step //= 2
+        if newest < 0:
             raise FileNotFoundError(f"there is no store at {self.root}")
-        return self._load(newest)
+        return self._load(self._version_file(newest, "json"))
 
     def commit(
         self,
@@ -167,9 +153,9 @@ class Store:
     ) -> None:
         """Check a change and write its windows, leaving the ledger to ``publish``.
 
-        ``entries`` are merged into the ledger by filename. ``windows``, with the
-        ``INCOMING_COLUMNS``, replace all windows of their files. Those files must be in
-        ``entries`` or, if there are no entries, in the ledger.
+        ``entries`` are merged into the ledger by filename. ``windows``, as ``admit_windows`` takes
+        them, replace all windows of their files. Those files must be in ``entries`` or, if there
+        are no entries, in the ledger.
         """
         base = self.snapshot()
         now = time_literal(run_time)
@@ -180,11 +166,12 @@ class Store:
         if entries is not None:
             entries = upserted(entries, ledger, change.last_file_id, now)
             journal, ledger = self._write("journal", change.version, entries)
-            last_file_id = max(change.last_file_id, _check_entries(ledger))
+            last_file_id = max(change.last_file_id, check_entries(ledger))
             change = replace(change, journal=journal, last_file_id=last_file_id)
         if windows is not None:
-            windows = windows.select(*INCOMING_COLUMNS, now.alias("created_at"))
-            change = self._add_windows(change, windows, ledger, base.manifest.last_file_id)
+            with working_scope():
+                admitted = admit_windows(windows, ledger, change.last_window_id, now)
+                change = self._add_windows(base, change, admitted)
         self._save(change, "staged")
 
     def publish(self) -> Snapshot:
@@ -209,55 +196,37 @@ class Store:
         return replace(current, manifest=change)
 
     def compact(self) -> Snapshot:
-        """Rewrite each table as one part without superseded rows, clustered by file.
+        """Rewrite each table as one part, clustered by file, as after many small loads.
 
-        Reads are plain scans again afterwards. Parts that the new version does not list can be
-        archived once no reader uses an older one.
+        What the new version does not list can be archived once no reader uses an older one.
         """
         current = self.publish()
         version = current.manifest.version + 1
         in_order = current.windows().orderBy("file_id", "window_index")
         windows, _ = self._write("signal_windows", version, in_order)
         ledger, _ = self._write("source_files", version, current.entries().orderBy("filename"))
-        manifest = replace(
-            current.manifest, version=version, ledger=[ledger], windows=[windows], replaced=[]
-        )
+        manifest = replace(current.manifest, version=version, ledger=[ledger], windows=[windows])
         self._save(manifest, "staged")
         return self.publish()
 
-    @working_scope()
-    def _add_windows(
-        self, change: Manifest, windows: DataFrame, ledger: DataFrame, last_known_id: int
-    ) -> Manifest:
-        """Check and write windows, and note the known files whose older windows they replace."""
-        files = materialize(check_deliveries(windows, ledger))
-        is_invalid, is_known = F.array_size("broken_rules") > 0, F.col("file_id") <= last_known_id
-        counts = files.agg(F.count("*"), F.count_if(is_invalid), F.count_if(is_known))
-        n_files, n_invalid, n_known = counts.first()
-        if n_invalid:
-            raise ConstraintError("windows", files.where(is_invalid))
-        if not n_files:
+    def _add_windows(self, base: Snapshot, change: Manifest, new: Admitted) -> Manifest:
+        """Write new windows, and the neighbours of those they replace, in place of their files."""
+        if new.last_window_id is None:
             return change
-
-        window_id = fresh_id(
-            change.last_window_id,
-            spread=["file_id", F.shiftright("window_index", BLOCK_BITS)],
-            order=["file_id", "window_index"],
-        )
-        rows = (
-            lookup(windows, files.select("filename", "file_id"), "filename", "window_index")
-            .withColumns({name: finite_or_null(name) for name in FEATURES})
-            .withColumn("window_id", window_id)
-            .to(StructType.fromDDL(WINDOWS))
-        )
-        part, written = self._write("signal_windows", change.version, rows)
-        last_window_id = _highest(written, "window_id", change.last_window_id)
-        change = replace(change, windows=[*change.windows, part], last_window_id=last_window_id)
-        if n_known:
-            known = files.where(is_known).select("file_id")
-            part, _ = self._write("replaced", change.version, known)
-            change = replace(change, replaced=[*change.replaced, part])
-        return change
+        rows, kept = new.rows, change.windows
+        if new.first_file_id <= base.manifest.last_file_id:
+            stored = base.windows()
+            name = F.substring_index("_metadata.file_path", "/", -3).alias("name")
+            holders = stored.select("file_id", name).distinct().join(new.file_ids, "file_id")
+            touched = {row.name for row in holders.select("name").distinct().collect()}
+            if touched:
+                old = base.read(sorted(touched), WINDOWS).drop("version")
+                rows = rows.unionByName(
+                    lookup(old, new.file_ids, "file_id", "window_index", "anti")
+                )
+                kept = sorted({"/".join(f.split("/")[-3:]) for f in stored.inputFiles()} - touched)
+        part, _ = self._write("signal_windows", change.version, rows)
+        return replace(change, windows=[*kept, part], last_window_id=new.last_window_id)
 
     def _write(self, table: str, version: int, rows: DataFrame) -> tuple[str, DataFrame]:
         """Write a new part; return its name and its rows as written."""
@@ -277,17 +246,3 @@ class Store:
 
 def _highest(rows: DataFrame, column: str, at_least: int) -> int:
     return rows.agg(F.greatest(F.max(column), F.lit(at_least))).first()[0]
-
-
-def _check_entries(entries: DataFrame) -> int:
-    """Refuse invalid and repeated ledger entries; return the highest file id."""
-    names = entries.groupBy("filename").agg(
-        F.count("*").alias("n_entries"),
-        F.bool_and(is_valid_entry()).alias("values_allowed"),
-        F.max("file_id").alias("file_id"),
-    )
-    is_invalid = (F.col("n_entries") > 1) | ~F.col("values_allowed")
-    n_invalid, last_file_id = names.agg(F.count_if(is_invalid), F.max("file_id")).first()
-    if n_invalid:
-        raise ConstraintError("ledger entries", names.where(is_invalid))
-    return last_file_id or 0

@@ -4,30 +4,44 @@ Each batch is one change of the store, and both merges give the same result when
 again, so a restart needs nothing beyond the stream's checkpoint.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from spindlewatch.operators.validation import entry_violations
 from spindlewatch.plans.ingest import DEFAULT_OPTIONS, LoadOptions, ingest_arrivals
+from spindlewatch.plans.inventory import recordings_in
 from spindlewatch.plans.upkeep import apply_reports
-from spindlewatch.sources.files import TableFiles
+from spindlewatch.sources.files import FolderFiles, TableFiles
+from spindlewatch.storage import Location, materialize, working_scope
 from spindlewatch.store import Store
 from spindlewatch.streaming.sinks import for_each_batch, publish_batch
 
 
-def watch_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The recordings that appear under ``root``, as a stream of ``path`` and ``content``.
+def watch_folder(
+    root: str, store: Store, checkpoint: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataStreamWriter:
+    """A job that, at every trigger, loads the recordings under ``root`` that it has not yet seen.
 
-    Files must be moved in whole. Spark's file source passes over empty files and names that start
-    with ``_`` or ``.``; a batch load picks those up.
+    Spark's file source passes over empty files and names that start with ``_`` or ``.``, so the
+    stream only keeps time, and the executors list the folder as in a batch load. A file counts as
+    new again when its size or time changes, so one that was caught half copied gets another try.
     """
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.mat")
-        .load(root)
-        .select("path", "content")
-    )
+    spark, seen = store.create().spark, Location(store.spark, checkpoint) / "seen"
+
+    @working_scope()
+    def load(*_) -> None:
+        files = recordings_in(FolderFiles.scan(spark, root))
+        if seen.exists():
+            known = spark.read.schema(files.rows.schema).parquet(seen.uri)
+            files = replace(files, rows=materialize(files.rows.subtract(known)))
+        if not files.rows.isEmpty():
+            ingest_arrivals(files, store, options)
+            files.rows.write.mode("append").parquet(seen.uri)
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks.load(), load, f"{checkpoint}/ticks")
 
 
 def load_continuously(

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spindlewatch.sources.tables import stream_table
+from spindlewatch.sources.tables import MAX_BATCH_BYTES, read_table, stream_table, table_path
+from spindlewatch.storage import Location, estimated_bytes
 
 DELIVERIES = 3
 
@@ -17,20 +18,31 @@ def catch_up(job: DataStreamWriter) -> None:
 
 
 def replay(
-    rows: DataFrame,
-    table: str,
+    spark: SparkSession,
+    tables: str,
+    name: str,
     together: Sequence[str],
     job: Callable[[DataFrame], DataStreamWriter],
     folder: str,
-    deliveries: int = DELIVERIES,
 ) -> None:
-    """Deliver all ``rows``, unchanged, to ``<folder>/inbox`` and run ``job`` after each delivery.
+    """Run ``job`` on all rows of a table, unchanged, in batches of bounded size.
 
-    Rows that agree in the ``together`` columns arrive together; otherwise the order is arbitrary.
-    The job is started anew each time, knowing only its checkpoint.
+    A table of several files is streamed where it lies. One that is too coarse for that is split, in
+    one scan, into deliveries under ``folder``; rows that agree in the ``together`` columns stay
+    together. After each delivery the job is started anew, knowing only its checkpoint.
     """
-    inbox = f"{folder}/inbox"
-    delivery = F.pmod(F.xxhash64(*together), F.lit(deliveries))
-    for number in range(deliveries):
-        rows.where(delivery == number).write.parquet(f"{inbox}/delivery-{number}")
-        catch_up(job(stream_table(rows.sparkSession, inbox, table)))
+    rows = read_table(spark, tables, name)
+    if len(rows.inputFiles()) >= DELIVERIES:
+        limit = min(estimated_bytes(rows) // DELIVERIES, MAX_BATCH_BYTES)
+        catch_up(job(stream_table(spark, table_path(tables, name), name, limit)))
+        return
+
+    outbox, inbox = (Location(spark, folder) / box for box in ("outbox", "inbox"))
+    delivery = F.pmod(F.xxhash64(*together), F.lit(DELIVERIES))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox.uri)
+    # An empty file gives the job a first batch even if the table has no rows.
+    rows.limit(0).write.parquet(inbox.uri)
+    for part in (f"delivery={number}" for number in range(DELIVERIES)):
+        if (outbox / part).exists():
+            (outbox / part).move_to(inbox / part)
+        catch_up(job(stream_table(spark, inbox.uri, name)))

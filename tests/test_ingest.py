@@ -12,9 +12,11 @@ from spindlewatch.queries import loads, streams
 from spindlewatch.queries.inputs import RUN_TIME
 from spindlewatch.settings import WindowSpec
 from spindlewatch.sources.catalog import standard_catalog
+from spindlewatch.sources.database import Database, embedded_database_url
+from spindlewatch.sources.files import FolderFiles
 from spindlewatch.storage import Location
 from spindlewatch.store import Store
-from spindlewatch.streaming.loads import load_continuously, watch_folder
+from spindlewatch.streaming.loads import watch_folder
 from spindlewatch.streaming.replay import catch_up
 from tests.support import naive
 from tests.support.encoders import mat_file, recording, write_tree
@@ -138,13 +140,29 @@ def test_the_order_and_repeats_of_deliveries_do_not_matter(spark, store, order):
 
 
 def test_a_watched_folder_is_loaded_as_files_appear(spark, store, tmp_path):
-    contents = {"b/x.mat": recording(1), "a/x.mat": recording(2, seed=1)}
-    for path, content in contents.items():
-        arrivals = watch_folder(spark, write_tree(tmp_path / "data", {path: content}))
-        catch_up(load_continuously(arrivals, store, str(tmp_path / "checkpoint"), on_day(1)))
+    contents, root = {"b/x.mat": recording(1)}, tmp_path / "data"
+    ingest(FolderFiles.scan(spark, write_tree(root, contents)), store, on_day(1))
+    late = {"a/x.mat": recording(2, seed=1), "_IR1.mat": recording(1), "zero.mat": b""}
+    for arrivals in (late | {".slow.mat": recording(3)[:500]}, {".slow.mat": recording(3)}, {}):
+        contents |= arrivals
+        job = watch_folder(write_tree(root, arrivals), store, str(tmp_path / "progress"), on_day(1))
+        catch_up(job)
+    assert store.snapshot().manifest.version == 3
     assert_state(store.snapshot(), naive.Store().load(contents, RUN_TIME))
 
 
+def test_a_database_takes_the_same_series_of_loads(spark):
+    database, expected = Database(
+        spark, embedded_database_url(spark), transaction_rows=4
+    ), naive.Store()
+    for day, contents, full_reload in ((1, FIRST, False), (2, SECOND, False), (3, SECOND, True)):
+        ingest(file_table(spark, contents), database, on_day(day), full_reload)
+        assert_state(database, expected.load(contents, on_day(day).run_time, full_reload))
+    before = sorted(database.windows().collect())
+    ingest(file_table(spark, {"new.mat": recording(4)}), database, on_day(4))
+    assert sorted(database.windows().collect()) == before
+
+
 class TestOnSampleTables:
     @pytest.fixture
     def contents(self, tables):
@@ -187,6 +205,11 @@ class TestOnSampleTables:
         self.assert_ledger(loads.ingest_incremental(spark, tables), earlier)
         self.assert_windows(loads.ingest_resume_after_stop(spark, tables), earlier)
 
+    def test_incremental_load_into_a_database(self, spark, tables, contents, earlier):
+        self.assert_ledger(
+            loads.ingest_to_database(spark, tables), earlier.load(contents, RUN_TIME)
+        )
+
     def test_full_reload(self, spark, tables, contents, earlier, without_broadcasts):
         earlier.load(contents, RUN_TIME, full_reload=True)
         self.assert_ledger(loads.ingest_full_reload(spark, tables), earlier)

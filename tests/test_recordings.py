@@ -4,14 +4,17 @@ from collections import defaultdict
 from datetime import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from spindlewatch.functions.labels import DATASET_MARKERS, label_from_name
 from spindlewatch.operators import decoding
 from spindlewatch.plans import dataset, inventory
 from spindlewatch.queries import recordings as queries
 from spindlewatch.sources.catalog import standard_catalog
-from spindlewatch.sources.files import FolderFiles
+from spindlewatch.sources.files import FolderFiles, TableFiles
 from spindlewatch.sources.matfile import MatFileError, read_variables
 from tests.support import naive
 from tests.support.encoders import mat_file, noise, recording, write_tree
@@ -219,3 +222,21 @@ def test_mean_spectrum_by_fault(spark, tables, contents, dataset_rows):
         for k, mean in enumerate(np.mean(each, axis=0).tolist())
     ]
     assert_same_rows(found, expected)
+
+
+def test_a_root_that_tasks_cannot_reach_fails_the_job(spark, tmp_path):
+    listed = FolderFiles.scan(spark, write_tree(tmp_path, {"a.mat": recording(1)}))
+    with pytest.raises(PythonException, match="no folder"):
+        FolderFiles(listed.rows, str(tmp_path / "unmounted")).contents().collect()
+
+
+def test_only_parquet_files_with_wanted_paths_are_opened_for_content(spark, tmp_path):
+    for name in "abc":
+        file_table(spark, {name: name.encode()}).rows.write.mode("append").parquet(str(tmp_path))
+    table = TableFiles(spark.read.parquet(str(tmp_path))).where(F.col("path") != "c")
+    wanted = table.among(spark.sql("select 'b' as path"))
+    assert table.among(spark.sql("select 'c' as path")).contents().isEmpty()
+    for file in tmp_path.glob("*.parquet"):
+        if pq.read_table(file)["path"].to_pylist() != ["b"]:
+            file.write_bytes(bytes(file.stat().st_size))
+    assert wanted.contents().collect() == [("b", b"b")]

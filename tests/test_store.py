@@ -1,20 +1,21 @@
 """The store's tables, constraints and upkeep."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from spindlewatch import store as store_module
+from spindlewatch.operators.admission import ConstraintError, admit_windows
 from spindlewatch.operators.validation import integrity_audit
 from spindlewatch.plans import upkeep
 from spindlewatch.queries import loads, streams
 from spindlewatch.queries.inputs import RUN_TIME
 from spindlewatch.schemas import FEATURES
 from spindlewatch.sources.catalog import standard_catalog
-from spindlewatch.store import ConstraintError, Store
+from spindlewatch.store import Store
 from tests.support import naive
 from tests.support.frames import assert_same_rows, frame, plan_of, rows_of, stored_rows
 
@@ -125,11 +126,28 @@ def test_the_newest_valid_batch_replaces_a_file_whole(spark, store, tmp_path):
     assert earlier.windows().count() == 6
 
     before, after = store.snapshot(), store.compact()
+    assert "Join" not in plan_of(before.windows())
     assert_same_rows(after.windows(), rows_of(before.windows()))
     assert_same_rows(after.ledger(), rows_of(before.ledger()))
     assert "Join" not in plan_of(after.windows()) + plan_of(after.ledger())
 
 
+def test_a_change_rewrites_only_the_parquet_files_that_it_touches(spark, store):
+    of_a = set(store.commit(windows=staged(spark, (1, "a", 0, "fault"))).windows().inputFiles())
+    both = set(store.commit(windows=staged(spark, (2, "b", 0, "fault"))).windows().inputFiles())
+    windows = store.commit(windows=staged(spark, (3, "b", 7, "fault"))).windows()
+    assert set(windows.inputFiles()) & both == of_a
+    assert sorted(row.mean for row in windows.collect()) == [1, 3]
+
+
+def test_windows_get_their_ids_without_being_shuffled(spark, store):
+    rows = [(1, name, index, "fault") for name in "ab" for index in (-(2**31), 0, 1, 2**31 - 1)]
+    new = admit_windows(staged(spark, *rows), store.snapshot().ledger(), 70, F.lit(None))
+    ids = {row.window_id for row in new.rows.collect()}
+    assert len(ids) == 8 and min(ids) > 70 and max(ids) == new.last_window_id
+    assert "Exchange hashpartitioning" not in plan_of(new.rows)
+
+
 def test_reports_may_be_late_repeated_or_invalid(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_LEDGER_PARTS", 3)
     expected = naive.Store(rows_of(store.snapshot().ledger()))
@@ -150,11 +168,32 @@ def test_the_audit_counts_every_kind_of_violation(spark, store):
     ledger = ledger.unionByName(ledger.limit(1).withColumn("load_status", F.lit("done")))
     stray = {"window_id": 1, "file_id": -5, "window_index": 0, "created_at": RUN_TIME}
     windows = frame(spark, "signal_windows", [{**stray, "label": "fault"}, stray])
-    assert [row.n_violations for row in integrity_audit(ledger, windows).collect()] == [1] * 7
+    counts = {
+        row[1]: row[2] for row in integrity_audit(ledger, windows).where(
+            "n_violations > 0"
+        ).collect()
+    }
+    keys = ["file_id", "filename", "window_id", "file_id_window_index"]
+    expected = {"load_status_allowed": 1, "label_required": 1, "file_id_in_ledger": 2}
+    assert counts == expected | {f"{key}_unique": 2 for key in keys}
 
 
 def test_the_sample_tables_pass_the_audit(spark, tables):
-    assert {row.n_violations for row in loads.store_integrity_audit(spark, tables).collect()} == {0}
+    audit = integrity_audit(loads.ledger(spark, tables), loads.windows(spark, tables))
+    assert [row.n_violations for row in audit.collect()] == [0] * 21
+
+
+def test_the_audit_of_a_restored_copy_counts_rows(spark, tables):
+    found = {
+        row[:2]: row.n_violations for row in loads.store_integrity_audit(spark, tables).collect()
+    }
+    files, windows = (stored_rows(tables, f"restored_{name}") for name in ("files", "windows"))
+    known = {None, *(row["file_id"] for row in files)}
+    names = Counter(row["filename"] for row in files)
+    orphans = sum(row["file_id"] not in known for row in windows)
+    assert found["signal_windows", "file_id_in_ledger"] == orphans > 0
+    assert found["source_files", "filename_required"] == names.pop(None, 0)
+    assert found["source_files", "filename_unique"] == sum(n for n in names.values() if n > 1) > 0
 
 
 def test_bootstrap_applies_the_defaults(spark, tables):

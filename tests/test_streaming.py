@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from spindlewatch.sources.tables import stream_table
 from spindlewatch.streaming import reports
-from spindlewatch.streaming.replay import catch_up
-from spindlewatch.streaming.sinks import append_to, latest_batch, publish_batch
+from spindlewatch.streaming.replay import catch_up, replay
+from spindlewatch.streaming.sinks import append_to, for_each_batch, latest_batch, publish_batch
 from tests.support.frames import frame
 
 
@@ -66,3 +66,21 @@ def test_a_backlog_can_be_worked_off_in_small_batches(spark, tmp_path):
     catch_up(reports.publish_condition_profile(live, output, str(tmp_path / "checkpoint")))
     assert len(list((tmp_path / "output").glob("batch=*"))) > 1
     assert [row.n_windows for row in latest_batch(spark, output).collect()] == [16, 16]
+
+
+@pytest.mark.parametrize(
+    ("n_files", "n_rows", "copied"), [(6, 60, False), (1, 60, True), (1, 0, True)]
+)
+def test_a_replay_copies_only_a_table_of_too_few_files(spark, tmp_path, n_files, n_rows, copied):
+    rows = frame(spark, "signal_windows", [{"window_id": i} for i in range(n_rows)])
+    rows.repartition(n_files).write.parquet(str(tmp_path / "signal_windows.parquet"))
+    batches = []
+
+    def job(live):
+        return for_each_batch(
+            live, lambda batch, _: batches.append(batch.count()), f"{tmp_path}/state"
+        )
+
+    replay(spark, str(tmp_path), "signal_windows", ["window_id"], job, str(tmp_path / "work"))
+    assert batches and sum(batches) == n_rows and max(batches) <= n_rows / 2
+    assert (tmp_path / "work").exists() == copied

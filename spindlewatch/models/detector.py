@@ -1,7 +1,7 @@
 """An anomaly detector: an isolation forest and the score above which a window is flagged."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import Self
 
@@ -14,6 +14,7 @@ from spindlewatch.models.scoring import anomaly_score
 from spindlewatch.operators.percentiles import percentile_of
 from spindlewatch.operators.sampling import SEED
 from spindlewatch.schemas import FOREST_NODES, NORMAL
+from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 from spindlewatch.storage import materialize, save_all
 
 CONTAMINATION = 0.05
@@ -38,8 +39,11 @@ def flag(scored: DataFrame, threshold: float | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Detector:
+    """Features depend on the window settings, so a detector suits only its own ``spec``."""
+
     nodes: DataFrame
     threshold: float | None
+    spec: WindowSpec = DEFAULT_SPEC
 
     @classmethod
     def fit(
@@ -48,10 +52,11 @@ class Detector:
         keys: Sequence[str],
         contamination: float = CONTAMINATION,
         seed: int = SEED,
+        spec: WindowSpec = DEFAULT_SPEC,
     ) -> Self:
         """Fit and calibrate on the windows labelled normal; ``keys`` identify a window."""
         nodes = materialize(fit_forest(windows.where(is_healthy()), keys, seed=seed))
-        return cls.calibrate(nodes, windows, contamination)
+        return replace(cls.calibrate(nodes, windows, contamination), spec=spec)
 
     @classmethod
     def calibrate(
@@ -63,13 +68,16 @@ class Detector:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        threshold = spark.read.schema("threshold double").parquet(f"{folder}/threshold").first()[0]
-        return cls(spark.read.schema(FOREST_NODES).parquet(f"{folder}/nodes"), threshold)
+        settings = spark.read.parquet(f"{folder}/settings").first().asDict()
+        nodes = spark.read.schema(FOREST_NODES).parquet(f"{folder}/nodes")
+        return cls(nodes, settings.pop("threshold"), WindowSpec(**settings))
 
     def save(self, folder: str) -> None:
-        threshold = F.lit(self.threshold).cast("double").alias("threshold")
-        one_row = self.nodes.sparkSession.range(1, numPartitions=1)
-        save_all({"nodes": self.nodes, "threshold": one_row.select(threshold)}, folder)
+        settings = self.nodes.sparkSession.range(1, numPartitions=1).select(
+            F.lit(self.threshold).cast("double").alias("threshold"),
+            *(F.lit(value).alias(name) for name, value in vars(self.spec).items()),
+        )
+        save_all({"nodes": self.nodes, "settings": settings}, folder)
 
     def predict(self, windows: DataFrame) -> DataFrame:
         """Add ``score`` and ``y_pred`` to a table or stream of windows, without a shuffle."""

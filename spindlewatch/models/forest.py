@@ -32,16 +32,12 @@ def fit_forest(
 ) -> DataFrame:
     """The nodes of a forest fitted on the rows that have all features; none for under two rows.
 
-    Each tree grows as a group of its own, on a uniform draw without replacement. Draws come from
-    one random pool whose size depends on the forest alone, so the table is only counted and
-    filtered. They follow from the seed and the unique ``keys``, not from the order of the rows.
+    Each tree grows as a group of its own, on an independent uniform draw without replacement.
+    Draws follow from the seed and the unique ``keys``, not from the order of the rows.
     """
     usable = rows.where(has_all_features())
     n_rows = usable.count()
     draw = min(rows_per_tree, n_rows)
-    # So many spare candidates that the chance of a tree getting too few is below 1e-30.
-    candidates = 2 * draw + 128
-    pool = min(n_rows, n_trees * candidates)
     schema = to_arrow_schema(StructType.fromDDL(FOREST_NODES))
 
     def grow(key: tuple, offered: pa.Table) -> pa.Table:
@@ -51,21 +47,37 @@ def fit_forest(
         nodes = _grow_tree(points, np.random.default_rng([seed, tree_index]))
         return pa.table(list(zip(*((tree_index, *node) for node in nodes))), schema=schema)
 
+    # So many spare candidates that the chance of a tree getting too few is below 1e-30.
+    chance = (2 * draw + 128) / max(n_rows, 1)
+    lots = usable.select(F.xxhash64(F.lit(seed), *keys).alias("lot"), *FEATURES)
+    offers = offer_to_trees(lots.where(F.lit(n_rows >= 2)), n_trees, chance)
+    return offers.groupBy("tree_index").applyInArrow(grow, FOREST_NODES)
+
+
+def offer_to_trees(rows: DataFrame, n_trees: int, chance: float) -> DataFrame:
+    """Offer each row to each ``tree_index`` with the given chance, and draw its ``lot`` anew.
+
+    A row skips straight to its first tree, a geometric draw from its hash. For most rows of a large
+    table that lies beyond the forest, so they are filtered out rather than copied per tree.
+    """
+    first = F.lit(0)
+    if chance < 1:
+        first = F.floor(F.log(_uniform(F.col("lot"))) / math.log1p(-chance))
+    trees = F.sequence(F.col("first").cast("int"), F.lit(n_trees - 1))
     return (
-        usable.where(F.lit(n_rows >= 2))
-        .select(F.xxhash64(F.lit(seed), *keys).alias("lot"), *FEATURES)
-        .where(_wins(F.col("lot"), pool, n_rows))
-        .withColumn("tree_index", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+        rows.withColumn("first", first)
+        .where(F.col("first") < n_trees)
+        .withColumn("tree_index", F.explode(trees))
         .withColumn("lot", F.xxhash64("tree_index", "lot"))
-        .where(_wins(F.col("lot"), candidates, pool))
-        .groupBy("tree_index")
-        .applyInArrow(grow, FOREST_NODES)
+        .where((F.col("tree_index") == F.col("first")) | (_uniform(F.col("lot")) <= chance))
+        .withColumn("lot", F.xxhash64("lot"))
+        .drop("first")
     )
 
 
-def _wins(lot: Column, wanted: int, among: int) -> Column:
-    """True with probability ``wanted / among`` for a uniform 64-bit hash."""
-    return F.lit(True) if wanted >= among else lot < (wanted << 64) // among - (1 << 63)
+def _uniform(lot: Column) -> Column:
+    """A number above 0 and up to 1 from a 64-bit hash."""
+    return (F.shiftrightunsigned(lot, 11) + 1) / float(1 << 53)
 
 
 def _grow_tree(points: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:

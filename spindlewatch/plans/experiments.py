@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +65,8 @@ def detection_experiment(
     windows = build_dataset(files, spec, catalog).labelled().drop("filename")
     sample = materialize(exact_sample(windows, keys, fraction, seed))
     split = train_test_split(sample, keys, stratify="label", seed=seed)
-    return _publish(*fit_and_predict(split, keys, contamination, seed), output)
+    detector, verdicts = fit_and_predict(split, keys, contamination, seed)
+    return _publish(replace(detector, spec=spec), verdicts, output)
 
 
 def detection_by_file(
@@ -108,7 +110,7 @@ def fault_location_experiment(
     """
     is_normal = F.col("machine_condition") == NORMAL
     true_class = F.when(is_normal, NORMAL).otherwise(F.col("fault_location")).alias("true_class")
-    truths = catalog_by_file(ledger, catalog).select("file_id", true_class).dropna()
+    truths = materialize(catalog_by_file(ledger, catalog).select("file_id", true_class).dropna())
     known = lookup(windows.where(has_all_features()), truths, "file_id", "window_index")
     known = known.select("window_id", "file_id", "window_index", "true_class", *FEATURES)
     split = materialize(split_by_file(known, stratified=False, seed=seed))

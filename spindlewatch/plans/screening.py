@@ -15,7 +15,6 @@ from spindlewatch.operators.percentiles import exact_percentiles
 from spindlewatch.operators.windows import unpack_features
 from spindlewatch.plans.inventory import recordings_in
 from spindlewatch.schemas import FAULT, FEATURES
-from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 from spindlewatch.sources.files import FileSet
 from spindlewatch.storage import materialize
 
@@ -78,10 +77,10 @@ def contamination_sweep(
     return scored.agg(F.array(*map(setting, percentages)).alias("rows")).select(F.inline("rows"))
 
 
-def screen_files(files: FileSet, detector: Detector, spec: WindowSpec = DEFAULT_SPEC) -> DataFrame:
+def screen_files(files: FileSet, detector: Detector) -> DataFrame:
     """Per recording, bad ones included: how many of its windows look anomalous, and from where."""
     recordings = recordings_in(files)
-    windows = unpack_features(describe_files(recordings, spec).select("path", *FEATURES))
+    windows = unpack_features(describe_files(recordings, detector.spec).select("path", *FEATURES))
     flagged = F.col("y_pred") == 1
     findings = (
         detector.predict(windows)

@@ -71,11 +71,9 @@ def live_window_features(samples: DataFrame, spec: WindowSpec = DEFAULT_SPEC) ->
     )
 
 
-def live_alerts(
-    samples: DataFrame, detector: Detector, spec: WindowSpec = DEFAULT_SPEC
-) -> DataFrame:
+def live_alerts(samples: DataFrame, detector: Detector) -> DataFrame:
     """One alert for each completed window that the detector flags."""
-    verdicts = detector.predict(live_window_features(samples, spec))
+    verdicts = detector.predict(live_window_features(samples, detector.spec))
     return verdicts.where(F.col("y_pred") == 1).select(
         "filename", "window_index", "score", "rms", "kurtosis"
     )

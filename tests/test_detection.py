@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindlewatch.models.detector import Detector
-from spindlewatch.models.forest import fit_forest
+from spindlewatch.models.forest import fit_forest, offer_to_trees
 from spindlewatch.models.locator import fit_locator
 from spindlewatch.models.scoring import anomaly_score
+from spindlewatch.plans import experiments
 from spindlewatch.queries import analysis, detection, streams
 from spindlewatch.schemas import FEATURES
+from spindlewatch.storage import materialize
 from tests.support import naive
 from tests.support.frames import assert_same_rows, frame, plan_of, rows_of, stored_rows
 
@@ -222,3 +224,60 @@ def test_estimates_are_within_their_rank_error(spark, large_tables):
     n_scored, threshold, n_flagged = detection.forest_threshold_approx(spark, large_tables).first()
     assert_near_rank(threshold, scores, 0.95)
     assert (n_scored, n_flagged) == (len(scores), (scores > threshold).sum())
+
+
+def test_trees_draw_independently_from_a_large_table(spark):
+    n_rows = 5_000_000
+    rows = spark.range(n_rows).select("id", F.xxhash64("id").alias("lot"))
+    offers = offer_to_trees(rows, 100, 640 / n_rows).toPandas()
+    assert offers.groupby("tree_index").size().between(520, 760).sum() == 100
+    drawn = offers.sort_values("lot").groupby("tree_index").head(256)
+    assert 25_480 < drawn.id.nunique() < 25_580
+
+
+def with_other_test_rows(windows, result):
+    """The windows, with wildly different features wherever ``result`` held them out."""
+    changed = {name: F.expr(f"{name} * if(split = 'test', -50, 1)") for name in FEATURES}
+    split = result.select("window_id", "split")
+    return materialize(windows.join(split, "window_id", "left").withColumns(changed).drop("split"))
+
+
+def assert_reports_recall(spark, folder, pairs):
+    report = {row.class_name: row for row in spark.read.parquet(f"{folder}/report").collect()}
+    for truth in {truth for truth, _ in pairs}:
+        hits = [guess == truth for own, guess in pairs if own == truth]
+        assert report[truth].recall_score == pytest.approx(np.mean(hits))
+
+
+def assert_reports_detection(spark, folder, rows):
+    sizes = dict(spark.read.parquet(f"{folder}/split_sizes").collect())
+    assert sizes == Counter(row.split for row in rows)
+    judged = [row for row in rows if row.split == "test" and row.y_pred is not None]
+    assert_reports_recall(spark, folder, [(r.label, ("normal", "fault")[r.y_pred]) for r in judged])
+
+
+def test_the_experiment_writes_its_sizes_and_report(spark, tables, tmp_path):
+    result = experiments.detection_experiment(detection.raw_files(spark, tables), str(tmp_path))
+    assert_reports_detection(spark, tmp_path, result.collect())
+
+
+def test_held_out_files_are_reported_but_do_not_shape_the_detector(spark, tables, tmp_path):
+    windows = detection.windows(spark, tables)
+    result = experiments.detection_by_file(windows, f"{tmp_path}/one")
+    assert_reports_detection(spark, tmp_path / "one", result.collect())
+    experiments.detection_by_file(with_other_test_rows(windows, result), f"{tmp_path}/other")
+    one, other = (Detector.load(spark, f"{tmp_path}/{name}/model") for name in ("one", "other"))
+    assert one.threshold == other.threshold
+    assert sorted(one.nodes.collect()) == sorted(other.nodes.collect())
+
+
+def test_held_out_files_are_reported_but_do_not_shape_the_locator(spark, tables, tmp_path):
+    def run(windows, name):
+        known = detection.ledger(spark, tables), detection.catalog(spark, tables)
+        return experiments.fault_location_experiment(windows, *known, f"{tmp_path}/{name}")
+
+    one = run(detection.windows(spark, tables), "one")
+    held_out = one.where("split = 'test'").select("true_class", "predicted_class").collect()
+    assert_reports_recall(spark, tmp_path / "one", held_out)
+    other = run(with_other_test_rows(detection.windows(spark, tables), one), "other")
+    assert {row.split for row in one.subtract(other).collect()} == {"test"}

@@ -7,8 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindlewatch.models.backbone import onnx_network, patch_layer
+from spindlewatch.models.backbone import onnx_network, patch_network, read_patch_layer
 from spindlewatch.models.detector import CONTAMINATION, Detector
+from spindlewatch.models.finetune import DEFAULT_SCHEDULE, Schedule
 from spindlewatch.operators.sampling import SAMPLE_FRACTION, SEED
 from spindlewatch.operators.validation import integrity_audit
 from spindlewatch.plans import experiments, pictures, reports, screening
@@ -19,15 +20,19 @@ from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 from spindlewatch.sources.catalog import standard_catalog
 from spindlewatch.sources.database import Database
 from spindlewatch.sources.files import FileSet, FolderFiles, TableFiles
-from spindlewatch.storage import save
+from spindlewatch.storage import Location, save
 from spindlewatch.store import Store
-from spindlewatch.streaming.loads import load_continuously, watch_folder
+from spindlewatch.streaming.loads import watch_folder
 from spindlewatch.streaming.replay import catch_up
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
 
+class NothingToTrainOn(ValueError):
+    """The dataset has no usable train picture."""
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     arguments = build_parser().parse_args(argv)
@@ -43,19 +48,19 @@ def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame:
 
 
 def ingest_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Load recordings into a store and report the totals."""
+    """Load recordings into a store or a relational database and report the totals."""
     options = LoadOptions(_spec(arguments), arguments.run_time, _catalog(spark, arguments))
     files = _files(spark, arguments)
-    store = Store(spark, arguments.store).create()
-    before = store.snapshot()
-    return run_totals(files, before, ingest(files, store, options, arguments.full_reload))
+    store = Store(spark, arguments.store) if arguments.store else Database(spark, arguments.db_url)
+    last_id = store.create().publish().last_window_id()
+    return run_totals(files, last_id, ingest(files, store, options, arguments.full_reload))
 
 
 def watch_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Keep loading the recordings that appear in a folder."""
     options = LoadOptions(_spec(arguments), catalog=_catalog(spark, arguments))
-    store, arrivals = Store(spark, arguments.store), watch_folder(spark, arguments.data_dir)
-    job = load_continuously(arrivals, store, arguments.checkpoint, options)
+    store = Store(spark, arguments.store)
+    job = watch_folder(arguments.data_dir, store, arguments.checkpoint, options)
     if arguments.every:
         job.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
@@ -90,7 +95,7 @@ def audit_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def compact_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Rewrite a store without its superseded rows."""
+    """Merge the small files of many loads."""
     state = Store(spark, arguments.store).compact()
     return reports.store_totals(state.windows(), state.ledger())
 
@@ -112,23 +117,32 @@ def detect_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def screen_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Count the anomalous windows of each recording with a saved detector."""
     detector = Detector.load(spark, arguments.model)
-    findings = screening.screen_files(_files(spark, arguments), detector, _spec(arguments))
+    if _spec(arguments, detector.spec) != detector.spec:
+        raise ValueError(f"the model only suits the settings it was trained with: {detector.spec}")
+    findings = screening.screen_files(_files(spark, arguments), detector)
     return save(findings, arguments.output).orderBy("n_flagged", ascending=False)
 
 
 def classify_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Train a picture classifier on a frozen backbone and validate it."""
+    """Train and validate a picture classifier on a folder that holds train and test."""
     if arguments.backbone.endswith(".onnx"):
+        if arguments.fine_tune:
+            raise ValueError("an ONNX backbone can only be used frozen")
         backbone = onnx_network(spark, arguments.backbone)
     else:
-        backbone = patch_layer(spark.read.parquet(arguments.backbone))
-    train = pictures.fine_tune_classifier if arguments.fine_tune else pictures.train_classifier
-    predictions = train(_files(spark, arguments), backbone, arguments.output)
-    return save(predictions, f"{arguments.output}/predictions")
+        layer = read_patch_layer(spark.read.parquet(arguments.backbone))
+        backbone = layer if arguments.fine_tune else patch_network(spark, layer)
+    schedule = Schedule(arguments.epochs, arguments.size, arguments.batch_size, arguments.shards)
+    files = _files(spark, arguments, arguments.dataset)
+    pictures.train_classifier(files, backbone, arguments.output, schedule, split_level=0)
+    accuracy = Location(spark, arguments.output) / "accuracy"
+    if not accuracy.exists():
+        raise NothingToTrainOn("found no usable picture at train/<class>/<name>")
+    return spark.read.parquet(accuracy.uri)
 
 
 def build_parser() -> Parser:
-    files, windows, store, output = (Parser(add_help=False) for _ in range(4))
+    files, windows, as_trained, store, output = (Parser(add_help=False) for _ in range(5))
     source = files.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder tree with the input files")
     source.add_argument("--data-table", help="Parquet table with path and content columns")
@@ -138,6 +152,7 @@ def build_parser() -> Parser:
         ("--sampling-rate", DEFAULT_SPEC.rate_hz, "Hz"),
     ):
         windows.add_argument(option, type=positive, default=default, help=f"{default} {unit}")
+        as_trained.add_argument(option, type=positive, help="if given, must be the model's")
     store.add_argument("--store", required=True, help="root folder of the store")
     output.add_argument("--output", required=True, help="new folder for the results")
 
@@ -149,7 +164,10 @@ def build_parser() -> Parser:
         added.set_defaults(command=command)
         return added
 
-    load = add("ingest", ingest_command, files, store, windows)
+    load = add("ingest", ingest_command, files, windows)
+    target = load.add_mutually_exclusive_group(required=True)
+    target.add_argument("--store", help="root folder of the store")
+    target.add_argument("--db-url", help="JDBC URL of a database to load instead")
     load.add_argument("--full-reload", action="store_true", help="do not skip loaded files")
     load.add_argument("--run-time", type=datetime.fromisoformat, help="time to record; now in UTC")
     watch = add("watch", watch_command, store, windows)
@@ -166,11 +184,19 @@ def build_parser() -> Parser:
     detect.add_argument("--seed", type=int, default=SEED)
     for labeller in (load, watch, detect):
         labeller.add_argument("--catalog", help="label by this Parquet catalogue, or by 'standard'")
-    screen = add("screen", screen_command, files, output, windows)
+    screen = add("screen", screen_command, files, output, as_trained)
     screen.add_argument("--model", required=True, help="the model folder that detect wrote")
     classify = add("classify", classify_command, files, output)
     classify.add_argument("--backbone", required=True, help=".onnx file, or table of patch units")
-    classify.add_argument("--fine-tune", action="store_true", help="train a hidden layer too")
+    classify.add_argument("--fine-tune", action="store_true", help="train the patch units too")
+    classify.add_argument("--dataset", help="subfolder of the input that holds train and test")
+    for option, default, unit in (
+        ("--epochs", DEFAULT_SCHEDULE.epochs, "passes"),
+        ("--size", DEFAULT_SCHEDULE.side, "pixels a side"),
+        ("--batch-size", DEFAULT_SCHEDULE.batch_size, "pictures"),
+    ):
+        classify.add_argument(option, type=positive, default=default, help=f"{default} {unit}")
+    classify.add_argument("--shards", type=positive, help="copies that train side by side")
     query = add("query", query_command)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("--tables", required=True, help="folder with the tables")
@@ -190,10 +216,11 @@ def share(text: str) -> float:
     return float(text)
 
 
-def _files(spark: SparkSession, arguments: Arguments) -> FileSet:
+def _files(spark: SparkSession, arguments: Arguments, folder: str | None = None) -> FileSet:
     if arguments.data_table:
-        return TableFiles(spark.read.parquet(arguments.data_table))
-    return FolderFiles.scan(spark, arguments.data_dir)
+        files = TableFiles(spark.read.parquet(arguments.data_table))
+        return files if folder is None else files.under(folder)
+    return FolderFiles.scan(spark, f"{arguments.data_dir}/{folder or ''}")
 
 
 def _catalog(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
@@ -202,5 +229,9 @@ def _catalog(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
     return spark.read.parquet(arguments.catalog) if arguments.catalog else None
 
 
-def _spec(arguments: Arguments) -> WindowSpec:
-    return WindowSpec(arguments.window_size, arguments.stride, arguments.sampling_rate)
+def _spec(arguments: Arguments, otherwise: WindowSpec = DEFAULT_SPEC) -> WindowSpec:
+    return WindowSpec(
+        arguments.window_size or otherwise.size,
+        arguments.stride or otherwise.stride,
+        arguments.sampling_rate or otherwise.rate_hz,
+    )

@@ -1,4 +1,4 @@
-"""Frozen networks that turn a picture's pixels into a feature vector."""
+"""Pretrained networks that turn a picture's pixels into a feature vector."""
 
 from collections.abc import Callable, Iterator
 
@@ -7,14 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlewatch.models.classifier import MAX_MODEL_BYTES, Layer, share_layers
 from spindlewatch.sources.pictures import INPUT_SIDE
 
 BATCH_PICTURES = 64
 PATCH_SIDE = 16
-
-# The largest models that are sent to the executors.
 MAX_UNITS = 8192
-MAX_MODEL_BYTES = 1 << 30
 
 # A network maps values from 0 to 1, shaped (pictures, rows, columns, 3), to one vector per picture.
 # A backbone is called once in each task to set its network up.
@@ -22,24 +20,37 @@ Network = Callable[[np.ndarray], np.ndarray]
 Backbone = Callable[[], Network]
 
 
-def patch_layer(units: DataFrame) -> Backbone:
-    """One rectified layer over 16 x 16 patches; a unit's feature is its mean response.
-
-    ``units`` has ``unit_index``, ``bias`` and ``weights``, by row, column and colour of a patch.
-    """
-    rows = units.orderBy("unit_index").select("bias", "weights").take(MAX_UNITS + 1)
+def read_patch_layer(units: DataFrame) -> Layer:
+    """From ``unit_index``, ``bias`` and ``weights``, by row, column and colour of a patch."""
+    rows = units.orderBy("unit_index").select("weights", "bias").take(MAX_UNITS + 1)
     if not 0 < len(rows) <= MAX_UNITS:
         raise ValueError(f"a patch layer needs between 1 and {MAX_UNITS} units")
-    shared = units.sparkSession.sparkContext.broadcast(tuple(map(np.array, zip(*rows))))
+    return Layer(*map(np.array, zip(*rows)))
+
+
+def patch_units(spark: SparkSession, layer: Layer) -> DataFrame:
+    """The table from which ``read_patch_layer`` reads this layer."""
+    columns = [np.arange(len(layer.weights)), layer.intercepts, list(layer.weights)]
+    return spark.createDataFrame(pa.table(columns, ["unit_index", "bias", "weights"]))
+
+
+def patches_of(pictures: np.ndarray) -> np.ndarray:
+    """The values of each picture's 16 x 16 patches, shaped (pictures, patches, values)."""
+    across, rest = divmod(pictures.shape[1], PATCH_SIDE)
+    if rest:
+        raise ValueError(f"a patch layer needs a picture size that is a multiple of {PATCH_SIDE}")
+    tiles = pictures.reshape(-1, across, PATCH_SIDE, across, PATCH_SIDE * 3).swapaxes(2, 3)
+    return tiles.reshape(len(pictures), across * across, -1)
+
+
+def patch_responses(patches: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    return np.maximum(np.tensordot(patches, weights, (2, 1)) + bias, 0)
 
-    def respond(pictures: np.ndarray) -> np.ndarray:
-        bias, weights = shared.value
-        across = pictures.shape[1] // PATCH_SIDE
-        tiles = pictures.reshape(-1, across, PATCH_SIDE, across, PATCH_SIDE * 3).swapaxes(2, 3)
-        responses = np.maximum(tiles.reshape(-1, weights.shape[1]) @ weights.T + bias, 0)
-        return responses.reshape(len(pictures), across * across, -1).mean(axis=1)
 
-    return lambda: respond
+def patch_network(spark: SparkSession, layer: Layer) -> Backbone:
+    """One rectified layer over the patches; a unit's feature is its mean response."""
+    shared = share_layers(spark, layer)
+    return lambda: lambda batch: patch_responses(patches_of(batch), *shared.value).mean(axis=1)
 
 
 def onnx_network(spark: SparkSession, model_path: str) -> Backbone:

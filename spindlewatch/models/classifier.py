@@ -1,15 +1,15 @@
-"""The trainable end of a classifier: dense layers on top of frozen feature vectors.
+"""The trainable end of a classifier: a softmax layer on top of feature vectors.
 
 Examples are rows with a ``class_name`` and a ``features`` array.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +19,11 @@ from spindlewatch.functions.columns import computed_once
 
 MAX_ITERATIONS = 20
 WEIGHT_PENALTY = 0.0005
+# The largest models that are sent to the executors.
 MAX_CLASSES = 10_000
+MAX_MODEL_BYTES = 1 << 30
 
-UNIT_FIELDS = (
-    "layer int, unit_index int, class_name string, weights array<double>, intercept double"
-)
+UNIT_FIELDS = "class_name string, weights array<double>, intercept double"
 
 
 class Layer(NamedTuple):
@@ -33,13 +33,15 @@ class Layer(NamedTuple):
     intercepts: np.ndarray
 
 
-def activations(layers: Sequence[Layer], vectors: np.ndarray) -> list[np.ndarray]:
-    """The input, the rectified output of each hidden layer, and last the class logits."""
-    outputs = [vectors]
-    for depth, (weights, intercepts) in enumerate(layers, start=1):
-        sums = outputs[-1] @ weights.T + intercepts
-        outputs.append(sums if depth == len(layers) else np.maximum(sums, 0))
-    return outputs
+def share_layers(spark: SparkSession, *layers: Layer) -> Broadcast:
+    """Broadcast the weights and intercepts of the layers, as one list."""
+    parts = [part for layer in layers for part in layer]
+    _check_size(sum(part.size for part in parts))
+    return spark.sparkContext.broadcast(parts)
+
+
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -49,53 +51,35 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Classifier:
-    """Layers whose last one has a unit per class; the softmax of those is the class probability."""
+    """A layer with a unit per class; the softmax of those is the class probability."""
 
     classes: Sequence[str]
-    layers: Sequence[Layer]
+    layer: Layer
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``scores``: each class's ``class_name`` and its log probability as ``score``."""
-        shared = examples.sparkSession.sparkContext.broadcast([tuple(each) for each in self.layers])
+        shared = share_layers(examples.sparkSession, self.layer)
 
         @F.arrow_udf("array<double>")
         def log_probabilities(vectors: pa.Array) -> pa.Array:
-            logits = activations(shared.value, as_matrix(vectors))[-1]
-            logits -= np.logaddexp.reduce(logits, axis=1, keepdims=True)
-            return pa.array(list(logits))
+            weights, intercepts = shared.value
+            return pa.array(list(log_softmax(as_matrix(vectors) @ weights.T + intercepts)))
 
         names = F.lit(list(self.classes)).alias("class_name")
         scores = F.arrays_zip(names, log_probabilities("features").alias("score"))
         return examples.withColumn("scores", computed_once(scores))
 
     def units(self, spark: SparkSession) -> DataFrame:
-        """The model as a table with one row per unit; ``class_name`` is null in hidden layers."""
-        last = len(self.layers) - 1
-        rows = [
-            {
-                "layer": depth,
-                "unit_index": unit,
-                "class_name": self.classes[unit] if depth == last else None,
-                "weights": weights,
-                "intercept": intercept,
-            }
-            for depth, layer in enumerate(self.layers)
-            for unit, (weights, intercept) in enumerate(zip(*layer))
-        ]
-        return spark.createDataFrame(pa.Table.from_pylist(rows), UNIT_FIELDS)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.units(spark).write.parquet(folder)
+        """The model as a table with one row per class."""
+        columns = [list(self.classes), list(self.layer.weights), self.layer.intercepts]
+        return spark.createDataFrame(pa.table(columns, ["class_name", "weights", "intercept"]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        rows = sorted(spark.read.schema(UNIT_FIELDS).parquet(folder).collect())
-        by_layer = [list(units) for _, units in groupby(rows, lambda row: row.layer)]
-        layers = [
-            Layer(np.array([u.weights for u in units]), np.array([u.intercept for u in units]))
-            for units in by_layer
-        ]
-        return cls([unit.class_name for unit in by_layer[-1]], layers)
+        units = spark.read.schema(UNIT_FIELDS).parquet(folder)
+        _check_size(units.agg(F.sum(F.size("weights") + 1)).first()[0])
+        classes, weights, intercepts = zip(*sorted(units.collect()))
+        return cls(list(classes), Layer(np.array(weights), np.array(intercepts)))
 
 
 def index_classes(examples: DataFrame) -> tuple[list[str], DataFrame]:
@@ -122,9 +106,10 @@ def fit_last_layer(
     classes, indexed = index_classes(examples)
     if not classes:
         return None
+    width = examples.select(F.array_size("features")).first()[0]
+    _check_size(len(classes) * (width + 1))
     if len(classes) == 1:
-        width = examples.select(F.array_size("features")).first()[0]
-        return Classifier(classes, [Layer(np.zeros((1, width)), np.zeros(1))])
+        return Classifier(classes, Layer(np.zeros((1, width)), np.zeros(1)))
     fitted = LogisticRegression(
         labelCol="class_index",
         family="multinomial",
@@ -133,7 +118,7 @@ def fit_last_layer(
         maxIter=max_iterations,
     ).fit(indexed.select("class_index", array_to_vector(F.col("features")).alias("features")))
     layer = Layer(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
-    return Classifier(classes, [layer])
+    return Classifier(classes, layer)
 
 
 def log_loss() -> Column:
@@ -148,3 +133,8 @@ def likeliest_classes(count: int) -> Column:
         F.transform("scores", lambda entry: F.struct(-entry.score, entry.class_name.alias("name")))
     )
     return F.slice(ranked["name"], 1, count)
+
+
+def _check_size(n_numbers: int) -> None:
+    if 8 * n_numbers > MAX_MODEL_BYTES:
+        raise ValueError(f"a model of {n_numbers} numbers exceeds {MAX_MODEL_BYTES} bytes")

@@ -1,66 +1,90 @@
-"""Train a network's last layers across the cluster, by local SGD with model averaging.
+"""Train a classifier's last layer, and the pretrained layer below it, across the cluster.
 
-In every epoch, each shard of the examples improves the current layers in small batches, and Spark
-averages the shards' results (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010).
-Only the layers travel between epochs.
+The last layer starts from a fit on the frozen features, so that its first errors do not wreck the
+pretrained weights (Kumar et al., 2022). In every epoch, each shard of the examples then improves
+the layers in small batches, and Spark averages the shards' results (Zinkevich et al., 2010). Only
+the layers travel between epochs, and a task holds one batch at a time.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.models.classifier import Classifier, Layer, activations, as_matrix, index_classes
+from spindlewatch.models.backbone import patch_responses, patches_of
+from spindlewatch.models.classifier import (
+    WEIGHT_PENALTY,
+    Classifier,
+    Layer,
+    index_classes,
+    log_softmax,
+    share_layers,
+)
 from spindlewatch.operators.sampling import SEED
+from spindlewatch.sources.pictures import INPUT_SIDE
 
-MAX_SHARD_EXAMPLES = 1 << 15
-MOMENTUM = 0.9
+MID_GREY = 0.5
 
 
 @dataclass(frozen=True)
 class Schedule:
+    """How a classifier is trained on pictures of ``side`` by ``side`` pixels.
+
+    With 0 ``epochs``, the first fit of the last layer on all frozen features at once is final.
+    ``n_shards`` copies of the network train side by side, and their number shapes the result. If it
+    is None, it is the square root of the number of batches in an epoch.
+    """
+
     epochs: int = 20
+    side: int = INPUT_SIDE
     batch_size: int = 64
-    hidden_units: Sequence[int] = (128,)
-    learning_rate: float = 0.2
-    weight_decay: float = 1e-4
+    n_shards: int | None = None
+    learning_rate: float = 0.1
+    backbone_rate: float = 0.002
     seed: int = SEED
 
 
 DEFAULT_SCHEDULE = Schedule()
 
 
-def fine_tune(
-    examples: DataFrame, key: str, schedule: Schedule = DEFAULT_SCHEDULE
-) -> Classifier | None:
-    """Train on examples that ``key`` identifies. Without examples there is no model."""
+def train_layers(
+    examples: DataFrame,
+    start: Classifier,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    pretrained: Layer | None = None,
+) -> tuple[Classifier, Layer | None]:
+    """Train ``start`` further on examples with a distinct ``path`` and frozen ``features``.
+
+    Given the ``pretrained`` patch layer that made those features, it is trained too, on the
+    examples' ``pixels``, and returned beside the classifier.
+    """
+    if not schedule.epochs:
+        return start, pretrained
     classes, indexed = index_classes(examples)
-    if not classes:
-        return None
     n_examples, centre, scale = _feature_moments(examples)
-    # More data means both more shards and more steps in each, until a shard is full.
-    n_shards = math.ceil(
-        max(math.sqrt(n_examples / schedule.batch_size), n_examples / MAX_SHARD_EXAMPLES)
-    )
-    lot = F.xxhash64(F.lit(schedule.seed), key)
+    n_shards = schedule.n_shards or math.ceil(math.sqrt(n_examples / schedule.batch_size))
+    lot = F.xxhash64(F.lit(schedule.seed), "path")
     shards = (
-        indexed.select(lot.alias("lot"), "class_index", "features")
-        .withColumn("shard", F.pmod("lot", F.lit(n_shards)))
+        indexed.withColumn("shard", F.pmod(lot, F.lit(n_shards)))
         .repartition(n_shards, "shard")
+        .sortWithinPartitions("shard", lot, "path")
+        .select("shard", "class_index", "pixels" if pretrained else "features")
         .persist()
     )
-    layers = _initial_layers([len(centre), *schedule.hidden_units, len(classes)], schedule.seed)
+    descent = _Descent(schedule, centre, scale)
+    layers = [start.layer, pretrained] if pretrained else [start.layer]
     try:
         for epoch in range(schedule.epochs):
-            layers = _run_epoch(shards, layers, (centre, scale), schedule, epoch)
+            layers = descent.run_epoch(shards, layers, pace=1 - epoch / schedule.epochs)
     finally:
         shards.unpersist()
-    return Classifier(classes, _on_raw_features(layers, centre, scale))
+    return Classifier(classes, layers[0]), layers[1] if pretrained else None
 
 
 def _feature_moments(examples: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -73,64 +97,60 @@ def _feature_moments(examples: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     return int(counts[0]), means, np.where(deviations > 1e-12, deviations, 1.0)
 
 
-def _initial_layers(widths: Sequence[int], seed: int) -> list[Layer]:
-    random = np.random.default_rng(seed)
-    return [
-        Layer(random.normal(0, math.sqrt(1 / inputs), (units, inputs)), np.zeros(units))
-        for inputs, units in pairwise(widths)
-    ]
-
-
-def _on_raw_features(layers: list[Layer], centre: np.ndarray, scale: np.ndarray) -> list[Layer]:
-    """Fold the standardisation of the features into the first layer."""
-    weights = layers[0].weights / scale
-    return [Layer(weights, layers[0].intercepts - weights @ centre), *layers[1:]]
-
-
-def _run_epoch(
-    shards: DataFrame,
-    layers: list[Layer],
-    scaling: tuple[np.ndarray, np.ndarray],
-    schedule: Schedule,
-    epoch: int,
-) -> list[Layer]:
-    def train(key: tuple, shard: pa.Table) -> pa.Table:
-        random = np.random.default_rng([schedule.seed, epoch, key[0].as_py()])
-        shard = shard.sort_by("lot").take(random.permutation(len(shard)))
-        vectors = (as_matrix(shard["features"].combine_chunks()) - scaling[0]) / scaling[1]
-        rate = schedule.learning_rate * (1 - epoch / schedule.epochs)
-        improved = _descend(layers, vectors, shard["class_index"].to_numpy(), rate, schedule)
-        flat = np.concatenate([part.ravel() for layer in improved for part in layer])
-        return pa.table({"n": [len(shard)], "parameters": [flat]})
-
-    averages = (
-        shards.groupBy("shard")
-        .applyInArrow(train, "n bigint, parameters array<double>")
-        .select("n", F.posexplode("parameters").alias("place", "value"))
-        .groupBy("place")
-        .agg((F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("value"))
-    )
-    flat = averages.toArrow().sort_by("place")["value"].to_numpy()
-    pieces = iter(np.split(flat, np.cumsum([part.size for layer in layers for part in layer])))
-    return [Layer(*(next(pieces).reshape(part.shape) for part in layer)) for layer in layers]
-
-
-def _descend(
-    layers: list[Layer], vectors: np.ndarray, targets: np.ndarray, rate: float, schedule: Schedule
-) -> list[Layer]:
-    """One pass of gradient descent with momentum on the log loss."""
-    layers = [Layer(*map(np.copy, layer)) for layer in layers]
-    velocities = [Layer(*map(np.zeros_like, layer)) for layer in layers]
-    for start in range(0, len(targets), schedule.batch_size):
-        batch = slice(start, start + schedule.batch_size)
-        *inputs, logits = activations(layers, vectors[batch])
-        error = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
-        error[np.arange(len(error)), targets[batch]] -= 1
-        error /= schedule.batch_size
-        for layer, velocity, seen in reversed(list(zip(layers, velocities, inputs))):
-            gradients = (error.T @ seen + schedule.weight_decay * layer.weights, error.sum(axis=0))
-            error = (error @ layer.weights) * (seen > 0)
-            for part, speed, gradient in zip(layer, velocity, gradients):
-                speed[...] = MOMENTUM * speed + gradient
-                part -= rate * speed
-    return layers
+@dataclass(frozen=True)
+class _Descent:
+    """Gradient descent on the log loss, as if features were standardised and pixels centred."""
+
+    schedule: Schedule
+    centre: np.ndarray
+    scale: np.ndarray
+
+    def run_epoch(self, shards: DataFrame, layers: list[Layer], pace: float) -> list[Layer]:
+        shared = share_layers(shards.sparkSession, *layers)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for _, shard in groupby(rows, itemgetter(0)):
+                parts, n_seen = [part.copy() for part in shared.value], 0
+                for batch in batched(shard, self.schedule.batch_size):
+                    _, targets, inputs = zip(*batch)
+                    self.step(parts, inputs, targets, pace)
+                    n_seen += len(batch)
+                flat = np.concatenate([part.ravel() for part in parts])
+                yield pa.record_batch({"n": [n_seen], "parameters": [flat]})
+
+        averages = (
+            shards.mapInArrow(train, "n bigint, parameters array<double>")
+            .select("n", F.posexplode("parameters").alias("place", "value"))
+            .groupBy("place")
+            .agg((F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("value"))
+        )
+        flat = averages.toArrow().sort_by("place")["value"].to_numpy()
+        shared.destroy()
+        pieces = iter(np.split(flat, np.cumsum([part.size for layer in layers for part in layer])))
+        return [Layer(*(next(pieces).reshape(part.shape) for part in layer)) for layer in layers]
+
+    def step(self, parts: list[np.ndarray], inputs: tuple, targets: tuple, pace: float) -> None:
+        """Update, in place, the last layer's weights and intercepts and any that follow them."""
+        weights, intercepts, *below = parts
+        if below:
+            side = self.schedule.side
+            pixels = np.frombuffer(b"".join(inputs), np.uint8).reshape(-1, side, side, 3)
+            patches = patches_of(pixels) / 255
+            responses = patch_responses(patches, *below)
+        features = responses.mean(axis=1) if below else np.array(inputs)
+        error = np.exp(log_softmax(features @ weights.T + intercepts))
+        error[np.arange(len(error)), targets] -= 1
+        error /= self.schedule.batch_size
+
+        if below:
+            blame = (error @ weights)[:, None] * (responses > 0) / patches.shape[1]
+            blame *= pace * self.schedule.backbone_rate * self.scale**2
+            change = np.tensordot(blame, patches - MID_GREY, ((0, 1), (0, 1)))
+            below[0] -= change
+            below[1] -= blame.sum(axis=(0, 1)) - MID_GREY * change.sum(axis=1)
+        rate = pace * self.schedule.learning_rate
+        slope = error.T @ (features - self.centre) / self.scale**2
+        change = rate * (slope + 2 * WEIGHT_PENALTY * weights)
+        weights -= change
+        intercepts -= rate * error.sum(axis=0) - change @ self.centre

@@ -1,20 +1,21 @@
-"""Classify labelled pictures by transfer learning: a frozen backbone and trained last layers."""
+"""Classify labelled pictures by transfer learning: a pretrained backbone and a new last layer."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlewatch.models.backbone import Backbone, embed
+from spindlewatch.models.backbone import Backbone, embed, patch_network, patch_units
 from spindlewatch.models.classifier import (
     UNIT_FIELDS,
     WEIGHT_PENALTY,
     Classifier,
+    Layer,
     fit_last_layer,
     likeliest_classes,
     log_loss,
 )
-from spindlewatch.models.finetune import DEFAULT_SCHEDULE, Schedule, fine_tune
+from spindlewatch.models.finetune import DEFAULT_SCHEDULE, Schedule, train_layers
 from spindlewatch.operators.metrics import confusion_matrix, rank_of_truth, top_k_accuracy
 from spindlewatch.schemas import TEST, TRAIN
 from spindlewatch.sources.files import FileSet
@@ -33,7 +34,8 @@ log = logging.getLogger(__name__)
 
 TOP_CLASSES = 5
 PREDICTION_FIELDS = (
-    "path string, class_name string, predicted_class string, top_classes array<string>"
+    "path string, class_name string, predicted_class string, top_classes array<string>, "
+    "features array<double>"
 )
 
 
@@ -60,29 +62,66 @@ def frozen_features(files: FileSet, backbone: Backbone, side: int = INPUT_SIDE)
 
 
 def train_classifier(
-    files: FileSet, backbone: Backbone, output: str, side: int = INPUT_SIDE
-) -> DataFrame:
-    """Train a last layer on the train pictures; return its predictions for the test pictures.
-
-    ``output`` receives ``set_aside``, ``model``, ``accuracy`` and ``confusion_matrix``.
-    """
-    train, test = _examples(files, backbone, side, output)
-    return _validate(fit_last_layer(train, standardize=True), test, output)
-
-
-def fine_tune_classifier(
     files: FileSet,
-    backbone: Backbone,
+    backbone: Backbone | Layer,
     output: str,
-    side: int = INPUT_SIDE,
     schedule: Schedule = DEFAULT_SCHEDULE,
+    split_level: int = 1,
 ) -> DataFrame:
-    """Like ``train_classifier``, but several last layers are trained, in epochs of small batches.
+    """Train on the train pictures; return the predictions and ``features`` of the test pictures.
 
-    The frozen part of the network runs once per picture, not once per epoch.
+    A ``Backbone`` stays frozen and runs once per picture. A patch ``Layer`` is fine-tuned together
+    with the last layer, and saved as ``backbone``. ``output`` also receives ``set_aside``, the
+    frozen ``vectors``, ``model``, ``schedule``, ``predictions``, ``accuracy`` and
+    ``confusion_matrix``. Without a train picture there is no model and no prediction.
     """
-    train, test = _examples(files, backbone, side, output)
-    return _validate(fine_tune(train, "path", schedule), test, output)
+    spark = files.rows.sparkSession
+    pretrained = backbone if isinstance(backbone, Layer) else None
+    frozen = patch_network(spark, pretrained) if pretrained else backbone
+    pictures = read_pictures(files, schedule.side, split_level)
+    pictures = pictures.withColumn("features", embed("pixels", frozen, schedule.side))
+    pictures = materialize(pictures if pretrained else pictures.drop("pixels"))
+    usable = pictures.where(F.col("status") == OK)
+    set_aside = pictures.where(F.col("status") != OK).select("path", "status")
+    results = {"set_aside": set_aside, "vectors": usable.drop("status", "pixels")}
+
+    train, test = (usable.where(F.col("split") == split) for split in (TRAIN, TEST))
+    model = fit_last_layer(train, standardize=True)
+    if model is None:
+        log.warning("There is no usable train picture, so nothing was trained")
+        results["predictions"] = no_rows(spark, PREDICTION_FIELDS)
+        return save_all(results, output)["predictions"]
+
+    model, tuned = train_layers(train, model, schedule, pretrained)
+    if tuned:
+        features = embed("pixels", patch_network(spark, tuned), schedule.side)
+        test = test.withColumn("features", features)
+        results["backbone"] = patch_units(spark, tuned)
+    settings = (
+        F.lit(value).alias(name) for name, value in vars(schedule).items() if value is not None
+    )
+    results |= {"model": model.units(spark), "schedule": spark.range(0, 1, 1, 1).select(*settings)}
+    written = save_all(results | _validation(model, test), output)
+    log.info("Accuracy on the test pictures: %s", written["accuracy"].first())
+    return written["predictions"]
+
+
+def class_results(spark: SparkSession, output: str) -> DataFrame:
+    """Per class of a ``train_classifier`` run: its pictures, mean PNG feature and test hits."""
+    vectors, predictions = (spark.read.parquet(f"{output}/{t}") for t in ("vectors", "predictions"))
+    mean_feature = F.aggregate("features", F.lit(0.0), lambda a, b: a + b) / F.size("features")
+    return (
+        vectors.join(predictions.select("path", "top_classes"), "path", "left")
+        .withColumn("rank", F.array_position("top_classes", F.col("class_name")))
+        .groupBy("class_name")
+        .agg(
+            F.count_if(F.col("split") == TRAIN).alias("n_train"),
+            F.count_if(F.col("split") == TEST).alias("n_test"),
+            F.avg(F.when(F.col("is_png"), mean_feature)).alias("avg_feature"),
+            F.count_if(F.col("rank") == 1).alias("top1_hits"),
+            F.count_if(F.col("rank") >= 1).alias(f"top{TOP_CLASSES}_hits"),
+        )
+    )
 
 
 def train_on_vectors(
@@ -98,45 +137,31 @@ def train_on_vectors(
     if model is not None:
         units = save(model.units(spark), f"{output}/model")
         mean_loss = model.score(examples).agg(F.avg(log_loss())).first()[0]
-        objective = mean_loss + penalty * float((model.layers[0].weights ** 2).sum())
+        objective = mean_loss + penalty * float((model.layer.weights ** 2).sum())
     sizes = examples.groupBy("class_name").agg(F.count("*").alias("n_rows"))
     return sizes.join(units, "class_name").select(
         "class_name", "n_rows", "weights", "intercept", F.lit(objective).alias("objective")
     )
 
 
-def _examples(
-    files: FileSet, backbone: Backbone, side: int, output: str
-) -> tuple[DataFrame, DataFrame]:
-    pictures = materialize(frozen_features(files, backbone, side))
-    is_usable = F.col("status") == OK
-    pictures.where(~is_usable).select("path", "status").write.parquet(f"{output}/set_aside")
-    usable = pictures.where(is_usable)
-    return usable.where(F.col("split") == TRAIN), usable.where(F.col("split") == TEST)
-
-
-def _validate(model: Classifier | None, test: DataFrame, output: str) -> DataFrame:
-    spark = test.sparkSession
-    if model is None:
-        log.warning("There is no usable train picture, so nothing was trained")
-        return no_rows(spark, PREDICTION_FIELDS)
+def _validation(model: Classifier, test: DataFrame) -> dict[str, DataFrame]:
     items = model.score(test).select(
         F.lit("picture_classifier").alias("model_name"),
         "path",
         F.col("class_name").alias("true_class"),
         "scores",
         likeliest_classes(TOP_CLASSES).alias("top_classes"),
+        "features",
     )
     items = materialize(rank_of_truth(items.withColumn("guessed_class", F.col("top_classes")[0])))
-    results = {
-        "model": model.units(spark),
+    return {
         "accuracy": top_k_accuracy(items, (1, TOP_CLASSES)),
         "confusion_matrix": confusion_matrix(items),
+        "predictions": items.select(
+            "path",
+            F.col("true_class").alias("class_name"),
+            F.col("guessed_class").alias("predicted_class"),
+            "top_classes",
+            "features",
+        ),
     }
-    log.info("Accuracy on the test pictures: %s", save_all(results, output)["accuracy"].first())
-    return items.select(
-        "path",
-        F.col("true_class").alias("class_name"),
-        F.col("guessed_class").alias("predicted_class"),
-        "top_classes",
-    )

@@ -1,17 +1,25 @@
 """Queries on the labelled photos of bearing surfaces."""
 
+from contextlib import suppress
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlewatch import cli
 from spindlewatch.functions.columns import is_finite
-from spindlewatch.models.backbone import Backbone, patch_layer
+from spindlewatch.models.backbone import Backbone, patch_network, read_patch_layer
+from spindlewatch.models.classifier import Layer
+from spindlewatch.models.finetune import Schedule
 from spindlewatch.plans import pictures
+from spindlewatch.session import concurrently
 from spindlewatch.sources.files import TableFiles
 from spindlewatch.sources.pictures import OK, read_pictures, scan_pictures
-from spindlewatch.sources.tables import read_table
+from spindlewatch.sources.tables import read_table, table_path
 from spindlewatch.storage import new_folder
 
 EMBEDDING_WIDTH = 64
+MAX_DATASETS = 1000
 
 
 def image_folder_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,14 +45,35 @@ def image_frozen_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def image_classifier_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predictions for the test pictures from a last layer trained on the frozen features."""
-    output = new_folder(spark, "classifier")
-    return pictures.train_classifier(_photos(spark, sf_dir), _backbone(spark, sf_dir), output)
+    photos, output = _photos(spark, sf_dir), new_folder(spark, "classifier")
+    found = pictures.train_classifier(photos, _backbone(spark, sf_dir), output, Schedule(epochs=0))
+    return found.drop("features")
 
 
 def image_network_fine_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same from two last layers, trained across the cluster in 20 epochs of batches of 64."""
-    output = new_folder(spark, "classifier")
-    return pictures.fine_tune_classifier(_photos(spark, sf_dir), _backbone(spark, sf_dir), output)
+    """The same, with tuned features, after training the pretrained layer too, for 20 epochs."""
+    photos, output = _photos(spark, sf_dir), new_folder(spark, "classifier")
+    return pictures.train_classifier(photos, _pretrained(spark, sf_dir), output)
+
+
+def classify_entry_point(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per dataset and class, the outcome of a short training run from the command line."""
+    paths = _photos(spark, sf_dir).listing().where(F.col("path").rlike("^[^/]*/(train|test)/"))
+    found = paths.select(F.substring_index("path", "/", 1)).distinct().take(MAX_DATASETS + 1)
+    if len(found) > MAX_DATASETS:
+        raise ValueError(f"cannot train on more than {MAX_DATASETS} datasets in one query")
+
+    def classify(dataset: str) -> DataFrame:
+        output = new_folder(spark, "classifier")
+        options = [f"--data-table={table_path(sf_dir, 'image_files')}", f"--dataset={dataset}"]
+        options += [f"--backbone={table_path(sf_dir, 'backbone_weights')}", f"--output={output}"]
+        # A dataset without train pictures is still listed, with no hits.
+        with suppress(cli.NothingToTrainOn):
+            cli.run(spark, ["classify", *options, "--epochs=10", "--size=96", "--batch-size=32"])
+        return pictures.class_results(spark, output).select(F.lit(dataset).alias("dataset"), "*")
+
+    runs = (partial(classify, dataset) for (dataset,) in found or [("",)])
+    return reduce(DataFrame.union, concurrently(spark, *runs))
 
 
 def classifier_head_training(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,8 +96,12 @@ def _photos(spark: SparkSession, sf_dir: str) -> TableFiles:
     return TableFiles(read_table(spark, sf_dir, "image_files"))
 
 
+def _pretrained(spark: SparkSession, sf_dir: str) -> Layer:
+    return read_patch_layer(read_table(spark, sf_dir, "backbone_weights"))
+
+
 def _backbone(spark: SparkSession, sf_dir: str) -> Backbone:
-    return patch_layer(read_table(spark, sf_dir, "backbone_weights"))
+    return patch_network(spark, _pretrained(spark, sf_dir))
 
 
 def _usable(photos: DataFrame, column: str) -> DataFrame:

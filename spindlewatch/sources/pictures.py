@@ -25,29 +25,32 @@ DECODER_FUNCTION = "spindlewatch_decode_picture"
 DECODED_FIELDS = "width int, height int, pixels binary"
 
 
-def read_pictures(files: FileSet, side: int = INPUT_SIDE) -> DataFrame:
-    """Per picture file: ``path``, ``split``, ``class_name``, ``status``, size and ``pixels``.
+def read_pictures(files: FileSet, side: int = INPUT_SIDE, split_level: int = 1) -> DataFrame:
+    """Per picture: ``path``, ``split``, ``class_name``, ``status``, ``is_png``, size and pixels.
 
+    ``split_level`` folders lie above train and test: 0 if ``files`` is one dataset's own folder.
     ``pixels`` is the picture stretched to ``side`` by ``side``, as red, green and blue bytes. The
     content decides the format, not the suffix. Size and pixels are null unless the status is ok.
     """
     pictures = files.where(is_picture("path")).contents()
     _register_decoder(pictures.sparkSession)
     pieces = F.split("path", "/")
-    well_placed = (F.array_size(pieces) == 4) & F.get(pieces, 1).isin(TRAIN, TEST)
+    split, class_name = F.get(pieces, split_level), F.get(pieces, split_level + 1)
+    well_placed = (F.array_size(pieces) == split_level + 3) & split.isin(TRAIN, TEST)
     decoded = F.call_udf(DECODER_FUNCTION, F.when(well_placed, F.col("content")), F.lit(side))
     status = F.when(F.isnull("split"), MISPLACED).when(F.isnull("image"), UNREADABLE).otherwise(OK)
     return pictures.select(
         "path",
-        F.when(well_placed, F.get(pieces, 1)).alias("split"),
-        F.when(well_placed, F.get(pieces, 2)).alias("class_name"),
+        F.when(well_placed, split).alias("split"),
+        F.when(well_placed, class_name).alias("class_name"),
+        F.startswith("content", F.lit(b"\x89PNG")).alias("is_png"),
         computed_once(decoded).alias("image"),
-    ).select("path", "split", "class_name", status.alias("status"), "image.*")
+    ).select("path", "split", "class_name", status.alias("status"), "is_png", "image.*")
 
 
 def scan_pictures(files: FileSet) -> DataFrame:
-    """``read_pictures`` without the pixels."""
-    return read_pictures(files, side=0).drop("pixels")
+    """``read_pictures`` without the format and the pixels."""
+    return read_pictures(files, side=0).drop("is_png", "pixels")
 
 
 @cache

@@ -10,6 +10,16 @@ from pyspark.sql import SparkSession
 
 # MAT element type and array class for each NumPy type.
 MAT_CODES = {"f8": (9, 6), "f4": (7, 7), "i2": (3, 10), "u1": (2, 9)}
+# The first column and row, and the steps, of each pass of an interlaced PNG.
+ADAM7 = [
+    (0, 0, 8, 8),
+    (4, 0, 8, 8),
+    (0, 4, 4, 8),
+    (2, 0, 4, 4),
+    (0, 2, 2, 4),
+    (1, 0, 2, 2),
+    (0, 1, 1, 2),
+]
 
 
 def mat_file(variables: Mapping[str, object], order: str = "<", compress: bool = False) -> bytes:
@@ -40,15 +50,23 @@ def write_tree(root: Path, contents: Mapping[str, bytes]) -> str:
     return str(root)
 
 
-def png(pixels: np.ndarray, palette: np.ndarray | None = None) -> bytes:
-    """Pixels shaped (rows, columns, channels), of 8 or 16 bits; with a palette, its indexes."""
+def png(pixels: np.ndarray, palette: np.ndarray | None = None, interlaced: bool = False) -> bytes:
+    """Pixels shaped (rows, columns, channels), of 1, 8 or 16 bits; with a palette, its indexes."""
     height, width, channels = pixels.shape
     colour_type = 3 if palette is not None else {1: 0, 2: 4, 3: 2, 4: 6}[channels]
-    stored = pixels.astype(pixels.dtype.newbyteorder(">"))
+    depth = 1 if pixels.dtype == bool else 8 * pixels.itemsize
+    passes = [pixels[y::dy, x::dx] for x, y, dx, dy in ADAM7] if interlaced else [pixels]
+    rows = (
+        np.packbits(row) if depth == 1 else row.astype(row.dtype.newbyteorder(">"))
+        for part in passes
+        for row in part
+        if row.size
+    )
+    stream = zlib.compressobj(1)
     chunks = {
-        b"IHDR": struct.pack(">IIBBxxx", width, height, 8 * pixels.itemsize, colour_type),
+        b"IHDR": struct.pack(">IIBBxxB", width, height, depth, colour_type, interlaced),
         **({} if palette is None else {b"PLTE": palette.tobytes()}),
-        b"IDAT": zlib.compress(b"".join(b"\0" + row.tobytes() for row in stored)),
+        b"IDAT": b"".join(stream.compress(b"\0" + row.tobytes()) for row in rows) + stream.flush(),
         b"IEND": b"",
     }
     return b"\x89PNG\r\n\x1a\n" + b"".join(

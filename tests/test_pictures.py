@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spindlewatch.models.backbone import onnx_network
-from spindlewatch.models.classifier import Classifier, fit_last_layer, likeliest_classes
-from spindlewatch.models.finetune import Schedule, fine_tune
+from spindlewatch.models.backbone import onnx_network, patch_network, read_patch_layer
+from spindlewatch.models.classifier import Classifier, Layer
+from spindlewatch.models.finetune import Schedule
 from spindlewatch.plans import pictures
 from spindlewatch.queries import pictures as queries
 from spindlewatch.sources.files import FolderFiles
@@ -15,6 +15,7 @@ from tests.support.encoders import jpeg, mean_colour_network, png, write_tree
 from tests.support.frames import file_table, plan_of, rows_of, stored_rows
 
 RGBA = np.random.default_rng(0).integers(0, 256, (37, 200, 4), dtype=np.uint8)
+BRIEF = Schedule(epochs=2, side=32, batch_size=4, n_shards=2)
 COLOURS = {"red": (200, 30, 30), "green": (30, 200, 30), "deep blue": (30, 30, 200)}
 
 
@@ -56,6 +57,8 @@ def test_stored_values_survive_every_png_layout(spark):
         "grey alpha": (png(RGBA[..., :2]), grey.repeat(3, axis=2)),
         "palette": (png(grey, palette), palette[grey[..., 0]]),
         "deep": (png(RGBA.astype(np.uint16) * 257), RGBA[..., :3]),
+        "interlaced": (png(RGBA, interlaced=True), RGBA[..., :3]),
+        "one bit": (png(grey > 99), 255 * (grey > 99).repeat(3, axis=2)),
         "dot": (png(RGBA[:1, :1]), RGBA[:1, :1, :3]),
     }
     found = decoded(spark, {name: content for name, (content, _) in cases.items()})
@@ -63,6 +66,15 @@ def test_stored_values_survive_every_png_layout(spark):
         assert np.array_equal(found[name], stretched(pixels)), name
 
 
+@pytest.mark.parametrize("shape", [(16384, 16385, 1), (16000, 16000, 4)])
+def test_a_picture_as_large_as_the_heap_is_read_exactly(spark, shape):
+    height, width, channels = shape
+    ramp = (np.arange((height + width) * channels) % 251).astype(np.uint8)
+    diagonals = np.lib.stride_tricks.as_strided(ramp, shape, (channels, channels, 1))
+    found = decoded(spark, {"huge": png(diagonals)})["huge"]
+    assert (found == stretched(diagonals)[..., :3]).all()
+
+
 def test_the_bytes_decide_the_format_and_damage_is_noticed(spark):
     ramp = np.arange(60, 180, dtype=np.uint8).reshape(1, -1, 1).repeat(40, axis=0).repeat(3, axis=2)
     photo, drawing = jpeg(spark, RGBA[..., :3]), png(RGBA)
@@ -125,7 +137,7 @@ def test_an_onnx_backbone_with_a_free_or_fixed_batch(spark, tmp_path, input_shap
 def test_training_from_a_folder_writes_all_results(spark, tmp_path, mean_colour):
     odd = {"set/test/unseen/1.png": png(RGBA), "set/train/red/bad.png": b"", "stray.png": png(RGBA)}
     files = FolderFiles.scan(spark, write_tree(tmp_path / "photos", colour_patches() | odd))
-    rows = pictures.train_classifier(files, mean_colour, str(tmp_path / "out")).collect()
+    rows = pictures.train_classifier(files, mean_colour, str(tmp_path / "out"), BRIEF).collect()
     assert [row.class_name for row in rows if row.predicted_class != row.class_name] == ["unseen"]
     assert all(sorted(row.top_classes) == sorted(COLOURS) for row in rows)
 
@@ -141,38 +153,54 @@ def test_training_from_a_folder_writes_all_results(spark, tmp_path, mean_colour)
 @pytest.mark.parametrize(("trained", "guesses"), [("red", [["red"]] * 6), ("nothing", [])])
 def test_one_train_class_or_none(spark, tmp_path, mean_colour, trained, guesses):
     files = file_table(spark, colour_patches()).where(F.col("path").rlike(f"test|{trained}"))
-    rows = pictures.train_classifier(files, mean_colour, str(tmp_path / "out")).collect()
+    rows = pictures.train_classifier(files, mean_colour, str(tmp_path / "out"), BRIEF).collect()
     assert [row.top_classes for row in rows] == guesses
 
 
-def test_fine_tuning_learns_what_one_layer_cannot(spark, tmp_path):
-    examples = spark.range(3000).selectExpr(
-        "id",
-        "array(100 + sin(id), cos(1.7 * id) / 50, 3D) as features",
-        "string(sin(id) * cos(1.7 * id) > 0) as class_name",
-    )
-    train, held_out = examples.where("id < 2500"), examples.where("id >= 2500")
+@pytest.mark.parametrize("tuned", [False, True])
+def test_the_model_depends_on_neither_test_pictures_nor_layout(spark, tmp_path, tuned):
+    pretrained = Layer(np.random.default_rng(1).normal(0, 0.05, (6, 768)), np.ones(6))
+    backbone = pretrained if tuned else patch_network(spark, pretrained)
+    photos = colour_patches()
+    altered = {path: png(RGBA) if "test" in path else photos[path] for path in reversed(photos)}
+    for name, contents in (("one", photos), ("other", altered)):
+        pictures.train_classifier(
+            file_table(spark, contents), backbone, f"{tmp_path}/{name}", BRIEF
+        )
+    one, other = (Classifier.load(spark, f"{tmp_path}/{name}/model") for name in ("one", "other"))
+    assert one.layer.weights == pytest.approx(other.layer.weights)
+    if tuned:
+        saved = (spark.read.parquet(f"{tmp_path}/{name}/backbone") for name in ("one", "other"))
+        one, other = (read_patch_layer(units).weights - pretrained.weights for units in saved)
+        assert one == pytest.approx(other) and 0 < np.abs(one).max() < 0.01
+
+
+def assert_accurate(rows):
+    assert all(len(set(row.top_classes)) == 5 for row in rows)
+    assert all(row.predicted_class == row.top_classes[0] for row in rows)
+    assert np.mean([row.predicted_class == row.class_name for row in rows]) >= 0.9
+    assert np.mean([row.class_name in row.top_classes for row in rows]) >= 0.9
 
-    def accuracy(model):
-        right = likeliest_classes(1)[0] == F.col("class_name")
-        return model.score(held_out).where(right).count() / 500
 
-    schedule = Schedule(epochs=6, hidden_units=(32, 16))
-    fine_tune(train, "id", schedule).save(spark, str(tmp_path / "model"))
-    saved = Classifier.load(spark, str(tmp_path / "model"))
-    assert accuracy(saved) > 0.95
-    assert accuracy(fit_last_layer(train, standardize=True)) < 0.8
-    again = fine_tune(train.repartition(3), "id", schedule)
-    assert again.layers[-1].weights == pytest.approx(saved.layers[-1].weights)
+def test_held_out_accuracy_on_the_sample_photos(spark, large_tables):
+    assert_accurate(queries.image_classifier_job(spark, large_tables).collect())
 
 
-@pytest.mark.parametrize("job", [queries.image_classifier_job, queries.image_network_fine_tuning])
-def test_held_out_accuracy_on_the_sample_photos(spark, large_tables, job):
-    rows = job(spark, large_tables).collect()
-    assert all(len(set(row.top_classes)) == 5 for row in rows)
-    assert all(row.predicted_class == row.top_classes[0] for row in rows)
-    assert np.mean([row.predicted_class == row.class_name for row in rows]) >= 0.7
-    assert np.mean([row.class_name in row.top_classes for row in rows]) >= 0.9
+def test_fine_tuning_moves_the_features_and_stays_accurate(spark, large_tables):
+    rows = queries.image_network_fine_tuning(spark, large_tables).collect()
+    assert_accurate(rows)
+    frozen = dict(queries.image_frozen_features(spark, large_tables)["path", "features"].collect())
+    moves = [np.abs(np.subtract(row.features, frozen[row.path])).max() for row in rows]
+    assert np.quantile(moves, 0.1) > 0.001
+
+
+def test_a_short_run_from_the_command_line_reports_each_class(spark, large_tables):
+    found = queries.classify_entry_point(spark, large_tables).toPandas()
+    usable = queries.image_class_counts(spark, large_tables).toPandas()
+    assert found[["n_train", "n_test"]].sum().equals(usable[["n_train", "n_test"]].sum())
+    assert (found.top1_hits <= found.top5_hits).all() and (found.top5_hits <= found.n_test).all()
+    assert found.top1_hits.sum() >= 0.9 * found.n_test.sum()
+    assert not found.top5_hits[found.n_train == 0].any()
 
 
 def test_the_last_layer_nearly_reaches_the_minimum(spark, tables):

@@ -13,7 +13,9 @@ GIVEN_NAMES = {
         Pierre Richard Robert Stefan Thomas William
     """.split(),
     ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    ("cyrillic", "male"): """
+        Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей
+    """.split(),
     ("greek", "female"): "Άννα Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }

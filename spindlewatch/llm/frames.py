@@ -1,17 +1,18 @@
 """DataFrame plumbing that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spindlewatch.storage import materialize
+from spindlewatch.storage import materialize, materialize_with
 
 ROW_KEY = ("owner", "variant")
 SLICE_BYTES = 1 << 21
@@ -41,23 +42,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a shared working table and release the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, True)
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
-def checkpoint_with(rows: DataFrame, total: Column) -> tuple[DataFrame, int | float]:
-    """``checkpoint`` the rows and take an aggregate of them on the way; null counts as 0.
+def checkpoint_with(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """``checkpoint`` the rows and take a total as ``materialize_with`` does; null counts as 0."""
+    with _releasing_shuffles(rows.sparkSession):
+        written, (value,) = materialize_with(rows, total)
+    return written, value or 0
 
-    A retried task may be counted twice, so the figure suits sizing and tests for zero.
-    """
-    seen = Observation()
-    written = checkpoint(rows.observe(seen, total.alias("total")))
-    return written, seen.get["total"] or 0
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Batches:

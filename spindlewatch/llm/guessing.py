@@ -88,7 +88,9 @@ def patterns(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
     yield from _walks(value)
     for match in REPEAT.finditer(value):
         unit_cost, _ = cheapest_guess(match[1], ranks)
-        yield Segment("repeat", *match.span(), unit_cost + math.log10(len(match[0]) / len(match[1])))
+        yield Segment(
+            "repeat", *match.span(), unit_cost + math.log10(len(match[0]) / len(match[1]))
+        )
 
 
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:

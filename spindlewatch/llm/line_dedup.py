@@ -176,7 +176,8 @@ class LineIndex:
         n_shards, min_length = self.n_shards, self.min_length
         size = self.filters.agg(F.sum(F.length("fingerprints"))).first()[0] or 0
         if size <= max_broadcast_bytes:
-            tables = {shard: CuckooFilter.from_bytes(f).table for shard, f in self.filters.collect()}
+            stored = self.filters.collect()
+            tables = {shard: CuckooFilter.from_bytes(data).table for shard, data in stored}
             shared = docs.sparkSession.sparkContext.broadcast(tables)
 
             def probe(batches: Batches) -> Iterator[list]:

@@ -90,7 +90,7 @@ class HiddenMarkovModel:
             evidence.append(emitted * scale)
             expected = move.T @ alphas[-1]
 
-        # Going back, each alpha becomes the state's posterior, and the evidence takes in the future.
+        # Going back, each alpha becomes a posterior, and the evidence takes in the future.
         pairs = np.zeros(move.shape)
         for time in range(len(seen) - 1, 0, -1):
             before = alphas[time - 1][:, : active[time]]
@@ -118,7 +118,8 @@ class HiddenMarkovModel:
 
         states = [f"state_{index}" for index in range(n_states)]
         fields = ", ".join(["event int", *(f"{name} double" for name in states)])
-        partial = map_batches(sequences.select("symbols").where("length(symbols) > 0"), count, fields)
+        nonempty = sequences.select("symbols").where(F.length("symbols") > 0)
+        partial = map_batches(nonempty, count, fields)
         summed = partial.groupBy("event").agg(*map(F.sum, states)).toArrow()
         shared.destroy()
         counts = np.zeros(shape)

@@ -140,7 +140,7 @@ def _plan(
     targets: Mapping[Source, Fraction],
     block_words: int,
 ) -> tuple[DataFrame, int]:
-    """A row per source, which owns the points from ``low`` to ``high``; and the number of blocks."""
+    """A row per source, which owns the points ``low`` to ``high``; and the number of blocks."""
     quotas = [round(targets[source]) for source in sizes]
     borders = list(accumulate((-(-quota // block_words) for quota in quotas), initial=0))
     rows = [
@@ -172,7 +172,7 @@ def _schedule(plan: DataFrame, n_blocks: int) -> DataFrame:
     )
     slots = plan.sparkSession.range(1 << bits).select(F.col("id").alias("slot"), point.alias("x"))
 
-    # Cutting the points into about MAX_SOURCES cells turns the search for a share into an equi-join.
+    # About MAX_SOURCES cells of points turn the search for a share into an equi-join.
     cell_bits = max(bits - MAX_SOURCES.bit_length(), 0)
     low, high, x = F.col("low"), F.col("high"), F.col("x")
     cells = F.sequence(F.shiftright(low, cell_bits), F.shiftright(high - 1, cell_bits))
@@ -185,7 +185,7 @@ def _schedule(plan: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def _blocks(documents: DataFrame, block_words: int, bucket_bits: int, seed: int) -> DataFrame:
-    """The pieces of each source's shuffled documents, up to its quota, by ``lane`` and ``block``."""
+    """Each source's shuffled documents in pieces, up to its quota, by ``lane`` and ``block``."""
     epochs = F.sequence(F.lit(0), F.col("n_epochs") - 1)
     draw = F.xxhash64(F.lit(seed), "epoch", *ROW_KEY)
     bucket = F.col("epoch").cast("long") * (1 << bucket_bits) + F.shiftright(draw, 64 - bucket_bits)

@@ -11,7 +11,7 @@ and shares enough shingles to have a link at all, meets all other members in til
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby
@@ -114,7 +114,8 @@ def near_duplicate_groups(
     ``chunk_shingles`` bounds the work of a task and does not affect the result.
 
     Texts without words, null ones too, are linked with nothing. So are rows without ``doc_id``,
-    which are kept under a null component. Rows that share an id share their links and their verdict.
+    which are kept under a null component. Rows that share an id share their links and their
+    verdict.
     """
     sketches = checkpoint(_sketches(docs, minhash))
     usable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
@@ -292,7 +293,7 @@ class _Search:
 
 
 def _tiles(divided: DataFrame) -> DataFrame:
-    """Seat members so that each stray chunk meets every chunk, but the core's chunks do not meet."""
+    """Seat members so that each stray chunk meets every chunk, but core chunks do not meet."""
     stray = F.col("component_id") != F.col("core")
     n_stray, n_core = F.col("n_stray"), F.col("n_core")
     chunk = F.when(stray, _chunk(n_stray)).otherwise(n_stray + _chunk(n_core))
@@ -302,7 +303,7 @@ def _tiles(divided: DataFrame) -> DataFrame:
 
 
 def _cluster(
-    ids: tuple[int, ...], known: tuple[int, ...], texts: tuple[bytes, ...], minhash: CirculantMinHash
+    ids: Sequence[int], known: Sequence[int], texts: Sequence[bytes], minhash: CirculantMinHash
 ) -> Iterator[tuple[int, int]]:
     """Link each document to the smallest of its cluster; those with one ``known`` label are one.
 

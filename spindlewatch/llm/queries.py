@@ -1,7 +1,8 @@
 """Ready-made corpus queries over a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding). Long outputs are reported as SHA-256 digests.
+(item_id, text) and ``embeddings`` (vec_id, embedding). Long outputs are reported as SHA-256
+digests.
 """
 
 import logging

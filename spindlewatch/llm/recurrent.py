@@ -61,9 +61,11 @@ class Reading:
 
         self.states = states.reshape(*windows.shape, -1)
         self.keys = np.tanh(self.states @ weights["attention"])
-        interest = np.where(windows == len(self.inputs) - 1, -np.inf, self.keys @ weights["context"])
+        padded = windows == len(self.inputs) - 1
+        interest = np.where(padded, -np.inf, self.keys @ weights["context"])
         interest = np.exp(interest - interest.max(axis=0))
-        self.attention, self.values = interest / interest.sum(axis=0), self.states @ weights["output"]
+        self.attention = interest / interest.sum(axis=0)
+        self.values = self.states @ weights["output"]
         self.pooled = (self.attention * self.values).sum(axis=0)
         return self.pooled + weights["offset"]
 

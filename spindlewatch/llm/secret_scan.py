@@ -39,12 +39,13 @@ CREDENTIAL_WORDS = (
     "pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credentials?|(?:api|access|private)[-_]?key"
     "|kennwort|mot de passe|contraseña"
 )
+SIGN_OR_VERB = r"""(?:["']? *(?:=>|:=|[:=]) *| (?:is|ist|est|es):? )"""
 QUOTED_OR_BARE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;]))"""
 # In each context the value is the last group that matched.
 CONTEXTS = [
     re.compile(pattern, re.IGNORECASE)
     for pattern in (
-        rf"""(?:{CREDENTIAL_WORDS})(?:["']? *(?:=>|:=|[:=]) *| (?:is|ist|est|es):? ){QUOTED_OR_BARE}""",
+        rf"(?:{CREDENTIAL_WORDS}){SIGN_OR_VERB}{QUOTED_OR_BARE}",
         rf"(?:--(?:{CREDENTIAL_WORDS})|bearer) +{QUOTED_OR_BARE}",
         r"://[^\s:/@]*:([^\s/@]+)@",
     )
@@ -56,14 +57,14 @@ ANY_SIGN = f"(?i:{CREDENTIAL_WORDS}|bearer)|://|AKIA|[0-9a-f]{{32}}"
 COMMON_PASSWORDS = """
     password 123456 qwerty admin secret letmein welcome iloveyou monkey dragon login abc123 master
     sunshine princess football baseball shadow superman hunter trustno1 hello love freedom whatever
-    summer winter spring autumn changeme default example sample test dummy root user guest pass token
-    key api access your my here none null true false required optional missing invalid incorrect
-    expired redacted hidden placeholder string value
+    summer winter spring autumn changeme default example sample test dummy root user guest pass
+    token key api access your my here none null true false required optional missing invalid
+    incorrect expired redacted hidden placeholder string value
 """.split()
 
 FINDINGS = (
-    "findings array<struct<kind: string, start: long, end: long, value_start: long, "
-    "log10_guesses: double, patterns: array<string>>>"
+    "findings array<struct<kind: string, start: long, end: long, log10_guesses: double, "
+    "patterns: array<string>>>"
 )
 
 
@@ -71,7 +72,6 @@ class Finding(NamedTuple):
     kind: str
     start: int
     end: int
-    value_start: int
     log10_guesses: float
     patterns: list[str]
 
@@ -95,9 +95,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Per row: ``keep`` and its ``findings``, by start and then by kind in the order of ``SHAPES``.
 
-    A finding has a span in code points, end exclusive, the start of the value in it, and that
-    value's guess cost and cheapest patterns given the ranked ``words``. A value that has one of
-    the shapes is not reported again. Secrets themselves are never copied into the result.
+    A finding is the span of a value, in code points and with the end exclusive, with its guess cost
+    and cheapest patterns given the ranked ``words``. A value with one of the shapes is not reported
+    again for its context. Secrets themselves are never copied into the result.
 
     Null and empty texts have no findings. Repeated rows and null ids are scanned as usual.
     """
@@ -115,19 +115,19 @@ def scan_secrets(
 
 
 def _findings(text: str, ranks: Mapping[str, int], min_cost: float) -> Iterator[Finding]:
-    def rated(kind: str, start: int, value_start: int, end: int) -> Finding:
-        cost, segments = cheapest_guess(text[value_start:end], ranks)
-        return Finding(kind, start, end, value_start, cost, [part.pattern for part in segments])
+    def rated(kind: str, start: int, end: int) -> Finding:
+        cost, segments = cheapest_guess(text[start:end], ranks)
+        return Finding(kind, start, end, cost, [part.pattern for part in segments])
 
     reported: dict[int, int] = {}
     for kind, (pattern, min_length) in SHAPES.items():
         for match in pattern.finditer(text):
             if len(match["value"]) >= min_length:
                 reported.setdefault(*match.span("value"))
-                yield rated(kind, match.start(), *match.span("value"))
+                yield rated(kind, *match.span("value"))
     for context in CONTEXTS:
         for start, end in (match.span(match.lastindex) for match in context.finditer(text)):
             if reported.get(start, 0) < end:
                 reported[start] = end
-                if (finding := rated(HARD_TO_GUESS, start, start, end)).log10_guesses >= min_cost:
+                if (finding := rated(HARD_TO_GUESS, start, end)).log10_guesses >= min_cost:
                     yield finding

@@ -59,7 +59,9 @@ WITH texts AS (
 ), lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM texts
 ), keyed AS (
-    SELECT *, regexp_replace({_lowered("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    SELECT *,
+        regexp_replace({_lowered("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')
+            AS key
     FROM lines
 ), judged AS (
     SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped

@@ -55,10 +55,10 @@ def remove_repeats(
 ) -> DataFrame:
     """Per row: ``keep``, ``n_bytes``, the removed byte ``spans`` and the ``kept`` bytes.
 
-    Every byte goes that lies in a string of ``min_length`` bytes which also starts anywhere else, in
-    the same or another row; no copy is spared. Spans are maximal and their ends exclusive. They may
-    divide a UTF-8 character, which ``make_valid_utf8`` mends. ``anchor_bytes`` bounds the text that
-    is sorted at once and does not affect the result.
+    Every byte goes that lies in a string of ``min_length`` bytes which also starts anywhere else,
+    in the same or another row; no copy is spared. Spans are maximal and their ends exclusive. They
+    may divide a UTF-8 character, which ``make_valid_utf8`` mends. ``anchor_bytes`` bounds the text
+    that is sorted at once and does not affect the result.
 
     A null text has no bytes. Repeated rows are copies of each other, and a row without ``doc_id``
     takes part like any other.
@@ -70,7 +70,8 @@ def remove_repeats(
     suspects = checkpoint(_suspect_runs(rows, min_length, slack))
 
     listed, _ = sift(rows.select(*ROW_KEY, "bytes"), suspects, *ROW_KEY)
-    whole = listed.join(suspects, list(ROW_KEY)).withColumns({"start": F.lit(0), "copies": F.lit(1)})
+    whole = listed.join(suspects, list(ROW_KEY))
+    whole = whole.withColumns({"start": F.lit(0), "copies": F.lit(1)})
     pieces = _balanced_pieces(whole, min_length, slack, anchor_bytes)
     unique = map_batches(
         pieces.repartition("anchor").sortWithinPartitions("anchor"),
@@ -98,7 +99,8 @@ def bucket_pointers(data: np.ndarray, group: np.ndarray, depth: int) -> np.ndarr
     """For each suffix, the place from 1 at which its bucket starts in the suffix array.
 
     Suffixes are ordered by ``group`` and their first ``depth`` bytes. Each refinement sorts the
-    undecided buckets by the pointers, as last updated, of the suffixes one sorted length further on.
+    undecided buckets by the pointers, as last updated, of the suffixes one sorted length further
+    on.
     """
     size, known = len(data), min(INITIAL_GRAM, depth)
     padded = np.append(data, np.zeros(known, np.uint8))

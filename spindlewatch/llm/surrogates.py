@@ -37,11 +37,11 @@ def replace_personal_data(
     """Per row: ``keep``, the rewritten ``text``, and the distinct ``surrogates`` put into it.
 
     The same ``key`` and corpus give the same result. Whoever can read the job's query plans can
-    recompute surrogates. A name that a document gives in full or with a title is also replaced where
-    it stands alone there.
+    recompute surrogates. A name that a document gives in full or with a title is also replaced
+    where it stands alone there.
 
-    Texts without personal data, null and empty ones too, are returned as they are. Repeated rows and
-    rows without ``doc_id`` are rewritten like any other.
+    Texts without personal data, null and empty ones too, are returned as they are. Repeated rows
+    and rows without ``doc_id`` are rewritten like any other.
     """
     rows = with_row_key(docs, *keep)
     mentions = checkpoint(_mentions(rows))
@@ -122,7 +122,8 @@ def _given_name_exchanges(key: bytes) -> dict[str, str]:
 def _hmac(key: bytes, message: Column) -> Column:
     block = sha256(key).digest().ljust(HMAC_BLOCK, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
 
 
 def _draw(seed: Column, widening: int) -> Column:
@@ -208,7 +209,8 @@ def _rewritten() -> Column:
     def swapped(table: Column) -> Column:
         gaps = F.split("text", entities.REPLACEABLE)
         found = F.regexp_extract_all("text", F.lit(entities.REPLACEABLE), 0)
-        parts = F.zip_with(gaps, found, lambda gap, x: F.concat_ws("", gap, F.coalesce(table[x], x)))
+        words = F.transform(found, lambda word: F.coalesce(table[word], word))
+        parts = F.zip_with(gaps, words, lambda gap, word: F.concat_ws("", gap, word))
         return F.array_join(parts, "")
 
     return let(F.map_from_arrays("swaps.mention", "swaps.surrogate"), swapped)

@@ -51,15 +51,14 @@ def top_k_search(
 
     def tiles(brackets: DataFrame) -> DataFrame:
         asking = _packed(brackets, n_query_blocks, "row", "queries")
-        return (
-            asking.withColumn("column", _each_of(n_blocks))
-            .join(blocks.withColumn("row", _each_of(n_query_blocks)).hint("merge"), ["row", "column"])
-            .select("queries", "candidates")
-        )
+        asking = asking.withColumn("column", _each_of(n_blocks))
+        offered = blocks.withColumn("row", _each_of(n_query_blocks)).hint("merge")
+        return asking.join(offered, ["row", "column"]).select("queries", "candidates")
 
     # A query's k-th score lies among the 2**width values from its ``low`` on.
     bound = min(math.ceil(query_norm * norm * (1 + 1e-9)), SCORE_LIMIT)
-    brackets, width = queries.withColumn("low", F.lit(-bound).cast("long")), (2 * bound).bit_length()
+    brackets = queries.withColumn("low", F.lit(-bound).cast("long"))
+    width = (2 * bound).bit_length()
     while width:
         width = max(width - bin_bits, 0)
         count = partial(_histograms, k=k, shift=width, n_bins=1 << bin_bits)

@@ -3,13 +3,15 @@
 A text is cut into overlapping windows of words, all of which are scored, and it is as toxic as its
 worst window. Training therefore needs only a label per document.
 
-A word enters the network as its own embedding, the mean embedding of its character trigrams, and the
-evidence that the training texts give about it, its beginning and its ending. That evidence (after
-Wang and Manning, 2012) lets a few hundred labels do what embeddings alone need thousands for.
+A word enters the network as its own embedding, the mean embedding of its character trigrams, and
+the evidence that the training texts give about it, its beginning and its ending. That evidence
+(after Wang and Manning, 2012) lets a few hundred labels do what embeddings alone need thousands
+for.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +62,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's ``weights``, and the ``evidence`` of the word parts with the sorted ``keys``."""
+    """The network's ``weights``, and the ``evidence`` of word parts with the sorted ``keys``."""
 
     weights: Weights
     keys: np.ndarray
@@ -69,10 +71,10 @@ class ToxicityModel:
     stride: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, plan: Training = Training()) -> "ToxicityModel":
-        """Train on the documents whose ``labels.toxic`` is 0 or 1; the same rows give the same model.
+    def fit(cls, docs: DataFrame, labels: DataFrame, plan: Training = Training()) -> Self:
+        """Train on the documents whose ``labels.toxic`` is 0 or 1, in a repeatable way.
 
-        Other labels, null ids and texts without words are ignored. Repeated rows count once, and a
+        Other labels, null ids and texts without words are ignored. Equal texts count once, and a
         document with both labels is toxic. Unless both classes occur, all scores stay below 0.5.
         """
         sample = _training_sample(docs, labels, plan)
@@ -99,7 +101,9 @@ class ToxicityModel:
         known = pc.index_in(_part_keys(texts.words).ravel(), pa.array(self.keys)).fill_null(-1)
         evidence = np.append(self.evidence, np.float32(0))[known.to_numpy()].reshape(-1, len(PARTS))
         reading = Reading(self.weights, _Spelling.of(texts.words).inputs(self.weights, evidence))
-        windows, row = _windows(texts.tokens, texts.offsets, len(evidence), self.window, self.stride)
+        windows, row = _windows(
+            texts.tokens, texts.offsets, len(evidence), self.window, self.stride
+        )
         worst = np.full(len(batch), -np.inf)
         np.maximum.at(worst, row, _logits(reading, windows))
         return sigmoid(worst)
@@ -141,7 +145,8 @@ class _Spelling:
     def inputs(self, weights: Weights, evidence: np.ndarray) -> np.ndarray:
         """A row per word, and one of padding."""
         trigrams = weights["trigrams"].take(self.trigrams, axis=0)
-        characters = np.add.reduceat(trigrams, offsets_of(self.lengths)[:-1]) / self.lengths[:, None]
+        characters = np.add.reduceat(trigrams, offsets_of(self.lengths)[:-1])
+        characters /= self.lengths[:, None]
         rows = np.hstack([weights["words"][self.words], characters, evidence], dtype=np.float32)
         return np.pad(rows, ((0, 1), (0, 0)))
 
@@ -204,7 +209,8 @@ def _windows(
 
 def _logits(reading: Reading, windows: np.ndarray) -> np.ndarray:
     starts = range(0, windows.shape[1], WINDOWS_AT_ONCE)
-    return np.concatenate([[], *(reading.logits(windows[:, s : s + WINDOWS_AT_ONCE]) for s in starts)])
+    parts = (reading.logits(windows[:, start : start + WINDOWS_AT_ONCE]) for start in starts)
+    return np.concatenate([[], *parts])
 
 
 def _train(texts: _Texts, labels: np.ndarray, counts: _PartCounts, plan: Training) -> Weights:
@@ -216,7 +222,10 @@ def _train(texts: _Texts, labels: np.ndarray, counts: _PartCounts, plan: Trainin
     clean, toxic = (np.flatnonzero((labels == k) & (np.diff(texts.offsets) > 0)) for k in (0, 1))
     optimizer = Adam(weights)
     for step in range(plan.n_steps if len(clean) and len(toxic) else 0):
-        batch = [*random.choice(clean, plan.clean_per_step), *random.choice(toxic, plan.toxic_per_step)]
+        batch = [
+            *random.choice(clean, plan.clean_per_step),
+            *random.choice(toxic, plan.toxic_per_step),
+        ]
         words, tokens = zip(*(np.unique(texts[index], return_inverse=True) for index in batch))
         evidence = np.vstack([*map(counts.evidence_of_others, words, labels[batch])])
         spelling = _Spelling.of(texts.words.take(np.concatenate(words)))
@@ -258,7 +267,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, plan: Training) -> pa.T
         docs.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")
         .where(F.octet_length("text") <= plan.sample_bytes)
-        .distinct()
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         .withColumn("bytes", so_far)
         .where(F.col("bytes") <= plan.sample_bytes)
         .toArrow()

@@ -24,7 +24,9 @@ def brute_force(rows):
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         keys = [line.encode().strip().lower().decode() for line in lines]
-        kept = [x for x, key in zip(lines, keys) if not doc_id or len(key) < 10 or first[key] == doc_id]
+        kept = [
+            x for x, key in zip(lines, keys) if not doc_id or len(key) < 10 or first[key] == doc_id
+        ]
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
@@ -65,7 +67,9 @@ def test_lines_can_travel_to_the_filters(spark, both, without_broadcasts):
 
 def test_deleting_undoes_inserting_in_a_later_job(spark, early, both, tmp_path):
     both.save(str(tmp_path))
-    undone = LineIndex.load(spark, str(tmp_path)).delete(corpus(spark, [*LATE, (None, ""), (4, "")]))
+    undone = LineIndex.load(spark, str(tmp_path)).delete(
+        corpus(spark, [*LATE, (None, ""), (4, "")])
+    )
     assert tuples(undone.counts, *early.counts.columns) == tuples(early.counts)
     marks = (CuckooFilter.from_bytes(row.fingerprints).table for row in undone.filters.collect())
     assert sum(map(np.count_nonzero, marks)) == 2

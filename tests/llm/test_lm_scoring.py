@@ -71,7 +71,9 @@ def test_scores_of_odd_rows_equal_a_plain_computation(spark, n_training):
     for row in scored:
         own = tokens(row.text)
         assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / total) for t in own))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((counts[t] + 0.1) / total) for t in own)
+        )
         walk = model.log10_likelihoods(packed([[symbols.get(token, RARE) for token in own]]))[0]
         spelling = sum(math.log10((counts[t] + 0.1) / rare_total) for t in own if t not in symbols)
         assert row.score == pytest.approx(walk + spelling)

@@ -31,7 +31,9 @@ def test_each_stage_acts_on_what_it_is_meant_for(spark, tmp_path):
     rows = [(i, prose(40, i) + " grokwit snarfler" * (i % 5 == 0)) for i in range(200)]
     labels = [(i, int(i % 5 == 0)) for i in range(200)]
     folder = str(tmp_path)
-    docs = write_tables(spark, folder, [*rows, *PLANTED.items(), *odd_rows()], labels, [(1, QUESTION)])
+    docs = write_tables(
+        spark, folder, [*rows, *PLANTED.items(), *odd_rows()], labels, [(1, QUESTION)]
+    )
 
     dropped, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -53,13 +53,15 @@ def test_the_segmentation_is_the_cheapest_of_all(parts):
 
 def test_shapes_and_hard_values_are_found_but_prose_is_not(spark):
     cases = {
-        f"é😀 TOKEN' = \"{HEX}\"": [("assign", f"TOKEN' = \"{HEX}"), ("hex", HEX)],
+        f"é😀 TOKEN' = \"{HEX}\"": [("assign", HEX), ("hex", HEX)],
         "AKIAAAAABBBBCCCC AKIAAAAABBBBCCC": [("access", "AKIAAAAABBBBCCCC")],
         f"secret=abc {HEX[1:]} {HEX.upper()}": [],
-        "apikey: xxxxxxxx": [("assign", "apikey: xxxxxxxx")],
+        "apikey: xxxxxxxx": [("assign", "xxxxxxxx")],
         "my password is Tr4!q#8zW.": [("credential", "Tr4!q#8zW")],
         "passphrase => 'vq7 blorm Zx'": [("credential", "vq7 blorm Zx")],
-        "db://ann:k8$Wq2!p@host/x --pwd 9fK#2pLq": [("credential", "k8$Wq2!p"), ("credential", "9fK#2pLq")],
+        "db://ann:k8$Wq2!p@host/x --pwd 9fK#2pLq": [
+            ("credential", "k8$Wq2!p"), ("credential", "9fK#2pLq")
+        ],
         "the password is required, pwd=qwertyuiop pwd: ************": [],
         "this token is extraordinarily long. " * 3: [],
     }
@@ -72,7 +74,9 @@ def test_odd_rows_and_a_very_long_value(spark):
     docs = corpus(spark, [*odd_rows(), (1, "token=" + "Qz" * 10_000)])
     found = scan_secrets(docs, attacker_words(docs)).collect()
     assert len(found) == len(odd_rows()) + 1
-    assert [(one.end, one.patterns) for row in found for one in row.findings] == [(20_006, ["repeat"])]
+    assert [(one.end, one.patterns) for row in found for one in row.findings] == [
+        (20_006, ["repeat"])
+    ]
     assert scan_secrets(corpus(spark, []), attacker_words(corpus(spark, []))).isEmpty()
 
 

@@ -59,7 +59,9 @@ def test_borders_overlaps_and_odd_rows(spark):
 
 def test_crowded_anchors_are_split_without_loss(spark, without_broadcasts):
     line = "a common line"
-    rows = [(i, f"{prose(4, i, ['a', 'b'])}{line}{prose(4, 999 - i, ['a', 'b'])}") for i in range(90)]
+    rows = [
+        (i, f"{prose(4, i, ['a', 'b'])}{line}{prose(4, 999 - i, ['a', 'b'])}") for i in range(90)
+    ]
     assert_equals_brute_force(spark, rows, 24, anchor_bytes=100)
 
 

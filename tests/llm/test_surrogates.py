@@ -15,11 +15,13 @@ TEXTS = {
     "formats": "Jo.Doe7@mail.example.org, +1 (454) 555-9913; 078-05-1120 at 10.200.3.45.",
     "respelled": "JO.DOE7@MAIL.EXAMPLE.ORG 454.555.9913",
     "cards": "4111 1111 1111 1111 / 4111111111111111 / 378282246310005 / 5500000000000005",
-    "names": "Anna Quellmann met Dr. Peter Ostrowski; Mrs Quellmann left, so Peter saw Ostrowski go",
+    "names": "Anna Queller met Dr. Peter Ostrowski; Mrs Queller left, so Peter saw Ostrowski go",
     "scripts": "Ольга Смирнова , Иван Кузнецов , Νίκος Παπαδόπουλος",
     "clean": "Version 2.0.1 of 1999-12-31 costs 1,234.50; see 1.2.3.4.5, 300.1.1.1 or @home. Anna!",
 }
-ODD = [*odd_rows(), (None, "a@b.cc"), (None, "c@d.ee"), (70, "a@b.cc " * 3000), (70, "a@b.cc " * 3000)]
+ODD = [
+    *odd_rows(), (None, "a@b.cc"), (None, "c@d.ee"), (70, "a@b.cc " * 3000), (70, "a@b.cc " * 3000)
+]
 
 
 def rewrite(spark, key, rows=()):
@@ -109,7 +111,9 @@ def test_an_empty_table(spark):
 def test_no_value_of_the_sample_corpus_survives(spark, tables):
     private = re.compile(r"[\w.]+@[\w.]+\w|\d+\.\d+\.\d+\.\d+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}")
     before = {row["doc_id"]: row["text"] for row in stored_rows(tables, "documents")}
-    after = {row.doc_id: row.text for row in queries.personal_data_surrogates(spark, tables).collect()}
+    after = {
+        row.doc_id: row.text for row in queries.personal_data_surrogates(spark, tables).collect()
+    }
     old, new = ({*private.findall(" ".join(texts.values()).lower())} for texts in (before, after))
     assert len(old) == len(new) > 0 and not old & new
     assert all(private.sub("", after[i]) == private.sub("", text) for i, text in before.items())

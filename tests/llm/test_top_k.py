@@ -10,7 +10,9 @@ VECTORS = "vec_id long, vector array<long>, low int, score int"
 
 
 def search(spark, queries, candidates, k, **options):
-    frames = (table(spark, [(*row, 0, 0) for row in rows], VECTORS) for rows in (queries, candidates))
+    frames = (
+        table(spark, [(*row, 0, 0) for row in rows], VECTORS) for rows in (queries, candidates)
+    )
     return tuples(top_k_search(*frames, k, **options))
 
 
@@ -26,7 +28,9 @@ def brute_force(queries, candidates, k):
 
 def test_many_blocks_and_passes_with_a_third_of_all_rows_tied(spark):
     draw = random.Random(3)
-    rows = [(i, [3, 3, 3] if i % 3 == 0 else draw.choices(range(-5, 6), k=3)) for i in range(-40, 110)]
+    rows = [
+        (i, [3, 3, 3] if i % 3 == 0 else draw.choices(range(-5, 6), k=3)) for i in range(-40, 110)
+    ]
     rows.append((200, [0, 0, 0]))
     found = search(spark, rows[::5], rows, 7, block_rows=20, bin_bits=3)
     assert found == brute_force(rows[::5], rows, 7)
@@ -51,4 +55,6 @@ def test_without_other_rows_nothing_is_found(spark, rows):
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
     vectors = [[0.999, -0.001], [math.nan], [-math.inf], [None], None]
     rows = table(spark, enumerate(vectors), "id int, x array<float>")
-    assert [x for _, x in tuples(rows.select("id", quantized("x").alias("x")))] == [[255, -1], *[None] * 4]
+    assert [x for _, x in tuples(rows.select("id", quantized("x").alias("x")))] == [
+        [255, -1], *[None] * 4
+    ]

@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 ``labels`` and ``benchmark`` tables. All but the last return the columns they were given, whatever
-their names. Empty tables stay empty. Null and empty texts, and rows without ``doc_id``, pass through
-unless they are toxic or contaminated; repeated rows stay until the near-duplicate stage.
+their names. Empty tables stay empty. Null and empty texts, and rows without ``doc_id``, pass
+through unless they are toxic or contaminated; repeated rows stay until the near-duplicate stage.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """

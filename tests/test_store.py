@@ -133,11 +133,14 @@ def test_the_newest_valid_batch_replaces_a_file_whole(spark, store, tmp_path):
 
 
 def test_a_change_rewrites_only_the_parquet_files_that_it_touches(spark, store):
-    of_a = set(store.commit(windows=staged(spark, (1, "a", 0, "fault"))).windows().inputFiles())
-    both = set(store.commit(windows=staged(spark, (2, "b", 0, "fault"))).windows().inputFiles())
-    windows = store.commit(windows=staged(spark, (3, "b", 7, "fault"))).windows()
-    assert set(windows.inputFiles()) & both == of_a
-    assert sorted(row.mean for row in windows.collect()) == [1, 3]
+    def holders_after(*row):
+        windows = store.commit(windows=staged(spark, row)).windows()
+        return dict(windows.select("mean", "_metadata.file_path").collect())
+
+    before = holders_after(1, "a", 0, "fault")
+    assert holders_after(2, "b", 0, "fault").keys() == {1, 2}
+    after = holders_after(3, "b", 7, "fault")
+    assert after.keys() == {1, 3} and after[1] == before[1]
 
 
 def test_windows_get_their_ids_without_being_shuffled(spark, store):

@@ -6,8 +6,9 @@ taken by another entity or occurs in the corpus. Mentions of one entity thus agr
 different entities stay different. Finally the surrogate is written in each mention's format.
 
 Given names are exchanged within their gender and script. Other names keep their script, their
-pattern of vowels and their gendered ending. Numbers keep their separators, phones their country,
-cards their network and checksum, and mail addresses their top-level domain.
+pattern of vowels and their gendered ending. Numbers keep their separators, phones their prefix,
+cards their network and checksum, and mail addresses their top-level domain. Only where the corpus
+crowds a format do surrogates grow longer than their originals.
 """
 
 import hmac
@@ -25,10 +26,11 @@ ENTITY_KEY = ["kind", "value"]
 DIGIT_KINDS = ("card", "ssn", "phone")
 # A phone number is known by this many last digits, which leaves out country and trunk prefixes.
 PHONE_DIGITS = 9
-# After every so many collisions, a name or address is drawn from a wider format.
+# After every so many collisions, an entity draws from a wider format.
 ATTEMPTS_PER_FORMAT = 3
 MAX_ATTEMPTS = 64
 HMAC_BLOCK = 64
+SHELVES = 256
 
 
 def replace_personal_data(
@@ -47,16 +49,23 @@ def replace_personal_data(
     mentions = checkpoint(_mentions(rows))
     assigned = checkpoint(assign_surrogates(mentions.select(ENTITY_KEY).distinct(), key))
     swap = F.struct("mention", "kind", _in_format_of_mention().alias("surrogate"))
+    shelf = F.struct("shelf", F.map_from_arrays("swaps.mention", "swaps.surrogate"))
+    reported = F.transform("swaps", lambda swap: swap.dropFields("mention"))
     swaps = (
         lookup(mentions, assigned, ENTITY_KEY, "variant")
-        .groupBy(*ROW_KEY)
+        .repartition(*ROW_KEY)
+        .groupBy(*ROW_KEY, _shelf(F.col("mention")).alias("shelf"))
         .agg(F.collect_list(swap).alias("swaps"))
+        .groupBy(*ROW_KEY)
+        .agg(
+            F.map_from_entries(F.collect_list(shelf)).alias("shelves"),
+            F.sort_array(F.flatten(F.collect_list(reported))).alias("surrogates"),
+        )
     )
-    reported = F.array_sort(F.transform("swaps", lambda swap: swap.dropFields("mention")))
     return attach(rows, checkpoint(swaps), *ROW_KEY).select(
         *keep,
-        F.when(F.isnull("swaps"), F.col("text")).otherwise(_rewritten()).alias("text"),
-        F.coalesce(reported, F.array()).alias("surrogates"),
+        F.when(F.isnull("shelves"), F.col("text")).otherwise(_rewritten()).alias("text"),
+        F.coalesce("surrogates", F.array()).alias("surrogates"),
     )
 
 
@@ -135,12 +144,17 @@ def _draw(seed: Column, widening: int) -> Column:
         longer = F.concat(F.repeat(F.regexp_extract(stem, "^[^@]{1,2}", 0), widening), stem)
         return F.concat(_scrambled(longer, seed), F.regexp_extract(value, ending, 0))
 
+    def digits_after(n_kept: int) -> Column:
+        rest = F.concat(F.substr(value, F.lit(n_kept + 1)), F.lit("0" * (widening // 2)))
+        return F.concat(value.substr(1, n_kept), _scrambled(rest, seed))
+
     return (
         F.when(kind == "name", all_but(f"(?<=..)(?:{entities.GENDERED_ENDING})$"))
         .when(kind == "email", all_but(r"\.[^.]+$"))
         .when(kind == "ip", _address(value, seed, same_lengths=not widening))
         .when(kind == "card", _card(value, seed))
-        .otherwise(_scrambled(value, seed))
+        .when(kind == "phone", digits_after(2))
+        .otherwise(digits_after(0))
     )
 
 
@@ -192,8 +206,10 @@ def _in_format_of_mention() -> Column:
 
     def digit(character: Column, place: Column) -> Column:
         from_end = F.length(_digits(F.substr(mention, place + 1)))
-        changes = character.rlike(r"\d") & (from_end <= F.length(surrogate))
-        return F.when(changes, surrogate.substr(-from_end, F.lit(1))).otherwise(character)
+        at = F.length("value") - from_end + 1
+        # The last digit brings along those that a wider format has added.
+        new = surrogate.substr(at, F.when(from_end == 1, F.length(surrogate)).otherwise(1))
+        return F.when(character.rlike(r"\d") & (at > 0), new).otherwise(character)
 
     def letter(character: Column, place: Column) -> Column:
         model = mention.substr(F.least(place + 1, F.length(mention)), F.lit(1))
@@ -204,16 +220,18 @@ def _in_format_of_mention() -> Column:
 
 
 def _rewritten() -> Column:
-    """The ``text`` with its ``swaps`` made in one pass, so no surrogate is replaced in turn."""
+    """The ``text`` with all swaps made in one pass, so that no surrogate is replaced in turn."""
+
+    def swapped(gap: Column, word: Column) -> Column:
+        return F.concat_ws("", gap, F.coalesce(F.col("shelves")[_shelf(word)][word], word))
+
+    words = F.regexp_extract_all("text", F.lit(entities.REPLACEABLE), 0)
+    return F.array_join(F.zip_with(F.split("text", entities.REPLACEABLE), words, swapped), "")
 
-    def swapped(table: Column) -> Column:
-        gaps = F.split("text", entities.REPLACEABLE)
-        found = F.regexp_extract_all("text", F.lit(entities.REPLACEABLE), 0)
-        words = F.transform(found, lambda word: F.coalesce(table[word], word))
-        parts = F.zip_with(gaps, words, lambda gap, word: F.concat_ws("", gap, word))
-        return F.array_join(parts, "")
 
-    return let(F.map_from_arrays("swaps.mention", "swaps.surrogate"), swapped)
+def _shelf(mention: Column) -> Column:
+    """Spark searches a map key by key, so a document's swaps are kept as a map of small maps."""
+    return F.pmod(F.hash(mention), F.lit(SHELVES))
 
 
 def _map_characters(text: Column, change: Callable[[Column, Column], Column]) -> Column:

@@ -5,7 +5,7 @@ from ipaddress import IPv4Address
 
 import pytest
 
-from spindlewatch.llm import queries
+from spindlewatch.llm import entities, queries, surrogates
 from spindlewatch.llm.entities import GIVEN_NAMES
 from spindlewatch.llm.surrogates import assign_surrogates, replace_personal_data
 from tests.llm.corpora import corpus, in_order, odd_rows, table
@@ -52,7 +52,7 @@ def luhn(number):
 def test_formats_stay_and_values_go(texts):
     assert shape(texts["formats"]) == shape(TEXTS["formats"])
     assert not re.search("Doe|example|555-9913|078-05|10.200", texts["formats"])
-    assert ".org, +1 (4" in texts["formats"]
+    assert ".org, +1 (454) " in texts["formats"]
     assert IPv4Address(texts["formats"].split()[-1].rstrip("."))
     assert texts["clean"] == TEXTS["clean"]
 
@@ -100,8 +100,15 @@ def test_a_crowded_format_keeps_entities_distinct(spark):
     values = [("name", first + second) for first in "bcdfghklm" for second in "aeiu"]
     values += [("ip", f"1.{a}.{b}.{c}") for a in range(9) for b in range(9) for c in range(5)]
     assigned = assign_surrogates(table(spark, values, "kind string, value string"), b"k").collect()
-    surrogates = {(row.kind, row.surrogate) for row in assigned}
-    assert len(surrogates) == len(assigned) == len(values) and not surrogates & set(values)
+    drawn = {(row.kind, row.surrogate) for row in assigned}
+    assert len(drawn) == len(assigned) == len(values) and not drawn & set(values)
+
+
+def test_a_number_that_keeps_colliding_grows_a_digit(spark, monkeypatch):
+    monkeypatch.setattr(entities, "CHARACTER_CLASSES", [("[0-9]", "7")])
+    monkeypatch.setattr(surrogates, "ATTEMPTS_PER_FORMAT", 1)
+    docs = corpus(spark, [(1, "(212) 555-0100, (212) 555-0101")])
+    assert replace_personal_data(docs, b"key").first().text == "(212) 777-7777, (212) 777-77777"
 
 
 def test_an_empty_table(spark):

@@ -46,7 +46,7 @@ class Schedule:
     batch_size: int = 64
     n_shards: int | None = None
     learning_rate: float = 0.1
-    backbone_rate: float = 0.002
+    backbone_rate: float = 1.0
     seed: int = SEED
 
 

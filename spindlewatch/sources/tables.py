@@ -18,8 +18,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, fields: str) -> DataFrame:
-    """An empty table with the given columns."""
-    return spark.range(0).to(StructType.fromDDL(fields))
+    """A table with the given columns that the optimizer knows to be empty."""
+    return spark.range(0).to(StructType.fromDDL(fields)).limit(0)
 
 
 def stream_table(

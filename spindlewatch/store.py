@@ -1,14 +1,14 @@
 """The store: a ledger of files and a table of window features, as append-only Parquet folders.
 
-    <root>/source_files/<part>/     ledger entries; a filename's newest entry counts
+    <root>/source_files/<part>/     ledger entries
     <root>/signal_windows/<part>/   windows
     <root>/journal/<part>/          ledger entries of a change, written ahead of its windows
-    <root>/versions/<n>.json        the parts that make up version n
+    <root>/versions/<n>.json        the parts and files that make up version n
 
 A change adds parts and takes effect when its version file appears. Readers therefore see both
-tables before the change or both after it, wherever a writer stops. Parquet files with replaced
-windows are copied without them and no longer listed, so reading the windows is a plain scan.
-Nothing is overwritten or deleted. There is one writer at a time; a second one fails.
+tables before the change or both after it, wherever a writer stops. Parquet files with replaced rows
+are copied without them and no longer listed, so every read is a plain scan. Nothing is overwritten
+or deleted. There is one writer at a time; a second one fails.
 """
 
 import json
@@ -18,7 +18,7 @@ from datetime import datetime
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,20 +31,17 @@ from spindlewatch.session import concurrently
 from spindlewatch.sources.tables import no_rows
 from spindlewatch.storage import Location, save, unique_token, working_scope
 
-# When the ledger has this many parts, the next change writes it whole.
-MAX_LEDGER_PARTS = 16
-
 
 @dataclass(frozen=True)
 class Manifest:
     """The parts of one version, relative to the root, and the highest ids given out so far."""
 
-    version: int = 0
-    ledger: Sequence[str] = ()
-    windows: Sequence[str] = ()
+    version: int
+    ledger: Sequence[str]
+    windows: Sequence[str]
+    last_file_id: int
+    last_window_id: int
     journal: str | None = None
-    last_file_id: int = 0
-    last_window_id: int = 0
 
 
 @dataclass(frozen=True)
@@ -61,20 +58,11 @@ class Snapshot:
 
     def entries(self) -> DataFrame:
         """The ledger, with the columns that say where each entry came from."""
-        base, *later = self.manifest.ledger
-        entries = self.read([base], ENTRY)
-        if later:
-            changes = self.read(later, ENTRY)
-            entries = entries.join(changes, "filename", "left_anti")
-            if len(later) > 1:
-                age = F.row_number().over(Window.partitionBy("filename").orderBy(F.desc("version")))
-                changes = changes.withColumn("age", age).where("age = 1").drop("age")
-            entries = entries.unionByName(changes)
-        return entries.drop("version")
+        return self.read(self.manifest.ledger, ENTRY)
 
     def windows(self) -> DataFrame:
         """Every file's newest windows."""
-        return self.read(self.manifest.windows, WINDOWS).drop("version")
+        return self.read(self.manifest.windows, WINDOWS)
 
     def last_window_id(self) -> int:
         return self.manifest.last_window_id
@@ -85,9 +73,22 @@ class Snapshot:
         self.windows().createOrReplaceTempView("signal_windows")
 
     def read(self, parts: Sequence[str], fields: str) -> DataFrame:
-        """The rows of some parts, each with the ``version`` that wrote it."""
-        paths = [f"{self.root}/{part}" for part in parts]
-        return self.spark.read.schema(f"{fields}, version int").parquet(*paths)
+        if not parts:
+            return no_rows(self.spark, fields)
+        return self.spark.read.schema(fields).parquet(*(f"{self.root}/{part}" for part in parts))
+
+    def split(
+        self, parts: Sequence[str], fields: str, keys: DataFrame
+    ) -> tuple[Sequence[str], DataFrame]:
+        """The files of ``parts`` that hold none of the ``keys``, and the rows of the others."""
+        rows, touched = self.read(parts, fields), set()
+        if parts:
+            name = F.substring_index("_metadata.file_path", "/", -3).alias("name")
+            holders = rows.select(*keys.columns, name).distinct().join(keys, keys.columns)
+            touched = {row.name for row in holders.select("name").distinct().collect()}
+        if touched:
+            parts = sorted({"/".join(uri.split("/")[-3:]) for uri in rows.inputFiles()} - touched)
+        return parts, self.read(sorted(touched), fields)
 
 
 class Store:
@@ -102,25 +103,20 @@ class Store:
         """Create both tables, empty or as copies of existing ones, unless the store exists."""
         if self._version_file(0, "json").exists():
             return self
-        ledger = no_rows(self.spark, LEDGER) if ledger is None else ledger
-        windows = no_rows(self.spark, WINDOWS) if windows is None else windows
 
-        def copy(table: str, rows: DataFrame, id_column: str) -> tuple[str, int]:
-            part, written = self._write(table, 0, rows)
-            return part, _highest(written, id_column, 0)
+        def copy(table: str, rows: DataFrame | None, fields: str) -> tuple[list[str], int]:
+            if rows is None:
+                self._write(table, 0, no_rows(self.spark, fields))
+                return [], 0
+            part, written = self._write(table, 0, rows.to(StructType.fromDDL(fields)))
+            return [part], written.agg(F.greatest(F.max(written[0]), F.lit(0))).first()[0]
 
-        (ledger_part, last_file_id), (windows_part, last_window_id) = concurrently(
+        (ledger_parts, last_file_id), (window_parts, last_window_id) = concurrently(
             self.spark,
-            partial(copy, "source_files", with_defaults(ledger), "file_id"),
-            partial(copy, "signal_windows", windows.to(StructType.fromDDL(WINDOWS)), "window_id"),
+            partial(copy, "source_files", None if ledger is None else with_defaults(ledger), ENTRY),
+            partial(copy, "signal_windows", windows, WINDOWS),
         )
-        manifest = Manifest(
-            ledger=[ledger_part],
-            windows=[windows_part],
-            last_file_id=last_file_id,
-            last_window_id=last_window_id,
-        )
-        self._save(manifest, "json")
+        self._save(Manifest(0, ledger_parts, window_parts, last_file_id, last_window_id), "json")
         return self
 
     def snapshot(self) -> Snapshot:
@@ -185,11 +181,9 @@ class Store:
             return current
         change = self._load(staged).manifest
         if change.journal:
-            if len(change.ledger) < MAX_LEDGER_PARTS:
-                kept, entries = change.ledger, current.read([change.journal], ENTRY)
-            else:
-                merged = replace(change, ledger=[*change.ledger, change.journal])
-                kept, entries = [], replace(current, manifest=merged).entries()
+            new = current.read([change.journal], ENTRY)
+            kept, old = current.split(change.ledger, ENTRY, new.select("filename"))
+            entries = new.unionByName(old.join(new, "filename", "left_anti"))
             part, _ = self._write("source_files", change.version, entries)
             change = replace(change, ledger=[*kept, part], journal=None)
         self._save(change, "json")
@@ -215,23 +209,15 @@ class Store:
             return change
         rows, kept = new.rows, change.windows
         if new.first_file_id <= base.manifest.last_file_id:
-            stored = base.windows()
-            name = F.substring_index("_metadata.file_path", "/", -3).alias("name")
-            holders = stored.select("file_id", name).distinct().join(new.file_ids, "file_id")
-            touched = {row.name for row in holders.select("name").distinct().collect()}
-            if touched:
-                old = base.read(sorted(touched), WINDOWS).drop("version")
-                rows = rows.unionByName(
-                    lookup(old, new.file_ids, "file_id", "window_index", "anti")
-                )
-                kept = sorted({"/".join(f.split("/")[-3:]) for f in stored.inputFiles()} - touched)
+            kept, old = base.split(change.windows, WINDOWS, new.file_ids)
+            rows = rows.unionByName(lookup(old, new.file_ids, "file_id", "window_index", "anti"))
         part, _ = self._write("signal_windows", change.version, rows)
         return replace(change, windows=[*kept, part], last_window_id=new.last_window_id)
 
     def _write(self, table: str, version: int, rows: DataFrame) -> tuple[str, DataFrame]:
         """Write a new part; return its name and its rows as written."""
         part = f"{table}/{version:010d}-{unique_token()}"
-        return part, save(rows.withColumn("version", F.lit(version)), f"{self.root}/{part}")
+        return part, save(rows, f"{self.root}/{part}")
 
     def _version_file(self, version: int, suffix: str) -> Location:
         return self._versions / f"{version:010d}.{suffix}"
@@ -242,7 +228,3 @@ class Store:
 
     def _load(self, file: Location) -> Snapshot:
         return Snapshot(self.spark, self.root, Manifest(**json.loads(file.read_text())))
-
-
-def _highest(rows: DataFrame, column: str, at_least: int) -> int:
-    return rows.agg(F.greatest(F.max(column), F.lit(at_least))).first()[0]

@@ -7,7 +7,6 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from spindlewatch import store as store_module
 from spindlewatch.operators.admission import ConstraintError, admit_windows
 from spindlewatch.operators.validation import integrity_audit
 from spindlewatch.plans import upkeep
@@ -151,8 +150,7 @@ def test_windows_get_their_ids_without_being_shuffled(spark, store):
     assert "Exchange hashpartitioning" not in plan_of(new.rows)
 
 
-def test_reports_may_be_late_repeated_or_invalid(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LEDGER_PARTS", 3)
+def test_reports_may_be_late_repeated_or_invalid(spark, store):
     expected = naive.Store(rows_of(store.snapshot().ledger()))
     newest = [report(1, "a", 9, "failed"), report(2, "new", 9, "failed")]
     tied = [report(4, "b", 5, "pending"), report(3, "b", 5, "failed")]
@@ -161,7 +159,7 @@ def test_reports_may_be_late_repeated_or_invalid(spark, store, monkeypatch):
     invalid = [report(9, "a", 20, "LOADED"), report(10, "x", 20, "loaded", n_skipped=None)]
     for batch in (newest * 2 + tied, late + invalid, later_still, late):
         state = upkeep.apply_reports(frame(spark, "ledger_updates", batch), store)
-        assert len(state.manifest.ledger) <= 3
+        assert "Join" not in plan_of(state.ledger())
     expected.report(newest + tied + late + later_still + invalid)
     assert_same_rows(state.ledger().drop("file_id"), expected.ledger_rows())
 

@@ -16,6 +16,7 @@ from functools import cached_property
 from typing import Self
 
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ class TableFiles(FileSet):
     def among(self, paths: DataFrame) -> Self:
         """A scan of the paths alone tells which Parquet files have to be opened for content."""
         wanted, rows = materialize(paths.select("path")), self.rows
-        if len(rows.inputFiles()) > 1:
+        if len(rows.inputFiles()) > 1 and _is_plain_scan(rows):
             holder = F.col("_metadata.file_path")
             found = rows.select("path", holder).join(wanted, "path", "left_semi").drop("path")
             rows = rows.where(holder.isin([uri for (uri,) in found.distinct().collect()]))
@@ -175,6 +176,7 @@ class _Tree:
         info = system.get_file_info(prefix + path)
         if info.type == FileType.NotFound:
             self.check_root()
+            return []
         return [_entry(path, info)]
 
     def children(self, folder: str) -> Iterator[tuple]:
@@ -194,6 +196,14 @@ class _Tree:
             return None
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True
+
+
 def _entry(path: str, info: FileInfo) -> tuple:
     modified_at = info.mtime and info.mtime.astimezone(UTC).replace(tzinfo=None)
     return path, info.size, modified_at, info.type == FileType.Directory

@@ -236,6 +236,7 @@ def test_only_parquet_files_with_wanted_paths_are_opened_for_content(spark, tmp_
     table = TableFiles(spark.read.parquet(str(tmp_path))).where(F.col("path") != "c")
     wanted = table.among(spark.sql("select 'b' as path"))
     assert table.among(spark.sql("select 'c' as path")).contents().isEmpty()
+    assert TableFiles(table.rows.union(table.rows)).among(wanted.rows).contents().count() == 2
     for file in tmp_path.glob("*.parquet"):
         if pq.read_table(file)["path"].to_pylist() != ["b"]:
             file.write_bytes(bytes(file.stat().st_size))

@@ -56,9 +56,9 @@ class LineIndex:
     ) -> "LineIndex":
         """An index of nothing. By default it has a shard per shuffle partition."""
         return cls(
-            no_rows(spark, "high long, low long, owner long").limit(0),
-            no_rows(spark, "high long, low long, n_docs long, first_doc long").limit(0),
-            no_rows(spark, FILTERS).limit(0),
+            no_rows(spark, "high long, low long, owner long"),
+            no_rows(spark, "high long, low long, n_docs long, first_doc long"),
+            no_rows(spark, FILTERS),
             n_shards or int(spark.conf.get("spark.sql.shuffle.partitions")),
             min_length,
         )

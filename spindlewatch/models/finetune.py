@@ -45,7 +45,7 @@ class Schedule:
     side: int = INPUT_SIDE
     batch_size: int = 64
     n_shards: int | None = None
-    learning_rate: float = 0.1
+    learning_rate: float = 3.0
     backbone_rate: float = 1.0
     seed: int = SEED
 
@@ -149,7 +149,8 @@ class _Descent:
             change = np.tensordot(blame, patches - MID_GREY, ((0, 1), (0, 1)))
             below[0] -= change
             below[1] -= blame.sum(axis=(0, 1)) - MID_GREY * change.sum(axis=1)
-        rate = pace * self.schedule.learning_rate
+        # Features move together, so the stable step shrinks with their number.
+        rate = pace * self.schedule.learning_rate / len(self.scale)
         slope = error.T @ (features - self.centre) / self.scale**2
         change = rate * (slope + 2 * WEIGHT_PENALTY * weights)
         weights -= change

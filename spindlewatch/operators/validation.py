@@ -67,9 +67,9 @@ def staged_violations(staged: DataFrame, ledger: DataFrame) -> DataFrame:
 def check_deliveries(windows: DataFrame, ledger: DataFrame, batch: str | None = None) -> DataFrame:
     """Per file, or per file and ``batch``: its ``file_id``, ``n_rows`` and ``broken_rules``.
 
-    Indexes run from ``first_index`` to ``last_index``.
-    The rules are those of ``staged_violations``. Repeated indexes are found with bitmaps, so the
-    check takes one scan and shuffles one row per 64 windows.
+    Its windows run from ``first_index`` to ``last_index``. The rules are those of
+    ``staged_violations``. Repeated indexes are found with bitmaps, so the check takes one scan and
+    shuffles one row per 64 windows.
     """
     keys = ["filename", batch] if batch else ["filename"]
     index = F.col("window_index")

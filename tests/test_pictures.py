@@ -203,6 +203,22 @@ def test_a_short_run_from_the_command_line_reports_each_class(spark, large_table
     assert not found.top5_hits[found.n_train == 0].any()
 
 
+def test_each_dataset_gets_its_own_model(spark, tables, tmp_path):
+    photos = colour_patches() | {"untrained/test/red/1.png": png(RGBA), "flat/1.png": png(RGBA)}
+    photos["untrained/test/photo/1.png"] = jpeg(spark, RGBA[..., :3])
+    file_table(spark, photos).rows.write.parquet(f"{tmp_path}/image_files.parquet")
+    (tmp_path / "backbone_weights.parquet").symlink_to(f"{tables}/backbone_weights.parquet")
+    found = {row[:2]: row for row in queries.classify_entry_point(spark, str(tmp_path)).collect()}
+
+    layer = read_patch_layer(spark.read.parquet(f"{tables}/backbone_weights.parquet"))
+    image = RGBA[np.arange(96) * 37 // 96][:, np.arange(96) * 200 // 96, :3] / 255
+    patches = [tile.ravel() for band in np.vsplit(image, 6) for tile in np.hsplit(band, 6)]
+    mean_feature = np.maximum(patches @ layer.weights.T + layer.intercepts, 0).mean()
+    assert found.pop(("untrained", "red"))[2:] == (0, 1, pytest.approx(mean_feature), 0, 0)
+    assert found.pop(("untrained", "photo"))[2:] == (0, 1, None, 0, 0)
+    assert {key: row.top1_hits for key, row in found.items()} == {("set", c): 2 for c in COLOURS}
+
+
 def test_the_last_layer_nearly_reaches_the_minimum(spark, tables):
     examples = stored_rows(tables, "embeddings")
     vectors = np.array([[*row["embedding"], 1] for row in examples])

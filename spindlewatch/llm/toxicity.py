@@ -9,7 +9,8 @@ the evidence that the training texts give about it, its beginning and its ending
 for.
 """
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from spindlewatch.llm.frames import annotate
+from spindlewatch.llm.frames import Batches, annotate, map_batches, slices
 from spindlewatch.llm.recurrent import Adam, Reading, Weights, initial_weights, sigmoid
 from spindlewatch.llm.words import LETTER_OR_DIGIT, Words, count_up, offsets_of
 
@@ -33,6 +34,7 @@ PARTS = (slice(None), slice(4), slice(-4, None))
 # Evidence starts from this many imagined documents with the overall share of toxic ones.
 PRIOR_DOCUMENTS = 4
 WINDOWS_AT_ONCE = 512
+SAMPLE = pa.schema({"text": pa.string(), "toxic": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -77,9 +79,21 @@ class ToxicityModel:
         Other labels, null ids and texts without words are ignored. Equal texts count once, and a
         document with both labels is toxic. Unless both classes occur, all scores stay below 0.5.
         """
-        sample = _training_sample(docs, labels, plan)
-        texts = _Texts.read(sample["text"].combine_chunks())
-        toxic = sample["toxic"].to_numpy()
+
+        def train(batches: Batches) -> Iterator[list]:
+            if batches := list(batches):
+                sample = pa.Table.from_batches(batches)
+                yield [[pickle.dumps(vars(cls.fit_sample(sample, plan)))]]
+
+        trained = map_batches(_training_sample(docs, labels, plan), train, "model binary").collect()
+        if not trained:
+            return cls.fit_sample(SAMPLE.empty_table(), plan)
+        return cls(**pickle.loads(trained[0].model))
+
+    @classmethod
+    def fit_sample(cls, sample: pa.Table, plan: Training = Training()) -> Self:
+        """Train in this process. ``fit`` does that in a task, so no text is collected."""
+        texts, toxic = _Texts.read(sample), sample["toxic"].to_numpy()
         counts = _PartCounts.gather(texts, toxic)
         evidence = counts.evidence(counts.clean, counts.toxic)
         weights = _train(texts, toxic, counts, plan)
@@ -97,7 +111,7 @@ class ToxicityModel:
         )
 
     def predict(self, batch: pa.Array) -> np.ndarray:
-        texts = _Texts.read(batch)
+        texts = _Texts.read(pa.table({"text": batch}))
         known = pc.index_in(_part_keys(texts.words).ravel(), pa.array(self.keys)).fill_null(-1)
         evidence = np.append(self.evidence, np.float32(0))[known.to_numpy()].reshape(-1, len(PARTS))
         reading = Reading(self.weights, _Spelling.of(texts.words).inputs(self.weights, evidence))
@@ -118,9 +132,14 @@ class _Texts:
     offsets: np.ndarray
 
     @classmethod
-    def read(cls, batch: pa.Array) -> "_Texts":
-        words = Words.find(pc.utf8_lower(batch), LETTER_OR_DIGIT)
-        return cls(*words.numbered(), words.offsets)
+    def read(cls, table: pa.Table) -> Self:
+        parts, counts = [], []
+        for part in slices(table.to_batches()):
+            words = Words.find(pc.utf8_lower(part["text"]), LETTER_OR_DIGIT)
+            parts.append(pa.DictionaryArray.from_arrays(*words.numbered()))
+            counts.extend(words.counts)
+        tokens = pa.chunked_array(parts, pa.dictionary(pa.int32(), pa.binary())).combine_chunks()
+        return cls(tokens.indices.to_numpy(), tokens.dictionary, offsets_of(counts))
 
     def __getitem__(self, index: int) -> np.ndarray:
         return self.tokens[self.offsets[index] : self.offsets[index + 1]]
@@ -193,8 +212,8 @@ class _PartCounts:
 
 def _part_keys(words: pa.Array) -> np.ndarray:
     spelled = words.to_pylist()
-    keys = [[xxh3_64_intdigest(w[part], seed) for w in spelled] for seed, part in enumerate(PARTS)]
-    return np.array(keys, np.uint64).T
+    keys = (xxh3_64_intdigest(w[part], seed) for w in spelled for seed, part in enumerate(PARTS))
+    return np.fromiter(keys, np.uint64).reshape(-1, len(PARTS))
 
 
 def _windows(
@@ -252,8 +271,8 @@ def _loss_slopes(scores: np.ndarray, labels: np.ndarray, plan: Training) -> np.n
     return scores - scores * agreement / (scores * agreement + (1 - scores) * (1 - agreement))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, plan: Training) -> pa.Table:
-    """``text`` and ``toxic`` of the labelled documents that come first by a hash of their id."""
+def _training_sample(docs: DataFrame, labels: DataFrame, plan: Training) -> DataFrame:
+    """One partition with the labelled documents that come first by a hash of their id."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
@@ -271,6 +290,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, plan: Training) -> pa.T
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         .withColumn("bytes", so_far)
         .where(F.col("bytes") <= plan.sample_bytes)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("bytes", "ascending"), ("doc_id", "ascending")])
+        .repartition(1)
+        .sortWithinPartitions("toxic", "bytes", "doc_id")
+        .select(SAMPLE.names)
     )

@@ -16,6 +16,8 @@ from spindlewatch.storage import materialize, materialize_with
 
 ROW_KEY = ("owner", "variant")
 SLICE_BYTES = 1 << 21
+BATCH_BYTES = 1 << 23
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterable[pa.RecordBatch]
@@ -90,7 +92,13 @@ def whole_groups(batches: Batches, key: str) -> Batches:
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``."""
+    """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``.
+
+    Spark's default batches of text cost each task hundreds of megabytes outside the heap, so a
+    session that has not chosen its own limit is given a lower one.
+    """
+    if BATCH_LIMIT not in rows.sparkSession.conf.getAll:
+        rows.sparkSession.conf.set(BATCH_LIMIT, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 

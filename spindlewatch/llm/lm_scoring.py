@@ -110,7 +110,7 @@ def score_texts(
         inputs=("symbols",),
         slice_bytes=SCORING_SLICE_BYTES,
     )
-    # Unlisted words were rare in training and come once per text, so they make no hot key.
+    # The hot words were settled by the broadcast list. The others come at most once per text.
     looked_up = (
         encoded.select("serial", F.inline("unlisted"))
         .join(vocabulary.counts, "word")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.llm.frames import annotate
+from spindlewatch.llm.frames import annotate, checkpoint
 from spindlewatch.llm.guessing import cheapest_guess
 from spindlewatch.llm.words import LETTER_OR_DIGIT, most_frequent, word_counts
 
@@ -82,7 +82,7 @@ def attacker_words(docs: DataFrame, n_words: int = 50_000, min_count: int = 3) -
     Rare words and those with digits are left out, since they may be the secrets themselves.
     """
     plain = (F.col("n") >= min_count) & ~F.col("word").cast("string").rlike("[0-9]")
-    counts = word_counts(docs, LETTER_OR_DIGIT).where(plain)
+    counts = checkpoint(word_counts(docs, LETTER_OR_DIGIT).where(plain))
     frequent = most_frequent(counts, n_words)["word"].to_pylist()
     return [*COMMON_PASSWORDS, *(word.decode(errors="replace").lower() for word in frequent)]
 

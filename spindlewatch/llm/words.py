@@ -83,6 +83,12 @@ def word_counts(docs: DataFrame, word_bytes: bytes = NOT_BLANK) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """The first ``limit`` rows of ``word_counts`` by falling count, then by word."""
-    ranked = counts.orderBy(F.desc("n"), "word").limit(limit).toArrow()
+    """The first ``limit`` rows of a written ``word_counts`` by falling count, then by word.
+
+    The counts of the counts tell where the list ends, so that only its own words meet in one task.
+    """
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(limit).toPandas()
+    levels = levels.sort_values("n", ascending=False)
+    least = int(min(levels.n[levels["count"].cumsum() - levels["count"] < limit], default=0))
+    ranked = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(limit).toArrow()
     return ranked.sort_by([("n", "descending"), ("word", "ascending")])

@@ -3,4 +3,7 @@
 The operators take a DataFrame with an integer ``doc_id`` and a string ``text``. They read no other
 column unless they say so, so further columns may have any name. An empty table gives an empty
 result. Texts are always processed whole, and a null text counts as an empty one.
+
+Columns named in ``keep`` are handed through unchanged, whatever their names. As with
+``withColumn``, a result column of the same name takes the kept one's place.
 """

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.llm.frames import ROW_KEY, annotate, checkpoint, with_row_key
+from spindlewatch.llm.frames import ROW_KEY, annotate, checkpoint, put_back, set_aside, with_row_key
 from spindlewatch.llm.words import LETTER_OR_DIGIT, Words, offsets_of
 from spindlewatch.operators.joins import attach
 
@@ -43,7 +43,8 @@ def find_contamination(
 
     Every row gets a result, also a repeated one or one without ``doc_id``. Null and empty texts and
     fields have no words and match nothing. Rows that share an ``item_id`` are one item, and a null
-    ``item_id`` is listed as the empty string.
+    ``item_id`` is listed as the empty string. Texts may have any length, an empty table stays
+    empty, and a result column replaces a kept one of its name.
     """
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
@@ -53,7 +54,8 @@ def find_contamination(
     n_parts = math.ceil(size / automaton_text_bytes)
     part = F.when(F.isnotnull("text"), F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)))
 
-    rows = with_row_key(docs, *keep)
+    docs, carried = set_aside(docs, keep)
+    rows = with_row_key(docs, *carried)
     nothing = {"spans": F.lit(None).cast(SPANS), "item_ids": F.lit(None).cast("array<string>")}
     so_far = rows.withColumns(nothing)
     for index in range(1, n_parts):
@@ -63,8 +65,9 @@ def find_contamination(
     n_hit = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word
     )
-    found = _scan(so_far, items.where(part == 0), window, keep)
-    return found.select(*keep, "n_words", n_hit.alias("n_hit"), "spans", "item_ids")
+    found = _scan(so_far, items.where(part == 0), window, carried)
+    found = found.select(*carried, "n_words", n_hit.alias("n_hit"), "spans", "item_ids")
+    return put_back(found, keep)
 
 
 def _scan(rows: DataFrame, items: DataFrame, window: int, keep: Sequence[str]) -> DataFrame:

@@ -37,6 +37,29 @@ def with_row_key(docs: DataFrame, *columns: str, identity: Sequence[str] = ("tex
     )
 
 
+def set_aside(
+    docs: DataFrame, keep: Sequence[str], inputs: Sequence[str] = ("doc_id", "text")
+) -> tuple[DataFrame, list[str]]:
+    """The ``inputs``, the ``keep`` columns under names that no operator uses, and those names."""
+    carried = [name if name in inputs else f"_kept_{index}" for index, name in enumerate(keep)]
+    others = (_named(name).alias(alias) for name, alias in zip(keep, carried) if name not in inputs)
+    return docs.select(*inputs, *others), carried
+
+
+def put_back(result: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Give the leading columns their ``keep`` names, unless a later column has that name."""
+    own = result.columns[len(keep) :]
+    taken = {name.lower() for name in own}
+    places = [f"_kept_{index}" for index in range(len(keep))]
+    kept = (F.col(at).alias(name) for at, name in zip(places, keep) if name.lower() not in taken)
+    return result.toDF(*places, *own).select(*kept, *own)
+
+
+def _named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even if ``body`` uses it for every element."""
     return F.transform(F.array(value), body)[0]
@@ -121,14 +144,14 @@ def annotate(
 
     ``compute`` gets one Arrow array per input, for a slice of rows, and returns a column per field.
     """
-    needed = docs.select(*dict.fromkeys((*keep, *inputs)))
-    schema = StructType([*(needed.schema[name] for name in keep), *StructType.fromDDL(fields)])
+    needed, carried = set_aside(docs, keep, inputs)
+    schema = StructType([*(needed.schema[name] for name in carried), *StructType.fromDDL(fields)])
 
     def run(batches: Batches) -> Iterator[list]:
         for part in slices(batches, inputs[0], slice_bytes):
-            yield [*(part[name] for name in keep), *compute(*(part[name] for name in inputs))]
+            yield [*(part[name] for name in carried), *compute(*(part[name] for name in inputs))]
 
-    return map_batches(needed, run, schema)
+    return put_back(map_batches(needed, run, schema), keep)
 
 
 def lists_of(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.ListArray:

@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.cuckoo import CuckooFilter
-from spindlewatch.llm.frames import ROW_KEY, Batches, checkpoint, map_batches, slices, with_row_key
+from spindlewatch.llm.frames import (
+    ROW_KEY,
+    Batches,
+    checkpoint,
+    map_batches,
+    put_back,
+    set_aside,
+    slices,
+    with_row_key,
+)
 from spindlewatch.llm.words import utf8
 from spindlewatch.operators.joins import attach, lookup
 from spindlewatch.sources.tables import no_rows
@@ -115,8 +124,10 @@ class LineIndex:
 
         A line of two or more indexed documents stays, every time it occurs, only in the one with
         the smallest id. A null text is one empty line and stays null. Repeated rows get the same
-        result each, and rows without ``doc_id`` lose nothing.
+        result each, and rows without ``doc_id`` lose nothing. Texts may have any length, an
+        empty table stays empty, and a result column replaces a kept one of its name.
         """
+        docs, carried = set_aside(docs, keep)
         suspects = checkpoint(self._probe(docs, max_broadcast_bytes))
         shared = self.counts.where(F.col("n_docs") > 1)
         drops = (
@@ -129,17 +140,18 @@ class LineIndex:
         dropped = F.coalesce("dropped", F.array().cast("array<int>"))
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
         rest = F.array_join(F.transform(kept, lambda line: F.get("lines", line)), "\n")
-        return (
-            attach(with_row_key(docs, *keep), checkpoint(drops), *ROW_KEY)
+        cleaned = (
+            attach(with_row_key(docs, *carried), checkpoint(drops), *ROW_KEY)
             # A generator keeps the optimizer from splitting the text once per line.
             .withColumn("lines", F.explode(F.array(lines)))
             .select(
-                *keep,
+                *carried,
                 F.when(F.isnull("dropped"), F.col("text")).otherwise(rest).alias("text"),
                 F.size("lines").cast("long").alias("n_lines"),
                 F.size(dropped).cast("long").alias("n_dropped"),
             )
         )
+        return put_back(cleaned, keep)
 
     def _updated(self, references: DataFrame, counts: DataFrame) -> "LineIndex":
         """The index with new ``counts``, which also tell each key's count ``before``."""

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spindlewatch.llm.frames import annotate, checkpoint, lists_of
+from spindlewatch.llm.frames import annotate, checkpoint, lists_of, put_back, set_aside
 from spindlewatch.llm.markov import SYMBOL, HiddenMarkovModel
 from spindlewatch.llm.words import Words, most_frequent, word_counts
 
@@ -68,7 +69,8 @@ class Vocabulary:
     def encode(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """A working table of the texts as symbols, for ``fit_language_model`` and ``score_texts``.
 
-        It also sums up the listed words' counts per text, and names the words left to look up.
+        It also sums up the listed words' counts per text, and names the words left to look up. The
+        ``ENCODED`` fields and a ``serial`` number replace kept columns of their names.
         """
         ranks = {word: rank for rank, word in enumerate(self.listed["word"].to_pylist())}
         gains = np.append(_gain(self.listed["n"].to_numpy()), 0)
@@ -99,14 +101,18 @@ def score_texts(
     """Per row: ``keep``, ``n_tokens``, ``n_known``, and two log10 probabilities of the whole text.
 
     ``base_score`` is the unigram's and ``score`` the hidden Markov model's. A null or empty text is
-    just its end. Every row gets a result, also a repeated one or one without ``doc_id``.
+    just its end. Every row gets a result, also a repeated one or one without ``doc_id``. Texts may
+    have any length, an empty table stays empty, and a result column replaces a kept one of its
+    name.
     """
+    encoded, carried = set_aside(encoded, keep, [*StructType.fromDDL(ENCODED).names, "serial"])
+    sums = ("serial", "n_tokens", "n_known", "n_rare", "gain", "rare_gain")
     shared = encoded.sparkSession.sparkContext.broadcast(vars(model))
     walked = annotate(
         encoded,
         lambda symbols: [HiddenMarkovModel(**shared.value).log10_likelihoods(symbols)],
         "likelihood double",
-        (*keep, "serial", "n_tokens", "n_known", "n_rare", "gain", "rare_gain"),
+        [*dict.fromkeys((*carried, *sums))],
         inputs=("symbols",),
         slice_bytes=SCORING_SLICE_BYTES,
     )
@@ -124,13 +130,14 @@ def score_texts(
     unknown_if_rare = -math.log10(vocabulary.symbol_masses()[RARE] / SMOOTHING)
     more_gain = F.coalesce("more_gain", F.lit(0.0))
     spelling = F.col("n_rare") * unknown_if_rare + F.col("rare_gain") + more_gain
-    return walked.join(looked_up, "serial", "left").select(
-        *keep,
+    scored = walked.join(looked_up, "serial", "left").select(
+        *carried,
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         (F.col("n_tokens") * unknown + F.col("gain") + more_gain).alias("base_score"),
         (F.col("likelihood") + spelling).alias("score"),
     )
+    return put_back(scored, keep)
 
 
 def _gain(count: np.ndarray | int) -> np.ndarray:

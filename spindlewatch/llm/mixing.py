@@ -95,6 +95,7 @@ def mix_sources(
 
     A null source is a source, and a null ``doc_id`` an id, like any other. Documents without words
     and sources without weight give nothing. Rows equal in id, source and text are one document.
+    Texts may have any length, an empty table gives an empty mix, and other columns are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(f"[^{BLANKS}]+")), F.lit(0)).cast("long")
     sized = _keyed(docs).select(*ROW_KEY, "doc_id", "source", size.alias("size"))

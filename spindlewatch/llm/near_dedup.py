@@ -115,7 +115,7 @@ def near_duplicate_groups(
 
     Texts without words, null ones too, are linked with nothing. So are rows without ``doc_id``,
     which are kept under a null component. Rows that share an id share their links and their
-    verdict.
+    verdict. Texts may have any length, an empty table stays empty, and other columns are ignored.
     """
     sketches = checkpoint(_sketches(docs, minhash))
     usable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))

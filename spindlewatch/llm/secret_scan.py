@@ -99,7 +99,9 @@ def scan_secrets(
     and cheapest patterns given the ranked ``words``. A value with one of the shapes is not reported
     again for its context. Secrets themselves are never copied into the result.
 
-    Null and empty texts have no findings. Repeated rows and null ids are scanned as usual.
+    Null and empty texts have no findings. Repeated rows and null ids are scanned as usual. Texts
+    may have any length, an empty table stays empty, and ``findings`` replaces a kept column of that
+    name.
     """
     ranks = {word: rank for rank, word in enumerate(dict.fromkeys(words), start=1)}
     shared = docs.sparkSession.sparkContext.broadcast(ranks)

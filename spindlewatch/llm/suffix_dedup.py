@@ -30,6 +30,8 @@ from spindlewatch.llm.frames import (
     let,
     lists_of,
     map_batches,
+    put_back,
+    set_aside,
     slices,
     whole_groups,
     with_row_key,
@@ -61,11 +63,13 @@ def remove_repeats(
     that is sorted at once and does not affect the result.
 
     A null text has no bytes. Repeated rows are copies of each other, and a row without ``doc_id``
-    takes part like any other.
+    takes part like any other. Texts may have any length, an empty table stays empty, and a result
+    column replaces a kept one of its name.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
-    rows = with_row_key(docs, *keep).withColumn("bytes", F.col("text").cast("binary"))
+    docs, carried = set_aside(docs, keep)
+    rows = with_row_key(docs, *carried).withColumn("bytes", F.col("text").cast("binary"))
     slack = max(min_length * 5 // 8, 1)
     suspects = checkpoint(_suspect_runs(rows, min_length, slack))
 
@@ -92,7 +96,7 @@ def remove_repeats(
         }
     )
     n_bytes = F.length("bytes").cast("long").alias("n_bytes")
-    return marked.select(*keep, n_bytes, "spans", _outside_spans().alias("kept"))
+    return put_back(marked.select(*carried, n_bytes, "spans", _outside_spans().alias("kept")), keep)
 
 
 def bucket_pointers(data: np.ndarray, group: np.ndarray, depth: int) -> np.ndarray:

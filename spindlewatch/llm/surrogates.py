@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlewatch.llm import entities
-from spindlewatch.llm.frames import ROW_KEY, checkpoint, checkpoint_with, let, with_row_key
+from spindlewatch.llm.frames import (
+    ROW_KEY,
+    checkpoint,
+    checkpoint_with,
+    let,
+    put_back,
+    set_aside,
+    with_row_key,
+)
 from spindlewatch.operators.joins import attach, lookup
 
 ENTITY_KEY = ["kind", "value"]
@@ -43,9 +51,11 @@ def replace_personal_data(
     where it stands alone there.
 
     Texts without personal data, null and empty ones too, are returned as they are. Repeated rows
-    and rows without ``doc_id`` are rewritten like any other.
+    and rows without ``doc_id`` are rewritten like any other. Texts may have any length, an empty
+    table stays empty, and a result column replaces a kept one of its name.
     """
-    rows = with_row_key(docs, *keep)
+    docs, carried = set_aside(docs, keep)
+    rows = with_row_key(docs, *carried)
     mentions = checkpoint(_mentions(rows))
     assigned = checkpoint(assign_surrogates(mentions.select(ENTITY_KEY).distinct(), key))
     swap = F.struct("mention", "kind", _in_format_of_mention().alias("surrogate"))
@@ -62,11 +72,12 @@ def replace_personal_data(
             F.sort_array(F.flatten(F.collect_list(reported))).alias("surrogates"),
         )
     )
-    return attach(rows, checkpoint(swaps), *ROW_KEY).select(
-        *keep,
+    replaced = attach(rows, checkpoint(swaps), *ROW_KEY).select(
+        *carried,
         F.when(F.isnull("shelves"), F.col("text")).otherwise(_rewritten()).alias("text"),
         F.coalesce("surrogates", F.array()).alias("surrogates"),
     )
+    return put_back(replaced, keep)
 
 
 def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:

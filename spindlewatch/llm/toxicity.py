@@ -104,6 +104,8 @@ class ToxicityModel:
         """Per row: ``keep`` and a ``score`` from 0 to 1 that depends on the text alone.
 
         A null text or one without words scores 0. Repeated rows and null ids are scored as usual.
+        Texts may have any length, an empty table stays empty, and ``score`` replaces a kept column
+        of that name.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
         return annotate(

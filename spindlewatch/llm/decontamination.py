@@ -8,6 +8,7 @@ each document once, where it is stored. Matches are then mapped back to the orig
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.frames import ROW_KEY, annotate, checkpoint, put_back, set_aside, with_row_key
+from spindlewatch.llm.window_sieve import WindowSieve
 from spindlewatch.llm.words import LETTER_OR_DIGIT, Words, offsets_of
 from spindlewatch.operators.joins import attach
 
@@ -39,7 +41,9 @@ def find_contamination(
     in words and in code points of the original text; ends are exclusive.
 
     An automaton takes about 500 times the size of its text in each worker. A benchmark beyond
-    ``automaton_text_bytes`` is therefore dealt over several, one scan each, with the same result.
+    ``automaton_text_bytes`` is therefore dealt over several, with the same result. All but one of
+    them read only the documents that pass a Bloom filter of their windows, so the number of scans
+    of the corpus does not grow with the benchmark.
 
     Every row gets a result, also a repeated one or one without ``doc_id``. Null and empty texts and
     fields have no words and match nothing. Rows that share an ``item_id`` are one item, and a null
@@ -56,11 +60,13 @@ def find_contamination(
 
     docs, carried = set_aside(docs, keep)
     rows = with_row_key(docs, *carried)
-    nothing = {"spans": F.lit(None).cast(SPANS), "item_ids": F.lit(None).cast("array<string>")}
-    so_far = rows.withColumns(nothing)
-    for index in range(1, n_parts):
-        found = _scan(so_far, items.where(part == index), window, ROW_KEY)
-        so_far = attach(rows, checkpoint(found.where(F.size("spans") > 0)), *ROW_KEY)
+    if n_parts == 1:
+        so_far = _unsearched(rows)
+    else:
+        others = checkpoint(items.withColumn("part", part).where(F.col("part") > 0))
+        suspects = WindowSieve.of(others, window, size).suspects(rows.select(*ROW_KEY, "text"))
+        parts = [others.where(F.col("part") == index) for index in range(1, n_parts)]
+        so_far = attach(rows, _scan_each(checkpoint(suspects.distinct()), parts, window), *ROW_KEY)
 
     n_hit = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word
@@ -70,6 +76,19 @@ def find_contamination(
     return put_back(found, keep)
 
 
+def _unsearched(rows: DataFrame) -> DataFrame:
+    nothing = {"spans": F.lit(None).cast(SPANS), "item_ids": F.lit(None).cast("array<string>")}
+    return rows.withColumns(nothing)
+
+
+def _scan_each(rows: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """Per ``ROW_KEY`` with matches: the ``spans`` and ``item_ids`` of all parts, unmerged."""
+    found = (_scan(_unsearched(rows), items, window, ROW_KEY) for items in parts)
+    hits = reduce(DataFrame.union, (checkpoint(one.where(F.size("spans") > 0)) for one in found))
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    return checkpoint(hits.groupBy(*ROW_KEY).agg(*gathered))
+
+
 def _scan(rows: DataFrame, items: DataFrame, window: int, keep: Sequence[str]) -> DataFrame:
     """Add the matches of ``items`` to the ``spans`` and ``item_ids`` that the rows have."""
     shared = rows.sparkSession.sparkContext.broadcast(_automaton(items.toArrow(), window))

@@ -1,8 +1,10 @@
 """The benchmark in this module is made up for the tests."""
 
+import pyarrow as pa
 import pytest
 
 from spindlewatch.llm.decontamination import find_contamination
+from spindlewatch.llm.window_sieve import WindowSieve
 from tests.llm.corpora import corpus, odd_rows, prose, table
 
 FIELDS = "item_id long, question string, answer string"
@@ -40,3 +42,27 @@ def test_empty_tables(spark):
     nothing = table(spark, [], "item_id long, text string")
     assert find_contamination(corpus(spark, [(1, "a b")]), nothing).collect() == [(1, 2, 0, [], [])]
     assert find_contamination(corpus(spark, []), nothing).isEmpty()
+
+
+def test_repeated_rows_are_not_multiplied_by_several_automata(spark):
+    row = (1, "which river flows through the old city, the blue señora, a nameless item")
+    docs, items = corpus(spark, [row, row]), table(spark, ITEMS, FIELDS)
+    one, several = (
+        find_contamination(docs, items, 4, ("question", "answer"), size).collect()
+        for size in (1 << 19, 40)
+    )
+    assert several == one and [found.item_ids for found in one] == [["", "10", "9"]] * 2
+
+
+def test_the_sieve_passes_every_window_and_hardly_any_clean_text(spark):
+    items = [prose(n_words, n_words) for n_words in range(6, 80)]
+    benchmark = table(spark, zip([*items, None, "?!"]), "text string")
+    sieve = WindowSieve.of(benchmark, 10, sum(map(len, items)))
+    quoting = [
+        f"Before: {', '.join(words[start : start + 10])}. After"
+        for words in map(str.split, items)
+        for start in range(max(len(words) - 9, 1))
+    ]
+    assert sieve.passes(pa.array(quoting)).all() and sieve.passes(pa.array(items)).all()
+    assert sieve.passes(pa.array([prose(500, seed) for seed in range(100, 600)])).mean() < 0.01
+    assert not sieve.passes(pa.array([None, ""], pa.string())).any()

@@ -20,6 +20,7 @@ from spindlewatch.llm.frames import (
     ROW_KEY,
     Batches,
     checkpoint,
+    checkpoint_with,
     map_batches,
     put_back,
     set_aside,
@@ -36,7 +37,9 @@ KEY = ["high", "low"]
 LINES = "owner long, variant long, line int, high long, low long"
 FILTERS = "shard long, fingerprints binary"
 TABLES = ("references", "counts", "filters")
+SETTINGS = ("n_shards", "min_length", "shard_keys")
 
+SHARD_KEYS = 1 << 20
 MAX_BROADCAST_BYTES = 1 << 26
 PROBE_SALTS = 64
 PROBE_SLICE_BYTES = 1 << 24
@@ -51,6 +54,7 @@ class LineIndex:
 
     ``references`` has a row per key and ``owner`` document, ``counts`` each key's ``n_docs`` and
     smallest ``first_doc``, and ``filters`` a row per shard with its keys of two or more documents.
+    One task builds a filter, so the shards double whenever they average over ``shard_keys`` keys.
     """
 
     references: DataFrame
@@ -58,18 +62,28 @@ class LineIndex:
     filters: DataFrame
     n_shards: int
     min_length: int
+    shard_keys: int = SHARD_KEYS
+
+    def __post_init__(self):
+        if self.n_shards < 1 or self.shard_keys < 1:
+            raise ValueError("an index needs a shard, and a shard room for a key")
 
     @classmethod
     def empty(
-        cls, spark: SparkSession, n_shards: int | None = None, min_length: int = 10
+        cls,
+        spark: SparkSession,
+        n_shards: int | None = None,
+        min_length: int = 10,
+        shard_keys: int = SHARD_KEYS,
     ) -> "LineIndex":
-        """An index of nothing. By default it has a shard per shuffle partition."""
+        """An index of nothing. By default it starts with a shard per shuffle partition."""
         return cls(
             no_rows(spark, "high long, low long, owner long"),
             no_rows(spark, "high long, low long, n_docs long, first_doc long"),
             no_rows(spark, FILTERS),
             n_shards or int(spark.conf.get("spark.sql.shuffle.partitions")),
             min_length,
+            shard_keys,
         )
 
     @classmethod
@@ -80,7 +94,7 @@ class LineIndex:
     def save(self, folder: str) -> None:
         """Write the index to a new folder, from which a later job can ``load`` it."""
         settings = self.counts.sparkSession.range(1).select(
-            F.lit(self.n_shards).alias("n_shards"), F.lit(self.min_length).alias("min_length")
+            *(F.lit(getattr(self, name)).alias(name) for name in SETTINGS)
         )
         save_all({"settings": settings} | {name: getattr(self, name) for name in TABLES}, folder)
 
@@ -155,13 +169,16 @@ class LineIndex:
 
     def _updated(self, references: DataFrame, counts: DataFrame) -> "LineIndex":
         """The index with new ``counts``, which also tell each key's count ``before``."""
-        counts = checkpoint(counts)
         was, now = F.col("before") > 1, F.col("n_docs") > 1
-        shard = F.pmod("high", F.lit(self.n_shards)).alias("shard")
+        counts, n_shared = checkpoint_with(counts, F.count_if(now))
+        n_shards, stored = self.n_shards, self.filters
+        while n_shared > n_shards * self.shard_keys:
+            n_shards, stored = 2 * n_shards, no_rows(counts.sparkSession, FILTERS)
+        shard = F.pmod("high", F.lit(n_shards)).alias("shard")
         keys = counts.where(was | now).select(shard, "low", was.alias("was"), now.alias("now"))
         filters = (
             keys.groupBy("shard")
-            .cogroup(self.filters.groupBy("shard"))
+            .cogroup(stored.groupBy("shard"))
             .applyInArrow(_update_filter, FILTERS)
         )
         return replace(
@@ -169,6 +186,7 @@ class LineIndex:
             references=references,
             counts=counts.where(F.col("n_docs") > 0).drop("before"),
             filters=checkpoint(filters),
+            n_shards=n_shards,
         )
 
     def _lines(self, docs: DataFrame) -> DataFrame:

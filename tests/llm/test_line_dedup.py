@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -76,5 +78,14 @@ def test_deleting_undoes_inserting_in_a_later_job(spark, early, both, tmp_path):
     assert_deduplicates(spark, undone, EARLY)
 
 
+def test_shards_double_as_shared_lines_come_in(spark, early, tmp_path):
+    replace(early, shard_keys=10).insert(corpus(spark, LATE)).save(str(tmp_path))
+    grown = LineIndex.load(spark, str(tmp_path))
+    assert (early.n_shards, grown.n_shards, grown.shard_keys) == (3, 12, 10)
+    marks = [CuckooFilter.from_bytes(row.fingerprints).table for row in grown.filters.collect()]
+    assert sum(map(np.count_nonzero, marks)) == 102 and max(map(np.count_nonzero, marks)) < 20
+    assert_deduplicates(spark, grown, EARLY + LATE)
+
+
 def test_an_empty_table(spark):
     assert_deduplicates(spark, LineIndex.empty(spark).insert(corpus(spark, [])), [])

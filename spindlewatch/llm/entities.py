@@ -26,13 +26,25 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 GENDERED_ENDING = "[оеё]ва?|ина?|ский|ская|ος|ου|ης|ski|ska|ová|dóttir|[aoая]"
 
 # A character is replaced by one of the first class that it matches: digits, then the vowels and the
-# consonants of Cyrillic, Greek and Latin. Letters of other scripts become Latin.
+# consonants of each script, or its common letters. Letters of scripts not listed become Latin.
 CHARACTER_CLASSES = (
     ("[0-9]", "0123456789"),
     ("[аеёиоуыэюя]", "аеиоу"),
     (r"\p{IsCyrillic}", "бвгдзклмнпрстфш"),
     ("[αάεέηήιίοόυύωώ]", "αεηιου"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    ("[աեէըիոօ]", "աեիո"),
+    (r"\p{IsArmenian}", "բգդզլկհմնպսվտր"),
+    ("[აეიოუ]", "აეიოუ"),
+    (r"\p{IsGeorgian}", "ბგდვზთკლმნრს"),
+    (r"\p{IsArabic}", "ابتجحدرزسشعفقكلمنهوي"),
+    (r"\p{IsHebrew}", "אבגדהוזחטילסעקרשת"),
+    (r"\p{IsDevanagari}", "कगचजतदनपबमयरलवशसह"),
+    (r"\p{IsThai}", "กขคงจชดตทนบปพมยรลวส"),
+    (r"\p{IsHangul}", "김이박최정민서준지현우영수진"),
+    (r"\p{IsHiragana}", "あいうえおかきくけこさしたなまみ"),
+    (r"\p{IsKatakana}", "アイウエオカキクケコサシタナマミ"),
+    (r"\p{IsHan}", "王李林周山田中川文明安平光英美春"),
     ("[aeiouyà-æè-ïò-öø-ü]", "aeiou"),
     (r"\p{L}", "bcdfghklmnprstvwz"),
 )

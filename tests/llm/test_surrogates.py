@@ -1,6 +1,7 @@
 """Every name, address and number in this module is made up for the tests."""
 
 import re
+import unicodedata
 from ipaddress import IPv4Address
 
 import pytest
@@ -124,3 +125,17 @@ def test_no_value_of_the_sample_corpus_survives(spark, tables):
     old, new = ({*private.findall(" ".join(texts.values()).lower())} for texts in (before, after))
     assert len(old) == len(new) > 0 and not old & new
     assert all(private.sub("", after[i]) == private.sub("", text) for i, text in before.items())
+
+
+def test_letters_stay_in_their_script(spark):
+    def scripts(text):
+        return [unicodedata.name(character).split()[0] for character in text]
+
+    boxes = ["سميرة", "דניאל", "कमल", "สมชาย", "홍길동", "はなこ", "ハナコ", "张伟东", "ნინო"]
+    originals = [*(f"{box}@example.org" for box in boxes), "Dr. Արամ Հակոբյան"]
+    replaced = replace_personal_data(corpus(spark, enumerate(originals)), b"key").collect()
+    assert len(replaced) == len(originals)
+    for row in replaced:
+        original = originals[row.doc_id]
+        assert scripts(row.text) == scripts(original)
+        assert row.text.split("@")[0] != original.split("@")[0]

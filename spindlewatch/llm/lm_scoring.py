@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from spindlewatch.llm.frames import annotate, checkpoint, lists_of, put_back, set_aside
 from spindlewatch.llm.markov import SYMBOL, HiddenMarkovModel
 from spindlewatch.llm.words import Words, most_frequent, word_counts
+from spindlewatch.operators.joins import lookup
 
 END, RARE, FIRST_WORD = 0, 1, 2
 SMOOTHING = 0.1
@@ -28,6 +29,8 @@ ENCODED = (
 )
 ENCODING_SLICE_BYTES = 1 << 22
 SCORING_SLICE_BYTES = 1 << 25
+# Runs of 2**SALT_RUN_BITS neighbouring texts share a salt, and so ask for a word's count only once.
+SALT_RUN_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -116,10 +119,11 @@ def score_texts(
         inputs=("symbols",),
         slice_bytes=SCORING_SLICE_BYTES,
     )
-    # The hot words were settled by the broadcast list. The others come at most once per text.
+    # A word too rare in training to be listed may still be in most of the scored texts.
+    unlisted = encoded.select("serial", F.inline("unlisted"))
+    neighbours = F.xxhash64(F.shiftright("serial", SALT_RUN_BITS))
     looked_up = (
-        encoded.select("serial", F.inline("unlisted"))
-        .join(vocabulary.counts, "word")
+        lookup(unlisted, vocabulary.counts, "word", neighbours)
         .groupBy("serial")
         .agg(
             F.sum("times").alias("more_known"),

@@ -10,6 +10,7 @@ from spindlewatch.llm import queries
 from spindlewatch.llm.lm_scoring import END, RARE, Vocabulary, fit_language_model, score_texts
 from spindlewatch.llm.markov import SYMBOL, HiddenMarkovModel
 from tests.llm.corpora import corpus, odd_rows, prose
+from tests.support.frames import plan_of
 
 RANDOM = np.random.default_rng(1)
 MODEL = HiddenMarkovModel(
@@ -79,6 +80,17 @@ def test_scores_of_odd_rows_equal_a_plain_computation(spark, n_training):
         assert row.score == pytest.approx(walk + spelling)
 
 
+def test_a_word_that_is_hot_only_in_the_scored_texts_is_salted(spark, without_broadcasts):
+    vocabulary = Vocabulary.count(corpus(spark, [(1, "ba ba ba de")]), max_emitted=1, n_listed=1)
+    encoded = vocabulary.encode(corpus(spark, [(i, f"de new{i} de") for i in range(300)]))
+    scored = score_texts(encoded, vocabulary, fit_language_model(encoded, vocabulary, iterations=0))
+    assert "_salt" in plan_of(scored)
+    rows, total = scored.collect(), 5 + 0.1 * (3 + 1)
+    assert sorted((row.doc_id, row.n_known) for row in rows) == [(i, 3) for i in range(300)]
+    expected = 3 * math.log10(1.1 / total) + math.log10(0.1 / total)
+    assert [row.base_score for row in rows] == pytest.approx([expected] * 300)
+
+
 def test_an_empty_table_gives_no_scores(spark):
     vocabulary = Vocabulary.count(corpus(spark, []))
     encoded = vocabulary.encode(corpus(spark, []))

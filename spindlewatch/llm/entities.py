@@ -49,11 +49,25 @@ CHARACTER_CLASSES = (
     (r"\p{L}", "bcdfghklmnprstvwz"),
 )
 
+# The length of an international bank account number (ISO 13616) in some European countries.
+IBAN_LENGTHS = {
+    "AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27,
+    "GB": 22, "GR": 27, "HU": 28, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28,
+    "PT": 25, "RO": 24, "SE": 24,
+}
+
+_IBAN = "|".join(rf"{code}\d\d(?: ?[A-Z\d]){{{size - 4}}}" for code, size in IBAN_LENGTHS.items())
+_BYTE = r"\p{XDigit}{2}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]{0,64}+@"
 # Entities that are known by their format, in order of precedence.
 FORMATS = {
     "email": rf"[\p{{L}}\p{{N}}]{_MAILBOX}(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}",
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})",
+    "mac": (
+        rf"(?={_BYTE}[:-])(?<!\b{_BYTE}[:-])"
+        rf"{_BYTE}(?:(?::{_BYTE}){{5}}|(?:-{_BYTE}){{5}})(?![:-]{_BYTE}\b)"
+    ),
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "card": r"\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
@@ -66,11 +80,13 @@ FORMATS = {
 _CAPITALISED = rf"\p{{Lu}}\p{{L}}{{1,40}}+(?!{_MAILBOX})"
 _FURTHER_NAMES = rf"(?:[ -]{_CAPITALISED}){{1,3}}"
 _PERSON = rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(ALL_GIVEN_NAMES)}){_FURTHER_NAMES}"
-_NUMBERS = "|".join(pattern for kind, pattern in FORMATS.items() if kind != "email")
+_WITH_LETTERS = ("email", "iban", "mac")
+_CODES = "|".join(FORMATS[kind] for kind in _WITH_LETTERS)
+_NUMBERS = "|".join(pattern for kind, pattern in FORMATS.items() if kind not in _WITH_LETTERS)
 
 
 def _formats_or(other: str) -> str:
-    anything = rf"{FORMATS['email']}|(?=[\d+(])(?:{_NUMBERS})|{other}"
+    anything = rf"{_CODES}|(?=[\d+(])(?:{_NUMBERS})|{other}"
     return rf"(?<![\p{{L}}\p{{N}}])(?:{anything})(?![\p{{L}}\p{{N}}])"
 
 

@@ -7,7 +7,8 @@ different entities stay different. Finally the surrogate is written in each ment
 
 Given names are exchanged within their gender and script. Other names keep their script, their
 pattern of vowels and their gendered ending. Numbers keep their separators, phones their prefix,
-cards their network and checksum, and mail addresses their top-level domain. Only where the corpus
+cards their network and checksum, device addresses their first byte, and mail addresses their
+top-level domain. Bank accounts keep their country and get valid check digits. Only where the corpus
 crowds a format do surrogates grow longer than their originals.
 """
 
@@ -32,6 +33,9 @@ from spindlewatch.operators.joins import attach, lookup
 
 ENTITY_KEY = ["kind", "value"]
 DIGIT_KINDS = ("card", "ssn", "phone")
+# Codes of letters and digits, which mean the same in either case and with any of these separators.
+CODE_KINDS = ("iban", "mac")
+CODE_SEPARATOR = "[ :-]"
 # A phone number is known by this many last digits, which leaves out country and trunk prefixes.
 PHONE_DIGITS = 9
 # After every so many collisions, an entity draws from a wider format.
@@ -117,6 +121,7 @@ def _mentions(rows: DataFrame) -> DataFrame:
     value = (
         F.when(kind == "phone", F.right(_digits(mention), F.lit(PHONE_DIGITS)))
         .when(kind.isin(*DIGIT_KINDS), _digits(mention))
+        .when(kind.isin(*CODE_KINDS), _bare_code(mention))
         .otherwise(F.lower(mention))
     )
     matches = F.regexp_extract_all("text", F.lit(entities.ENTITY), 0)
@@ -164,6 +169,8 @@ def _draw(seed: Column, widening: int) -> Column:
         .when(kind == "email", all_but(r"\.[^.]+$"))
         .when(kind == "ip", _address(value, seed, same_lengths=not widening))
         .when(kind == "card", _card(value, seed))
+        .when(kind == "iban", _bank_account(value, seed))
+        .when(kind == "mac", F.concat(value.substr(1, 2), seed.substr(1, 10)))
         .when(kind == "phone", digits_after(2))
         .otherwise(digits_after(0))
     )
@@ -211,6 +218,21 @@ def _luhn_sum(number: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, one: total + one)
 
 
+def _bank_account(value: Column, seed: Column) -> Column:
+    """The check digits make the number, read with its letters as 10 to 35, equal 1 modulo 97."""
+    country = value.substr(1, 2)
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    def completed(account: Column) -> Column:
+        characters = F.split(F.concat(account, country, F.lit("00")), "")
+        check = 98 - F.aggregate(characters, F.lit(0), append)
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+    return let(_scrambled(F.substr(value, F.lit(5)), seed), completed)
+
+
 def _in_format_of_mention() -> Column:
     """The ``surrogate`` with the separators or the capitals of the ``mention``."""
     mention, surrogate = F.col("mention"), F.col("surrogate")
@@ -226,8 +248,16 @@ def _in_format_of_mention() -> Column:
         model = mention.substr(F.least(place + 1, F.length(mention)), F.lit(1))
         return F.when(model.rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
 
-    as_number = F.when(F.col("kind").isin(*DIGIT_KINDS), _map_characters(mention, digit))
-    return as_number.otherwise(_map_characters(surrogate, letter))
+    def symbol(character: Column, place: Column) -> Column:
+        new = surrogate.substr(F.length(_bare_code(F.left(mention, place + 1))), F.lit(1))
+        cased = F.when(mention.rlike("[a-z]"), new).otherwise(F.upper(new))
+        return F.when(character.rlike(CODE_SEPARATOR), character).otherwise(cased)
+
+    return (
+        F.when(F.col("kind").isin(*DIGIT_KINDS), _map_characters(mention, digit))
+        .when(F.col("kind").isin(*CODE_KINDS), _map_characters(mention, symbol))
+        .otherwise(_map_characters(surrogate, letter))
+    )
 
 
 def _rewritten() -> Column:
@@ -253,5 +283,9 @@ def _pick(pool: str, chance: Column) -> Column:
     return F.lit(pool).substr(F.pmod(chance, F.lit(len(pool))).cast("int") + 1, F.lit(1))
 
 
+def _bare_code(text: Column) -> Column:
+    return F.lower(F.regexp_replace(text, CODE_SEPARATOR, ""))
+
+
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")

@@ -19,6 +19,8 @@ TEXTS = {
     "names": "Anna Queller met Dr. Peter Ostrowski; Mrs Queller left, so Peter saw Ostrowski go",
     "scripts": "Ольга Смирнова , Иван Кузнецов , Νίκος Παπαδόπουλος",
     "clean": "Version 2.0.1 of 1999-12-31 costs 1,234.50; see 1.2.3.4.5, 300.1.1.1 or @home. Anna!",
+    "accounts": "DE89 3704 0044 0532 0130 00/DE89370400440532013000/GB82 WEST 1234 5698 7654 32",
+    "devices": "MAC:00:1a:2b:3c:4d:5e 00-1A-2B-3C-4D-5E 00:1a:2b:3c:4d:5f 0a:1b:2c:3d:4e:5f:6a:7b",
 }
 ODD = [
     *odd_rows(), (None, "a@b.cc"), (None, "c@d.ee"), (70, "a@b.cc " * 3000), (70, "a@b.cc " * 3000)
@@ -70,6 +72,23 @@ def test_cards_keep_their_network_and_checksum(texts):
     assert [(card[0], luhn(card)) for card in new] == [(card[0], luhn(card)) for card in old]
 
 
+def test_bank_accounts_keep_their_country_and_are_valid(texts):
+    assert shape(texts["accounts"]) == shape(TEXTS["accounts"])
+    old, new = (text["accounts"].replace(" ", "").split("/") for text in (TEXTS, texts))
+    assert new[0] == new[1] and not {one[-10:] for one in old} & {one[-10:] for one in new}
+    assert [account[:2] for account in new] == ["DE", "DE", "GB"]
+    for account in new:
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_device_addresses_keep_their_notation_and_longer_byte_strings_stay(texts):
+    first, respelled, other, fingerprint = texts["devices"].removeprefix("MAC:").split()
+    assert all(re.fullmatch("00(:[0-9a-f]{2}){5}", address) for address in (first, other))
+    assert respelled == first.upper().replace(":", "-") and first != other
+    assert first not in TEXTS["devices"] and other not in TEXTS["devices"]
+    assert fingerprint == TEXTS["devices"].split()[-1]
+
+
 def test_names_keep_gender_and_coreference(texts):
     pattern = r"(\w+) (\w+) met Dr\. (\w+) (\w+ski); Mrs \2 left, so \3 saw \4 go"
     woman, family, man, other = re.fullmatch(pattern, texts["names"]).groups()

@@ -89,3 +89,24 @@ def test_the_query_lists_and_digests_the_spans(spark, tables):
         assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(base)
         assert row.n_assign >= texts[row.doc_id].count("password=")
+
+
+def test_the_query_lists_an_assignment_from_its_name(spark, tmp_path):
+    cases = {
+        "password=abcdefgh": (1, 0, 0, "assign:0:17"),
+        f"é😀 TOKEN' = \"{HEX}\"": (1, 0, 1, "assign:3:45,hex:13:45"),
+        "Api_Key: AKIAAAAABBBBCCCC": (1, 1, 0, "assign:0:25,access:9:25"),
+        f"{HEX}apikey=xxxxxxxx": (1, 0, 1, "hex:0:33,assign:32:47"),
+        "--pwd 9fK#2pLq secret=xxxxxxxx": (1, 0, 0, "credential:6:14,assign:15:30"),
+        "--pwd token=9fKx2pLq#": (1, 0, 0, "assign:6:20,credential:6:21,credential:12:21"),
+        "token=xxxxxxx": (0, 0, 0, ""),
+        "": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    docs = corpus(spark, enumerate(cases)).select("doc_id", "text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    for row, expected in zip(result, cases.values(), strict=True):
+        assert (row.n_assign, row.n_access, row.n_hex, row.spans) == expected
+        base = [span for span in expected[-1].split(",") if not span.startswith("credential")]
+        assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()

@@ -3,13 +3,14 @@
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.sql import DataFrame
 
 from spindlewatch.models.classifier import index_classes
 from spindlewatch.operators.sampling import SEED
 from spindlewatch.schemas import FEATURES
+from spindlewatch.storage import new_folder
 
 N_TREES = 20
 MAX_DEPTH = 8
@@ -41,5 +42,11 @@ def fit_locator(windows: DataFrame, seed: int = SEED) -> PipelineModel | None:
         forest = learner.fit(assembler.transform(examples))
     finally:
         examples.unpersist()
+    if forest.numClasses <= 2:
+        # A binary training summary holds the session, which cannot be sent to tasks once it has
+        # observed a job. A saved forest comes back without its summary.
+        folder = new_folder(windows.sparkSession, "locator")
+        forest.save(folder)
+        forest = RandomForestClassificationModel.load(folder)
     namer = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
     return PipelineModel([assembler, forest, namer])

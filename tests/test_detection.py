@@ -14,7 +14,7 @@ from spindlewatch.models.scoring import anomaly_score
 from spindlewatch.plans import experiments
 from spindlewatch.queries import analysis, detection, streams
 from spindlewatch.schemas import FEATURES
-from spindlewatch.storage import materialize
+from spindlewatch.storage import materialize, materialize_with
 from tests.support import naive
 from tests.support.frames import assert_same_rows, frame, plan_of, rows_of, stored_rows
 
@@ -130,6 +130,13 @@ def test_the_locator_does_not_depend_on_the_layout(spark):
     assert lone_class.select("predicted_class").distinct().collect() == [("ball",)]
 
 
+def test_a_locator_of_two_classes_predicts_after_a_job_with_observed_totals(spark):
+    rows, _ = materialize_with(windows_at(spark, cloud(100)), F.max("window_id"))
+    rows = rows.withColumn("true_class", F.expr("if(rms > 0, 'ball', 'normal')"))
+    predicted = fit_locator(rows).transform(rows).select("predicted_class").distinct()
+    assert sorted(predicted.collect()) == [("ball",), ("normal",)]
+
+
 def test_the_fitted_forest_ranks_faults_above_normal_windows(spark, large_tables):
     score = anomaly_score(detection.forest_fit(spark, large_tables)).alias("score")
     scored = detection.windows(spark, large_tables).select("label", score)

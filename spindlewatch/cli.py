@@ -20,6 +20,7 @@ from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 from spindlewatch.sources.catalog import standard_catalog
 from spindlewatch.sources.database import Database
 from spindlewatch.sources.files import FileSet, FolderFiles, TableFiles
+from spindlewatch.sources.sqlite import open_database
 from spindlewatch.storage import Location, save
 from spindlewatch.store import Store
 from spindlewatch.streaming.loads import watch_folder
@@ -84,7 +85,7 @@ def report_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def export_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Make two tables of a relational database equal to those of a store."""
     state = Store(spark, arguments.store).snapshot()
-    Database(spark, arguments.db_url).export_store(state.ledger(), state.windows())
+    open_database(spark, arguments.db_url).export_store(state.ledger(), state.windows())
     return reports.store_totals(state.windows(), state.ledger())
 
 
@@ -175,7 +176,8 @@ def build_parser() -> Parser:
     watch.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     watch.add_argument("--every", help="interval such as '1 minute'; else stop when caught up")
     add("report", report_command, store, output)
-    add("export", export_command, store).add_argument("--db-url", required=True, help="JDBC URL")
+    export = add("export", export_command, store)
+    export.add_argument("--db-url", required=True, help="JDBC URL, or sqlite:<path>")
     add("audit", audit_command, store)
     add("compact", compact_command, store)
     detect = add("detect", detect_command, files, output, windows)

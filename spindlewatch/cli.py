@@ -18,7 +18,6 @@ from spindlewatch.queries import named_queries
 from spindlewatch.session import build_session
 from spindlewatch.settings import DEFAULT_SPEC, WindowSpec
 from spindlewatch.sources.catalog import standard_catalog
-from spindlewatch.sources.database import Database
 from spindlewatch.sources.files import FileSet, FolderFiles, TableFiles
 from spindlewatch.sources.sqlite import open_database
 from spindlewatch.storage import Location, save
@@ -52,7 +51,8 @@ def ingest_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load recordings into a store or a relational database and report the totals."""
     options = LoadOptions(_spec(arguments), arguments.run_time, _catalog(spark, arguments))
     files = _files(spark, arguments)
-    store = Store(spark, arguments.store) if arguments.store else Database(spark, arguments.db_url)
+    root, url = arguments.store, arguments.db_url
+    store = Store(spark, root) if root else open_database(spark, url)
     last_id = store.create().publish().last_window_id()
     return run_totals(files, last_id, ingest(files, store, options, arguments.full_reload))
 
@@ -168,7 +168,7 @@ def build_parser() -> Parser:
     load = add("ingest", ingest_command, files, windows)
     target = load.add_mutually_exclusive_group(required=True)
     target.add_argument("--store", help="root folder of the store")
-    target.add_argument("--db-url", help="JDBC URL of a database to load instead")
+    target.add_argument("--db-url", help="database to load instead: JDBC URL, or sqlite:<path>")
     load.add_argument("--full-reload", action="store_true", help="do not skip loaded files")
     load.add_argument("--run-time", type=datetime.fromisoformat, help="time to record; now in UTC")
     watch = add("watch", watch_command, store, windows)
